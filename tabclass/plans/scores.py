@@ -172,7 +172,10 @@ def score_late_arrivals_by_model(spark: SparkSession, data_dir: str) -> DataFram
     events = scoring_events(
         spark, data_dir, ["model_name", "scored_at", "received_at"], evaluable_only=False
     )
-    delay = F.unix_seconds("received_at") - F.unix_seconds("scored_at")
+    # Whole seconds, rounded down, from the exact microsecond difference.
+    delay = F.floor(
+        (F.unix_micros("received_at") - F.unix_micros("scored_at")) / F.lit(1_000_000)
+    ).cast("long")
     return (
         events.withColumn("day", utc_date("scored_at"))
         .withColumn("delay", delay)
