@@ -407,3 +407,17 @@ def grid_area(sweep: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return pieces.groupBy(*[_c(b) for b in by]).agg(
         (F.sum("_piece") + F.sum(F.when(F.col("k") == 1, last).otherwise(0.0))).alias("grid_area")
     )
+
+
+def one_row(*frames: DataFrame) -> DataFrame:
+    """Put single-row results side by side (each frame must hold exactly one row)."""
+    out = frames[0].withColumn("_g", F.lit(0))
+    for f in frames[1:]:
+        out = out.join(F.broadcast(f.withColumn("_g", F.lit(0))), "_g")
+    return out.drop("_g")
+
+
+def attach(df: DataFrame, single_row: DataFrame) -> DataFrame:
+    """Append the columns of a one-row result to every row of ``df`` (broadcast)."""
+    one = single_row.withColumn("_g", F.lit(0))
+    return df.withColumn("_g", F.lit(0)).join(F.broadcast(one), "_g").drop("_g")

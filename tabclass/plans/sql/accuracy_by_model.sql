@@ -1,7 +1,7 @@
 -- Accuracy per model at score > 0.5 over distinct, evaluable scoring events.
 WITH ev AS (
   SELECT DISTINCT score_id, model_name, label, score FROM model_scores
-  WHERE score IS NOT NULL AND NOT isnan(score) AND label IS NOT NULL
+  WHERE score IS NOT NULL AND score::VARCHAR NOT LIKE '%nan' AND label IS NOT NULL
 )
 SELECT model_name,
        count(*)::BIGINT AS n_rows,

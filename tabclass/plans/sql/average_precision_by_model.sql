@@ -1,7 +1,7 @@
 -- Uninterpolated average precision per model.
 WITH ev AS (
   SELECT DISTINCT score_id, model_name, label, score FROM model_scores
-  WHERE score IS NOT NULL AND NOT isnan(score) AND label IS NOT NULL
+  WHERE score IS NOT NULL AND score::VARCHAR NOT LIKE '%nan' AND label IS NOT NULL
 ), c AS (
   SELECT model_name, score,
          count(*) FILTER (WHERE label = 1) AS pos,

@@ -1,7 +1,7 @@
 -- Confusion counts and rates per model at score >= 0.5.
 WITH ev AS (
   SELECT DISTINCT score_id, model_name, label, score FROM model_scores
-  WHERE score IS NOT NULL AND NOT isnan(score) AND label IS NOT NULL
+  WHERE score IS NOT NULL AND score::VARCHAR NOT LIKE '%nan' AND label IS NOT NULL
 ), c AS (
   SELECT model_name,
          count(*) FILTER (WHERE score >= 0.5 AND label = 1)::BIGINT AS tp,

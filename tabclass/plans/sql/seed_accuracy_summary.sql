@@ -1,7 +1,7 @@
 -- Mean and population deviation of per-seed accuracy per model, ranked by the mean.
 WITH ev AS (
   SELECT DISTINCT score_id, model_name, run_seed, label, score FROM model_scores
-  WHERE score IS NOT NULL AND NOT isnan(score) AND label IS NOT NULL
+  WHERE score IS NOT NULL AND score::VARCHAR NOT LIKE '%nan' AND label IS NOT NULL
 ), s AS (
   SELECT model_name, run_seed,
          (count(*) FILTER (WHERE (score > 0.5) = (label = 1)))::DOUBLE / count(*) AS accuracy

@@ -1,7 +1,7 @@
 -- TPR and FPR per model at k / 100 for k = 1..99, each threshold counted on its own.
 WITH ev AS (
   SELECT DISTINCT score_id, model_name, label, score FROM model_scores
-  WHERE score IS NOT NULL AND NOT isnan(score) AND label IS NOT NULL
+  WHERE score IS NOT NULL AND score::VARCHAR NOT LIKE '%nan' AND label IS NOT NULL
 ), m AS (
   SELECT model_name, count(*) FILTER (WHERE label = 1) AS p_tot,
          count(*) FILTER (WHERE label <> 1) AS n_tot

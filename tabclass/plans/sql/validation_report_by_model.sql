@@ -8,9 +8,9 @@ WITH stored AS (
          count(*) FILTER (WHERE label IS NULL) AS n_null_label,
          count(*) FILTER (WHERE label IS NOT NULL AND label NOT IN (0, 1)) AS n_bad_label,
          count(*) FILTER (WHERE score IS NULL) AS n_null_score,
-         count(*) FILTER (WHERE isnan(score)) AS n_nan_score,
-         count(*) FILTER (WHERE NOT isnan(score) AND (score < 0 OR score > 1)) AS n_out_of_range,
-         count(*) FILTER (WHERE label IN (0, 1) AND NOT isnan(score) AND score >= 0 AND score <= 1) AS n_valid
+         count(*) FILTER (WHERE score::VARCHAR LIKE '%nan') AS n_nan_score,
+         count(*) FILTER (WHERE score::VARCHAR NOT LIKE '%nan' AND (score < 0 OR score > 1)) AS n_out_of_range,
+         count(*) FILTER (WHERE label IN (0, 1) AND score::VARCHAR NOT LIKE '%nan' AND score >= 0 AND score <= 1) AS n_valid
   FROM ev GROUP BY model_name
 )
 SELECT s.model_name, s.n_rows::BIGINT AS n_rows, (s.n_rows - p.n_events)::BIGINT AS n_repeated,
