@@ -6,6 +6,7 @@ from tabclass.sources.tables import (
     expand_array,
     read_csv,
     read_table,
+    stream_path,
     stream_table,
     table_path,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "expand_array",
     "read_csv",
     "read_table",
+    "stream_path",
     "stream_table",
     "table_path",
 ]

@@ -52,10 +52,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Glob naming a table's files: one ``<name>.parquet`` file or a folder of that name.
+
+    A stream source needs a folder or a glob; the glob lets a single file serve too.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parquet*"
+
+
 def stream_table(
     spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Read the files of one table under ``path`` as a stream, in arrival order."""
+    """Read the files of one table at ``path`` (folder or glob) as a stream, oldest first."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
