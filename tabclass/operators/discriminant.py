@@ -21,10 +21,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabclass.operators.linear import features_matrix, spread
+
 # Driver memory grows as d^2; beyond this many features use a sparse model instead.
 MAX_FEATURES = 4000
 
@@ -76,9 +78,11 @@ def fit_discriminant(
     d = len(features)
     if d > MAX_FEATURES:
         raise ValueError(f"{d} features exceed the dense limit of {MAX_FEATURES}")
-    data = df.select(
-        _c(label).cast("int").alias("_y"),
-        F.array(*[_c(f).cast("double") for f in features]).alias("_x"),
+    data = spread(
+        df.select(
+            _c(label).cast("int").alias("_y"),
+            F.array(*[_c(f).cast("double") for f in features]).alias("_x"),
+        )
     ).persist()
     try:
         stats = data.groupBy("_y").agg(
@@ -93,17 +97,20 @@ def fit_discriminant(
 
         def scatter(batches):
             acc = np.zeros((d, d))
-            for pdf in batches:
-                if len(pdf) == 0:
+            for batch in batches:
+                if batch.num_rows == 0:
                     continue
-                x = np.stack(pdf["_x"].to_numpy()).astype(float)
-                xc = x - means[np.searchsorted(class_codes, pdf["_y"].to_numpy())]
+                x = features_matrix(batch, "_x")
+                y = batch.column(batch.schema.get_field_index("_y")).to_numpy(zero_copy_only=False)
+                xc = x - means[np.searchsorted(class_codes, y)]
                 acc += xc.T @ xc
-            idx = np.arange(d * d, dtype=np.int32)
-            yield pd.DataFrame({"i": idx, "v": acc.ravel()})
+            iu = np.triu_indices(d)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((iu[0] * d + iu[1]).astype(np.int32)), pa.array(acc[iu])], names=["i", "v"]
+            )
 
         sums = (
-            data.mapInPandas(scatter, "i INT, v DOUBLE")
+            data.mapInArrow(scatter, "i INT, v DOUBLE")
             .groupBy("i")
             .agg(F.sum("v").alias("v"))
             .collect()
@@ -113,9 +120,9 @@ def fit_discriminant(
     flat = np.zeros(d * d)
     for r in sums:
         flat[r["i"]] = r["v"]
+    upper = flat.reshape(d, d)
     n = counts.sum()
-    cov = flat.reshape(d, d) / (n - len(classes))
-    cov = (cov + cov.T) / 2.0
+    cov = (upper + np.triu(upper, 1).T) / (n - len(classes))
     vals, vecs = np.linalg.eigh(cov)
     keep = vals >= rcond * vals.max() if vals.max() > 0 else np.zeros_like(vals, dtype=bool)
     inv = (vecs[:, keep] / vals[keep]) @ vecs[:, keep].T

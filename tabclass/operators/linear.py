@@ -4,18 +4,23 @@ A :class:`LinearModel` holds an intercept and one weight per named feature and
 scores rows with a plain column expression, ``1 / (1 + exp(-(b + w.x)))``, so
 scoring stays inside whole-stage code generation.
 
-:func:`fit_logistic` fits with MLlib's distributed L-BFGS / OWL-QN.  The
-objective ``penalty(w) + C * sum(log-loss)`` maps onto MLlib's
-``mean(log-loss) + regParam * penalty(w)`` with ``regParam = 1 / (C * n)``, and
-``standardization=False`` so the penalty applies to the weights as given.
-
-MLlib never penalises its own intercept, and it gives a constant feature a zero
-weight, so a column of ones cannot stand in for a penalised intercept.  When the
-intercept must be penalised, each row gets a leading 1, and about half the rows
-(chosen by key hash) have their whole vector negated and their label flipped.
-The log-loss of (-x, 1-y) under w equals that of (x, y), so the objective is
-unchanged, while the leading column is no longer constant and its weight becomes
-an ordinary penalised coefficient.
+:func:`fit_logistic` minimises ``penalty(w) + C * sum(log-loss)`` with one of
+two distributed solvers:
+
+* ``newton`` (up to ``NEWTON_MAX_FEATURES`` features): each iteration is one pass
+  over the cached rows in which every Arrow batch adds its gradient and Hessian
+  with two NumPy matrix products; the d x d sums are reduced by Spark and the
+  step is solved on the driver.  L2 takes damped Newton steps; L1 takes
+  proximal Newton steps whose subproblem is solved by coordinate descent (as in
+  GLMNET).  Both converge in about ten passes, to near machine precision, and
+  the penalty may or may not cover the intercept.
+* ``mllib`` (any width): MLlib's L-BFGS / OWL-QN, with ``regParam = 1 / (C * n)``
+  and ``standardization=False`` so the penalty applies to the weights as given.
+  MLlib never penalises its own intercept and gives a constant feature a zero
+  weight, so a penalised intercept is fitted as an ordinary weight on a leading
+  column of ones after negating the whole vector and flipping the label on about
+  half the rows (chosen by key hash): the log-loss of (-x, 1-y) under w equals
+  that of (x, y), and the leading column is no longer constant.
 """
 
 from __future__ import annotations
@@ -23,6 +28,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -88,6 +95,9 @@ def features_vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.array(*[_c(f).cast("double") for f in features]))
 
 
+NEWTON_MAX_FEATURES = 512
+
+
 def fit_logistic(
     df: DataFrame,
     features: Sequence[str],
@@ -96,19 +106,180 @@ def fit_logistic(
     penalty: str = "l2",
     penalize_intercept: bool = False,
     key: str | None = None,
-    tol: float = 1e-9,
-    max_iter: int = 2000,
+    solver: str = "auto",
+    tol: float = 1e-10,
+    max_iter: int = 100,
 ) -> LinearModel:
     """Fit ``penalty(w) + C * sum(log-loss)`` on the rows of ``df``.
 
     ``penalty`` is ``'l2'`` (0.5 * |w|^2) or ``'l1'`` (|w|_1).  With
-    ``penalize_intercept`` the intercept is part of w; that mode needs a unique
-    ``key`` column to pick the rows whose sign is flipped.  Rows must have no
-    missing feature or label.
+    ``penalize_intercept`` the intercept is part of w.  ``solver`` is ``'newton'``,
+    ``'mllib'`` or ``'auto'`` (Newton up to ``NEWTON_MAX_FEATURES`` features); the
+    MLlib path with a penalised intercept needs a unique ``key`` column.  Rows
+    must have no missing feature or label.
     """
     if penalty not in ("l1", "l2"):
         raise ValueError("penalty must be 'l1' or 'l2'")
     features = list(features)
+    if solver == "auto":
+        solver = "newton" if len(features) <= NEWTON_MAX_FEATURES else "mllib"
+    if solver == "newton":
+        return _fit_newton(df, features, label, C, penalty, penalize_intercept, tol, max_iter)
+    return _fit_mllib(df, features, label, C, penalty, penalize_intercept, key)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small input at least one partition per core before it is cached.
+
+    Large inputs already arrive in many partitions and are left as they are; a
+    single-file input would otherwise run every pass in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def features_matrix(batch: pa.RecordBatch, column: str) -> np.ndarray:
+    """The fixed-length ARRAY<DOUBLE> column of an Arrow batch as an n x d matrix (no copy)."""
+    arr = batch.column(batch.schema.get_field_index(column))
+    n = len(arr)
+    flat = arr.flatten().to_numpy(zero_copy_only=False)
+    return flat.reshape(n, len(flat) // n if n else 0).astype(float, copy=False)
+
+
+def _moment_pass(data: DataFrame, w: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, int]:
+    """Log-loss sum, its gradient and Hessian at ``w``, and the row count: one pass.
+
+    Each partition adds up its Arrow batches with matrix products and ships one
+    upper-triangular block; Spark sums the blocks entry by entry.
+    """
+    d1 = len(w)
+    iu = np.triu_indices(d1)
+    n_h = len(iu[0])
+
+    def part(batches):
+        h = np.zeros((d1, d1))
+        g = np.zeros(d1)
+        loss, n = 0.0, 0
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            feats = features_matrix(batch, "_x")
+            x = np.hstack([np.ones((batch.num_rows, 1)), feats])
+            y = batch.column(batch.schema.get_field_index("_y")).to_numpy(zero_copy_only=False)
+            z = x @ w
+            p = np.exp(-np.logaddexp(0.0, -z))
+            loss += float(np.sum(np.logaddexp(0.0, z) - y * z))
+            g += x.T @ (p - y)
+            h += (x.T * (p * (1.0 - p))) @ x
+            n += batch.num_rows
+        vals = np.concatenate([h[iu], g, [loss, float(n)]])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(len(vals), dtype=np.int32)), pa.array(vals)], names=["i", "v"]
+        )
+
+    rows = data.mapInArrow(part, "i INT, v DOUBLE").groupBy("i").agg(F.sum("v").alias("v")).collect()
+    vals = np.zeros(n_h + d1 + 2)
+    for r in rows:
+        vals[r["i"]] = r["v"]
+    h = np.zeros((d1, d1))
+    h[iu] = vals[:n_h]
+    h = h + np.triu(h, 1).T
+    return float(vals[n_h + d1]), vals[n_h : n_h + d1], h, int(vals[-1])
+
+
+def _prox_quadratic(a: np.ndarray, b: np.ndarray, w: np.ndarray, lam: np.ndarray) -> np.ndarray:
+    """argmin_u b.(u-w) + 0.5 (u-w)'A(u-w) + sum(lam*|u|), by coordinate descent."""
+    u = w.copy()
+    r = np.zeros_like(w)  # A (u - w)
+    for _ in range(10_000):
+        biggest = 0.0
+        for j in range(len(u)):
+            ajj = a[j, j]
+            if ajj <= 0:
+                continue
+            grad = b[j] + r[j]
+            z = u[j] - grad / ajj
+            t = lam[j] / ajj
+            new = np.sign(z) * max(abs(z) - t, 0.0)
+            if new != u[j]:
+                delta = new - u[j]
+                r += a[:, j] * delta
+                u[j] = new
+                biggest = max(biggest, abs(delta))
+        if biggest < 1e-15 * max(1.0, np.abs(u).max()):
+            break
+    return u
+
+
+def _fit_newton(
+    df: DataFrame,
+    features: list[str],
+    label: str,
+    C: float,
+    penalty: str,
+    penalize_intercept: bool,
+    tol: float,
+    max_iter: int,
+) -> LinearModel:
+    d1 = len(features) + 1
+    lam = np.ones(d1)
+    if not penalize_intercept:
+        lam[0] = 0.0
+    data = spread(
+        df.select(
+            F.array(*[_c(f).cast("double") for f in features]).alias("_x"),
+            _c(label).cast("double").alias("_y"),
+        )
+    ).persist()
+
+    def objective(w, loss):
+        pen = 0.5 * float(lam @ (w * w)) if penalty == "l2" else float(lam @ np.abs(w))
+        return pen + C * loss
+
+    try:
+        w = np.zeros(d1)
+        loss, g, h, n = _moment_pass(data, w)
+        if n == 0:
+            raise ValueError("no training rows")
+        obj = objective(w, loss)
+        passes, it = 1, 0
+        for it in range(1, max_iter + 1):
+            if penalty == "l2":
+                step = -np.linalg.solve(np.diag(lam) + C * h, lam * w + C * g)
+            else:
+                step = _prox_quadratic(C * h, C * g, w, lam) - w
+            size = np.abs(step).max()
+            t = 1.0
+            while True:
+                trial = w + t * step
+                t_loss, t_g, t_h, _ = _moment_pass(data, trial)
+                passes += 1
+                t_obj = objective(trial, t_loss)
+                if t_obj <= obj + 1e-12 * abs(obj) or t * size < tol:
+                    break
+                t /= 2.0
+            w, loss, g, h, obj = trial, t_loss, t_g, t_h, t_obj
+            if t * size <= tol * max(1.0, np.abs(w).max()):
+                break
+    finally:
+        data.unpersist()
+    info = {"n_train": n, "iterations": it, "passes": passes, "solver": "newton", "objective": obj}
+    return LinearModel(terms=features, intercept=float(w[0]), weights=[float(v) for v in w[1:]], info=info)
+
+
+def _fit_mllib(
+    df: DataFrame,
+    features: list[str],
+    label: str,
+    C: float,
+    penalty: str,
+    penalize_intercept: bool,
+    key: str | None,
+    tol: float = 1e-9,
+    max_iter: int = 2000,
+) -> LinearModel:
     y = _c(label).cast("double")
     if penalize_intercept:
         if key is None:
@@ -145,6 +316,6 @@ def fit_logistic(
         intercept, weights = coefs[0], coefs[1:]
     else:
         intercept, weights = float(model.intercept), coefs
-    info = {"n_train": n, "iterations": model.summary.totalIterations}
+    info = {"n_train": n, "iterations": model.summary.totalIterations, "solver": "mllib"}
     return LinearModel(terms=features, intercept=intercept, weights=weights, info=info)
 

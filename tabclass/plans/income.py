@@ -217,8 +217,13 @@ class FeatureSet:
 
 
 def feature_set(spark: SparkSession, data_dir: str, standardize: bool = True) -> FeatureSet:
-    """Numeric features and training-level indicators, standardised on training rows."""
-    current = holdout_split(current_records(spark, data_dir), KEY, TEST_SIZE, seed=0)
+    """Numeric features and training-level indicators, standardised on training rows.
+
+    The current records are written once to the shared checkpoint folder, so the
+    vocabulary, the moments and every later fit read that table instead of
+    recomputing the merge of all versions.
+    """
+    current = M.materialize(holdout_split(current_records(spark, data_dir), KEY, TEST_SIZE, seed=0))
     train = current.where(~F.col("is_test"))
     dummies = Dummies.fit(train, TEXT)
     wide = current.select(
