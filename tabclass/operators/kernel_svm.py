@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabclass.operators.linear import spread
+
 
 def _c(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -90,8 +92,8 @@ def fit_rbf_svm(
     g = 1.0 / d if gamma is None else gamma
     ff = FourierFeatures.draw(d, n_components, g, seed)
     x = F.array(*[_c(f).cast("double") for f in features])
-    data = df.select(
-        array_to_vector(ff.column(x)).alias("features"), _c(label).cast("double").alias("label")
+    data = spread(
+        df.select(array_to_vector(ff.column(x)).alias("features"), _c(label).cast("double").alias("label"))
     ).persist()
     try:
         n = data.count()

@@ -1,7 +1,9 @@
 """Model selection: k-fold cross-validation and grid search for decision trees.
 
-Every (candidate, fold) fit is an independent distributed MLlib job; a few run
-at once from driver threads, over one cached copy of the assembled rows.  Only
+Every (candidate, fold) fit is an independent distributed MLlib job; several run
+at once from driver threads (a tree grows level by level, one small job per
+level, so concurrent fits keep the executors busy), over one cached copy of the
+assembled rows.  Only
 fold accuracies (a handful of numbers per fit) come back to the driver.
 """
 
@@ -54,7 +56,7 @@ def cross_validate(
     depths: Sequence[int],
     folds: Sequence[int],
     seed: int = 0,
-    parallelism: int = 4,
+    parallelism: int = 24,
 ) -> DataFrame:
     """(max_depth, fold, n_test, accuracy) for every depth and held-out fold.
 

@@ -111,7 +111,7 @@ def digit_tree_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def grid_search(spark: SparkSession, data_dir: str, depths=GRID_DEPTHS) -> DataFrame:
-    scores = cross_validate(spark, _folded(spark, data_dir), depths, list(range(K)), parallelism=8)
+    scores = cross_validate(spark, _folded(spark, data_dir), depths, list(range(K)))
     return grid_summary(scores, list(range(K)))
 
 
