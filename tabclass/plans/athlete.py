@@ -39,8 +39,8 @@ def normalised_sex(col: str = "sex") -> Column:
 
 
 def athletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per athlete (repeated rows are identical copies)."""
-    return roster(spark, data_dir).dropDuplicates([KEY])
+    """One row per athlete: repeated rows are identical copies, so ``distinct`` is exact."""
+    return roster(spark, data_dir).distinct()
 
 
 def complete(df: DataFrame) -> DataFrame:

@@ -86,8 +86,9 @@ def cleaned(df: DataFrame, keep_raw_target: bool = False) -> DataFrame:
 
 
 def distinct_versions(df: DataFrame) -> DataFrame:
-    """One row per (record_id, loaded_at): rows sharing both are identical copies."""
-    return df.dropDuplicates([KEY, "loaded_at"])
+    """One row per (record_id, loaded_at): rows sharing both are identical copies,
+    so a hash ``distinct`` is exact and needs no sort."""
+    return df.distinct()
 
 
 def valid_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,12 +24,17 @@ CHAMPION = "champion"
 def scoring_events(
     spark: SparkSession, data_dir: str, columns: Sequence[str], evaluable_only: bool = True
 ) -> DataFrame:
-    """One row per distinct score_id with ``columns`` (score_id always included)."""
+    """One row per distinct score_id with ``columns`` (score_id always included).
+
+    Rows sharing a score_id are identical copies, so a hash ``distinct`` over the
+    needed columns is exact; unlike keeping the first row per key it needs no
+    sort and combines repeats before the shuffle.
+    """
     cols = ["score_id", *[c for c in columns if c != "score_id"]]
     raw = read_table(spark, data_dir, "model_scores")
     if evaluable_only:
         raw = M.evaluable(raw)
-    return raw.select(*cols).dropDuplicates(["score_id"])
+    return raw.select(*cols).distinct()
 
 
 def _events(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
@@ -103,7 +108,7 @@ def score_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "score_id", "model_name", "label", "score"
     )
     stored = raw.groupBy("model_name").agg(F.count(F.lit(1)).alias("n_rows"))
-    events = raw.dropDuplicates(["score_id"])
+    events = raw.distinct()
     lab, sc = F.col("label"), F.col("score")
     nan = sc.isNotNull() & F.isnan(sc)
     usable_score = sc.isNotNull() & ~F.isnan(sc)
@@ -199,7 +204,7 @@ def apply_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     events = (
         raw.where(F.col("score").isNotNull() & ~F.isnan("score"))
         .select("score_id", "model_name", "label", "score")
-        .dropDuplicates(["score_id"])
+        .distinct()
     )
     return events.select(
         "score_id",
