@@ -195,3 +195,12 @@ def test_tree_predicts_digits(spark, sf001):
     pred = D.digit_tree_fit(spark, sf001).toPandas()
     assert pred.predicted.between(0, 9).all()
     assert (pred.target == pred.predicted).mean() > 0.4
+
+
+def test_unrolled_pass_equals_generic_pass():
+    from tabclass.operators.descent import _generic_row_pass, _unrolled_row_pass
+
+    rng = np.random.default_rng(5)
+    xs = [[1.0, *rng.normal(size=3)] for _ in range(50)]
+    ys = [float(v) for v in rng.integers(0, 2, size=50)]
+    assert _unrolled_row_pass(4)(xs, ys, 0.2, 7) == _generic_row_pass(xs, ys, 0.2, 7)
