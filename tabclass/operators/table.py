@@ -93,3 +93,29 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
         for name, df in tables.items()
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop named columns; an unknown name is an error (Spark alone would ignore it)."""
+    unknown = [c for c in columns if c not in df.columns]
+    if unknown:
+        raise ValueError(f"no such columns: {unknown}")
+    return df.drop(*columns)
+
+
+def not_equal(column: str, value) -> Column:
+    """``column != value`` that keeps rows where the column is missing."""
+    return ~_c(column).eqNullSafe(F.lit(value))
+
+
+def recode(df: DataFrame, column: str, mapping: dict) -> DataFrame:
+    """Replace values of one column all at once (1->1, 2->0 swaps nothing twice); others stay."""
+    expr = _c(column)
+    for old, new in mapping.items():
+        expr = F.when(_c(column) == F.lit(old), F.lit(new)).otherwise(expr)
+    return df.withColumn(column, expr.cast(df.schema[column].dataType))
+
+
+def missing_rows(df: DataFrame, column: str) -> DataFrame:
+    """Rows where the column is missing (NULL, or NaN for floating point)."""
+    return df.where(missing(df, column))

@@ -16,6 +16,7 @@ from tabclass.operators import metrics as M
 from tabclass.operators.descent import batch_descent, sequential_descent
 from tabclass.operators.linear import LinearModel, coefficient_set, fit_logistic
 from tabclass.operators.split import holdout_split
+from tabclass.operators.table import not_equal, recode
 from tabclass.sources import read_table
 
 KEY = "flower_id"
@@ -29,8 +30,8 @@ EPOCHS = 1000
 def flower_two_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop class 0 (a NULL class stays), recode 2 to 0; other values unchanged."""
     df = read_table(spark, data_dir, "flower_measures")
-    recoded = F.when(F.col(LABEL) == 2, F.lit(0)).otherwise(F.col(LABEL)).alias(LABEL)
-    return df.where(F.col(LABEL).isNull() | (F.col(LABEL) != 0)).select(KEY, *MEASURES, recoded)
+    kept = df.where(not_equal(LABEL, 0)).select(KEY, *MEASURES, LABEL)
+    return recode(kept, LABEL, {1: 1, 2: 0})
 
 
 def measured(spark: SparkSession, data_dir: str) -> DataFrame:
