@@ -148,45 +148,85 @@ def features_matrix(batch: pa.RecordBatch, column: str) -> np.ndarray:
     return flat.reshape(n, len(flat) // n if n else 0).astype(float, copy=False)
 
 
-def _moment_pass(data: DataFrame, w: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, int]:
-    """Log-loss sum, its gradient and Hessian at ``w``, and the row count: one pass.
+@dataclass
+class FitSpec:
+    """One logistic model to fit: its features, penalty and the rows it trains on.
 
-    Each partition adds up its Arrow batches with matrix products and ships one
-    upper-triangular block; Spark sums the blocks entry by entry.
+    ``rows`` names a boolean column of the shared input (None: every row).
     """
-    d1 = len(w)
-    iu = np.triu_indices(d1)
-    n_h = len(iu[0])
+
+    features: list[str]
+    C: float = 1.0
+    penalty: str = "l2"
+    penalize_intercept: bool = False
+    rows: str | None = None
+
+
+def _moment_pass(
+    data: DataFrame, points: dict[int, np.ndarray], index: dict[int, np.ndarray], masks: dict[int, int]
+) -> dict[int, tuple[float, np.ndarray, np.ndarray, int]]:
+    """For every model k: log-loss sum, gradient, Hessian at ``points[k]`` and row count.
+
+    One pass serves all models.  Each partition adds up its Arrow batches with
+    matrix products -- model k uses the feature positions ``index[k]`` of the
+    shared ``_x`` array and the rows whose mask ``masks[k]`` is set -- and ships
+    one upper-triangular block per model; Spark sums the blocks entry by entry.
+    """
+    layout = {}
+    for k, w in points.items():
+        d1 = len(w)
+        layout[k] = (d1, np.triu_indices(d1))
 
     def part(batches):
-        h = np.zeros((d1, d1))
-        g = np.zeros(d1)
-        loss, n = 0.0, 0
+        acc = {k: [np.zeros((d1, d1)), np.zeros(d1), 0.0, 0] for k, (d1, _) in layout.items()}
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             feats = features_matrix(batch, "_x")
-            x = np.hstack([np.ones((batch.num_rows, 1)), feats])
-            y = batch.column(batch.schema.get_field_index("_y")).to_numpy(zero_copy_only=False)
-            z = x @ w
-            p = np.exp(-np.logaddexp(0.0, -z))
-            loss += float(np.sum(np.logaddexp(0.0, z) - y * z))
-            g += x.T @ (p - y)
-            h += (x.T * (p * (1.0 - p))) @ x
-            n += batch.num_rows
-        vals = np.concatenate([h[iu], g, [loss, float(n)]])
+            y_all = batch.column(batch.schema.get_field_index("_y")).to_numpy(zero_copy_only=False)
+            mask_all = features_matrix(batch, "_m") if masks else None
+            for k, w in points.items():
+                sel = slice(None) if masks.get(k) is None else mask_all[:, masks[k]] > 0.5
+                x = feats[sel][:, index[k]]
+                x = np.hstack([np.ones((x.shape[0], 1)), x])
+                y = y_all[sel]
+                z = x @ w
+                p = np.exp(-np.logaddexp(0.0, -z))
+                a = acc[k]
+                a[0] += (x.T * (p * (1.0 - p))) @ x
+                a[1] += x.T @ (p - y)
+                a[2] += float(np.sum(np.logaddexp(0.0, z) - y * z))
+                a[3] += x.shape[0]
+        ks, idx, vals = [], [], []
+        for k, (h, g, loss, n) in acc.items():
+            iu = layout[k][1]
+            v = np.concatenate([h[iu], g, [loss, float(n)]])
+            ks.append(np.full(len(v), k, dtype=np.int32))
+            idx.append(np.arange(len(v), dtype=np.int32))
+            vals.append(v)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(len(vals), dtype=np.int32)), pa.array(vals)], names=["i", "v"]
+            [pa.array(np.concatenate(ks)), pa.array(np.concatenate(idx)), pa.array(np.concatenate(vals))],
+            names=["k", "i", "v"],
         )
 
-    rows = data.mapInArrow(part, "i INT, v DOUBLE").groupBy("i").agg(F.sum("v").alias("v")).collect()
-    vals = np.zeros(n_h + d1 + 2)
+    rows = (
+        data.mapInArrow(part, "k INT, i INT, v DOUBLE")
+        .groupBy("k", "i")
+        .agg(F.sum("v").alias("v"))
+        .collect()
+    )
+    out = {}
+    flat = {k: np.zeros(len(layout[k][1][0]) + layout[k][0] + 2) for k in points}
     for r in rows:
-        vals[r["i"]] = r["v"]
-    h = np.zeros((d1, d1))
-    h[iu] = vals[:n_h]
-    h = h + np.triu(h, 1).T
-    return float(vals[n_h + d1]), vals[n_h : n_h + d1], h, int(vals[-1])
+        flat[r["k"]][r["i"]] = r["v"]
+    for k, v in flat.items():
+        d1, iu = layout[k]
+        n_h = len(iu[0])
+        h = np.zeros((d1, d1))
+        h[iu] = v[:n_h]
+        h = h + np.triu(h, 1).T
+        out[k] = (float(v[n_h + d1]), v[n_h : n_h + d1], h, int(v[-1]))
+    return out
 
 
 def _prox_quadratic(a: np.ndarray, b: np.ndarray, w: np.ndarray, lam: np.ndarray) -> np.ndarray:
@@ -213,6 +253,102 @@ def _prox_quadratic(a: np.ndarray, b: np.ndarray, w: np.ndarray, lam: np.ndarray
     return u
 
 
+def fit_logistic_many(
+    df: DataFrame,
+    specs: Sequence[FitSpec],
+    label: str,
+    tol: float = 1e-10,
+    max_iter: int = 100,
+) -> list[LinearModel]:
+    """Fit several logistic models on one DataFrame in shared passes.
+
+    Each pass over the cached rows evaluates every unfinished model (damped
+    Newton for L2, proximal Newton for L1), so k models cost about as many
+    passes as one.  Every model must have at most ``NEWTON_MAX_FEATURES``
+    features.
+    """
+    specs = list(specs)
+    union: list[str] = []
+    for sp in specs:
+        if sp.penalty not in ("l1", "l2"):
+            raise ValueError("penalty must be 'l1' or 'l2'")
+        for f in sp.features:
+            if f not in union:
+                union.append(f)
+    mask_cols = sorted({sp.rows for sp in specs if sp.rows is not None})
+    masks = {k: mask_cols.index(sp.rows) for k, sp in enumerate(specs) if sp.rows is not None}
+    index = {k: np.array([union.index(f) for f in sp.features], dtype=int) for k, sp in enumerate(specs)}
+    cols = [
+        F.array(*[_c(f).cast("double") for f in union]).alias("_x"),
+        _c(label).cast("double").alias("_y"),
+    ]
+    if mask_cols:
+        cols.append(F.array(*[_c(m).cast("double") for m in mask_cols]).alias("_m"))
+    data = spread(df.select(*cols)).persist()
+
+    lam = {}
+    for k, sp in enumerate(specs):
+        lam[k] = np.ones(len(sp.features) + 1)
+        if not sp.penalize_intercept:
+            lam[k][0] = 0.0
+
+    def objective(k, w, loss):
+        sp = specs[k]
+        pen = 0.5 * float(lam[k] @ (w * w)) if sp.penalty == "l2" else float(lam[k] @ np.abs(w))
+        return pen + sp.C * loss
+
+    try:
+        state = {k: {"w": np.zeros(len(sp.features) + 1)} for k, sp in enumerate(specs)}
+        first = _moment_pass(data, {k: st["w"] for k, st in state.items()}, index, masks)
+        for k, st in state.items():
+            loss, g, h, n = first[k]
+            if n == 0:
+                raise ValueError("no training rows")
+            st.update(loss=loss, g=g, h=h, n=n, obj=objective(k, st["w"], loss), it=0, done=False)
+        passes = 1
+        for _ in range(max_iter):
+            active = [k for k, st in state.items() if not st["done"]]
+            if not active:
+                break
+            for k in active:
+                st, sp = state[k], specs[k]
+                if sp.penalty == "l2":
+                    st["step"] = -np.linalg.solve(np.diag(lam[k]) + sp.C * st["h"], lam[k] * st["w"] + sp.C * st["g"])
+                else:
+                    st["step"] = _prox_quadratic(sp.C * st["h"], sp.C * st["g"], st["w"], lam[k]) - st["w"]
+                st["t"] = 1.0
+                st["it"] += 1
+            pending = list(active)
+            while pending:
+                trials = {k: state[k]["w"] + state[k]["t"] * state[k]["step"] for k in pending}
+                res = _moment_pass(data, trials, index, masks)
+                passes += 1
+                retry = []
+                for k in pending:
+                    st = state[k]
+                    t_loss, t_g, t_h, _ = res[k]
+                    t_obj = objective(k, trials[k], t_loss)
+                    size = st["t"] * np.abs(st["step"]).max()
+                    if t_obj <= st["obj"] + 1e-12 * abs(st["obj"]) or size < tol:
+                        st.update(w=trials[k], loss=t_loss, g=t_g, h=t_h, obj=t_obj)
+                        if size <= tol * max(1.0, np.abs(st["w"]).max()):
+                            st["done"] = True
+                    else:
+                        st["t"] /= 2.0
+                        retry.append(k)
+                pending = retry
+    finally:
+        data.unpersist()
+    models = []
+    for k, sp in enumerate(specs):
+        st = state[k]
+        info = {"n_train": st["n"], "iterations": st["it"], "passes": passes, "solver": "newton", "objective": st["obj"]}
+        models.append(
+            LinearModel(terms=list(sp.features), intercept=float(st["w"][0]), weights=[float(v) for v in st["w"][1:]], info=info)
+        )
+    return models
+
+
 def _fit_newton(
     df: DataFrame,
     features: list[str],
@@ -223,50 +359,8 @@ def _fit_newton(
     tol: float,
     max_iter: int,
 ) -> LinearModel:
-    d1 = len(features) + 1
-    lam = np.ones(d1)
-    if not penalize_intercept:
-        lam[0] = 0.0
-    data = spread(
-        df.select(
-            F.array(*[_c(f).cast("double") for f in features]).alias("_x"),
-            _c(label).cast("double").alias("_y"),
-        )
-    ).persist()
-
-    def objective(w, loss):
-        pen = 0.5 * float(lam @ (w * w)) if penalty == "l2" else float(lam @ np.abs(w))
-        return pen + C * loss
-
-    try:
-        w = np.zeros(d1)
-        loss, g, h, n = _moment_pass(data, w)
-        if n == 0:
-            raise ValueError("no training rows")
-        obj = objective(w, loss)
-        passes, it = 1, 0
-        for it in range(1, max_iter + 1):
-            if penalty == "l2":
-                step = -np.linalg.solve(np.diag(lam) + C * h, lam * w + C * g)
-            else:
-                step = _prox_quadratic(C * h, C * g, w, lam) - w
-            size = np.abs(step).max()
-            t = 1.0
-            while True:
-                trial = w + t * step
-                t_loss, t_g, t_h, _ = _moment_pass(data, trial)
-                passes += 1
-                t_obj = objective(trial, t_loss)
-                if t_obj <= obj + 1e-12 * abs(obj) or t * size < tol:
-                    break
-                t /= 2.0
-            w, loss, g, h, obj = trial, t_loss, t_g, t_h, t_obj
-            if t * size <= tol * max(1.0, np.abs(w).max()):
-                break
-    finally:
-        data.unpersist()
-    info = {"n_train": n, "iterations": it, "passes": passes, "solver": "newton", "objective": obj}
-    return LinearModel(terms=features, intercept=float(w[0]), weights=[float(v) for v in w[1:]], info=info)
+    spec = FitSpec(features, C, penalty, penalize_intercept)
+    return fit_logistic_many(df, [spec], label, tol, max_iter)[0]
 
 
 def _fit_mllib(

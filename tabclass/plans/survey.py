@@ -7,7 +7,6 @@ answers unscaled; test rows are those with u(0, respondent_id) < 0.3.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +16,7 @@ from tabclass.functions import unit_hash
 from tabclass.operators import metrics as M
 from tabclass.operators import quality as Q
 from tabclass.operators.encoding import Dummies, assemble
-from tabclass.operators.linear import LinearModel, coefficient_set, fit_logistic
+from tabclass.operators.linear import FitSpec, LinearModel, coefficient_set, fit_logistic, fit_logistic_many
 from tabclass.operators.split import holdout_exact, holdout_split
 from tabclass.operators.table import head, profile
 from tabclass.sources import SCHEMAS, read_table
@@ -159,18 +158,12 @@ def survey_logistic_l1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_logistic_l2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """L2 logistic models with penalised intercept for C = 0.01 and C = 1."""
-    train = _split(spark, data_dir).where(~F.col("is_test")).persist()
-    try:
-        parts = []
-        for c in (0.01, 1.0):
-            model = fit_logistic(
-                train, ANSWERS, LABEL, C=c, penalty="l2", penalize_intercept=True, key=KEY
-            )
-            parts.append(model.coefficients(spark).select(F.lit(c).alias("c"), "*"))
-        return reduce(DataFrame.unionByName, parts)
-    finally:
-        train.unpersist()
+    """L2 logistic models with penalised intercept for C = 0.01 and C = 1 (shared passes)."""
+    train = _split(spark, data_dir).where(~F.col("is_test"))
+    cs = (0.01, 1.0)
+    models = fit_logistic_many(train, [FitSpec(ANSWERS, c, "l2", True) for c in cs], LABEL)
+    parts = [m.coefficients(spark).select(F.lit(c).alias("c"), "*") for c, m in zip(cs, models)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def scored_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,104 +217,91 @@ def survey_threshold_sweep_report(spark: SparkSession, data_dir: str) -> DataFra
 
 def survey_feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area of the default model with all answers against age and children only."""
-    split = _split(spark, data_dir).persist()
-    try:
-        train = split.where(~F.col("is_test"))
-        test = split.where(F.col("is_test"))
-        parts = []
-        for name, feats in (("all", ANSWERS), ("age_children", ["age", "children"])):
-            model = _fit_default(train, feats)
-            parts.append(
-                test.select(
-                    F.lit(name).alias("feature_set"),
-                    F.col(LABEL).alias("label"),
-                    model.score().alias("score"),
-                )
-            )
-        scored = reduce(DataFrame.unionByName, parts)
-        counts = M.score_counts(scored, ["feature_set"])
-        auc = M.auc_from_counts(counts, ["feature_set"])
-        area = M.curve_area(M.roc_curve(scored, ["feature_set"], counts=counts), ["feature_set"])
-        return auc.join(area, "feature_set").select(
-            "feature_set",
-            (F.col("n_pos") + F.col("n_neg")).alias("n_test"),
-            "roc_auc",
-            F.col("area").alias("trapezoid_area"),
-        )
-    finally:
-        split.unpersist()
+    split = _split(spark, data_dir).withColumn("_train", ~F.col("is_test"))
+    sets = (("all", ANSWERS), ("age_children", ["age", "children"]))
+    models = fit_logistic_many(split, [FitSpec(feats, rows="_train") for _, feats in sets], LABEL)
+    test = split.where(F.col("is_test"))
+    scored = reduce(
+        DataFrame.unionByName,
+        [
+            test.select(F.lit(name).alias("feature_set"), F.col(LABEL).alias("label"), m.score().alias("score"))
+            for (name, _), m in zip(sets, models)
+        ],
+    )
+    counts = M.score_counts(scored, ["feature_set"])
+    auc = M.auc_from_counts(counts, ["feature_set"])
+    area = M.curve_area(M.roc_curve(scored, ["feature_set"], counts=counts), ["feature_set"])
+    return auc.join(area, "feature_set").select(
+        "feature_set",
+        (F.col("n_pos") + F.col("n_neg")).alias("n_test"),
+        "roc_auc",
+        F.col("area").alias("trapezoid_area"),
+    )
 
 
 REGULARISATION = (("l1_c0.01", "l1", 0.01), ("l2_c0.01", "l2", 0.01), ("l2_c1", "l2", 1.0))
 
 
 def survey_regularization_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC area of L1/L2 models (penalised intercept) on raw answers and on age/children levels."""
+    """ROC area of L1/L2 models (penalised intercept) on raw answers and on age/children levels.
+
+    The six models are fitted together, sharing every pass over the training rows.
+    """
     valid = valid_survey(spark, data_dir)
     dummies = Dummies.fit(valid, ["age", "children"])
     split = holdout_split(valid, KEY, TEST_SIZE, 0)
-    wide = split.select(KEY, LABEL, "is_test", *[F.col(a) for a in ANSWERS], *dummies.indicators())
-    wide = wide.persist()
-    try:
-        train = wide.where(~F.col("is_test"))
-        test = wide.where(F.col("is_test"))
-        jobs = [
-            (fs, feats, setting, pen, c)
-            for fs, feats in (("raw", ANSWERS), ("dummies", dummies.names()))
-            for setting, pen, c in REGULARISATION
-        ]
-
-        def fit(job):
-            fs, feats, setting, pen, c = job
-            model = fit_logistic(
-                train, feats, LABEL, C=c, penalty=pen, penalize_intercept=True, key=KEY
+    wide = split.select(
+        KEY, LABEL, "is_test", (~F.col("is_test")).alias("_train"), *[F.col(a) for a in ANSWERS],
+        *dummies.indicators(),
+    )
+    jobs = [
+        (fs, feats, setting, pen, c)
+        for fs, feats in (("raw", ANSWERS), ("dummies", dummies.names()))
+        for setting, pen, c in REGULARISATION
+    ]
+    specs = [FitSpec(feats, c, pen, True, rows="_train") for _, feats, _, pen, c in jobs]
+    models = fit_logistic_many(wide, specs, LABEL)
+    test = wide.where(F.col("is_test"))
+    scored = reduce(
+        DataFrame.unionByName,
+        [
+            test.select(
+                F.lit(fs).alias("feature_set"),
+                F.lit(setting).alias("setting"),
+                F.col(LABEL).alias("label"),
+                model.score().alias("score"),
             )
-            return fs, setting, model
-
-        with ThreadPoolExecutor(max_workers=3) as pool:
-            fitted = list(pool.map(fit, jobs))
-        scored = reduce(
-            DataFrame.unionByName,
-            [
-                test.select(
-                    F.lit(fs).alias("feature_set"),
-                    F.lit(setting).alias("setting"),
-                    F.col(LABEL).alias("label"),
-                    model.score().alias("score"),
-                )
-                for fs, setting, model in fitted
-            ],
-        )
-        auc = M.roc_auc(scored, ["feature_set", "setting"])
-        return auc.select(
-            "feature_set", "setting", (F.col("n_pos") + F.col("n_neg")).alias("n_test"), "roc_auc"
-        )
-    finally:
-        wide.unpersist()
+            for (fs, _, setting, _, _), model in zip(jobs, models)
+        ],
+    )
+    auc = M.roc_auc(scored, ["feature_set", "setting"])
+    return auc.select(
+        "feature_set", "setting", (F.col("n_pos") + F.col("n_neg")).alias("n_test"), "roc_auc"
+    )
 
 
 def survey_repeated_holdout(spark: SparkSession, data_dir: str, seeds=range(10)) -> DataFrame:
-    """Test accuracy (score > 0.5) of the default model refitted for each split seed."""
+    """Test accuracy (score > 0.5) of the default model refitted for each split seed.
+
+    The ten models train on different rows of one table and are fitted together,
+    sharing every pass over it.
+    """
+    seeds = list(seeds)
     valid = valid_survey(spark, data_dir).select(KEY, LABEL, *ANSWERS)
     tagged = valid.select(
-        "*", *[(unit_hash(s, KEY) < TEST_SIZE).alias(f"_t{s}") for s in seeds]
-    ).persist()
-    try:
-        def fit(s):
-            return s, _fit_default(tagged.where(~F.col(f"_t{s}")))
-
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            models = list(pool.map(fit, list(seeds)))
-        scored = reduce(
-            DataFrame.unionByName,
-            [
-                tagged.where(F.col(f"_t{s}")).select(
-                    F.lit(s).alias("seed"), F.col(LABEL).alias("label"), m.score().alias("score")
-                )
-                for s, m in models
-            ],
-        )
-        acc = M.accuracy(scored, ["seed"], inclusive=False)
-        return acc.select(F.col("seed").cast("int"), F.col("n_rows").alias("n_test"), "accuracy")
-    finally:
-        tagged.unpersist()
+        "*",
+        *[(unit_hash(s, KEY) < TEST_SIZE).alias(f"_t{s}") for s in seeds],
+        *[(unit_hash(s, KEY) >= TEST_SIZE).alias(f"_r{s}") for s in seeds],
+    )
+    models = fit_logistic_many(tagged, [FitSpec(ANSWERS, rows=f"_r{s}") for s in seeds], LABEL)
+    scored = reduce(
+        DataFrame.unionByName,
+        [
+            tagged.where(F.col(f"_t{s}")).select(
+                F.lit(s).alias("seed"), F.col(LABEL).alias("label"), m.score().alias("score")
+            )
+            for s, m in zip(seeds, models)
+        ],
+    )
+    acc = M.accuracy(scored, ["seed"], inclusive=False)
+    return acc.select(F.col("seed").cast("int"), F.col("n_rows").alias("n_test"), "accuracy")

@@ -122,3 +122,21 @@ def test_repeated_holdout_seed_zero_matches_report(spark, sf001):
     scored = S.survey_predict_score(spark, sf001)
     acc0 = scored.select(F.avg(((F.col("score") > 0.5).cast("int") == F.col("label")).cast("double"))).first()[0]
     assert rows[0].accuracy == pytest.approx(acc0, rel=1e-12)
+
+
+def test_shared_pass_fits_equal_separate_fits(spark, sf001):
+    from tabclass.operators.linear import FitSpec, fit_logistic, fit_logistic_many
+
+    df = S._split(spark, sf001).withColumn("_train", ~F.col("is_test"))
+    specs = [
+        FitSpec(S.ANSWERS, 1.0, "l2", False, rows="_train"),
+        FitSpec(["age", "children"], 0.01, "l1", True, rows="_train"),
+        FitSpec(S.ANSWERS[:3], 0.5, "l2", True),
+    ]
+    together = fit_logistic_many(df, specs, S.LABEL)
+    for spec, model in zip(specs, together):
+        rows = df.where(F.col(spec.rows)) if spec.rows else df
+        alone = fit_logistic(rows, spec.features, S.LABEL, spec.C, spec.penalty, spec.penalize_intercept)
+        np.testing.assert_allclose(
+            [model.intercept, *model.weights], [alone.intercept, *alone.weights], rtol=1e-7, atol=1e-9
+        )
