@@ -10,7 +10,6 @@ land exactly once across stops and restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabclass.operators.linear import LinearModel, coefficient_set
 from tabclass.plans.survey import KEY, valid_responses
