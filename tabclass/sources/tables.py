@@ -102,7 +102,7 @@ def read_csv(
     df = raw.select(*cleaned)
     if schema is None:
         return df
-    struct = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    struct = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
     typed: list[Column] = []
     for field in struct.fields:
         typed.append(
