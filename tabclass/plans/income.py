@@ -163,7 +163,7 @@ def upsert_income_records(
     current = None if latest is None else read_version(spark, table_dir, latest)
     merged = merge_load(current, records(spark, data_dir))
     nxt = 0 if latest is None else latest + 1
-    merged.repartition(KEY).write.mode("overwrite").parquet(f"{table_dir}/version={nxt}")
+    merged.write.mode("overwrite").parquet(f"{table_dir}/version={nxt}")
     return read_version(spark, table_dir, nxt)
 
 
