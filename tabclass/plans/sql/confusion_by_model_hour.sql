@@ -4,7 +4,7 @@ WITH ev AS (
   WHERE score IS NOT NULL AND score::VARCHAR NOT LIKE '%nan' AND label IS NOT NULL
 ), t AS (
   SELECT *, epoch_us(received_at) - epoch_us(scored_at) > 86400000000 AS late,
-         to_timestamp(floor(epoch_us(scored_at) / 3600000000) * 3600) AS window_start
+         to_timestamp(floor(epoch_us(scored_at) / 3600000000) * 3600) AT TIME ZONE 'UTC' AS window_start
   FROM ev
 )
 SELECT model_name, window_start,

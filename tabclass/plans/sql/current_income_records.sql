@@ -22,4 +22,4 @@ FROM (SELECT DISTINCT * FROM income_records)
 ), cur AS (
   SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY loaded_at DESC) = 1
 )
-SELECT * FROM cur
+SELECT * REPLACE (loaded_at AT TIME ZONE 'UTC' AS loaded_at) FROM cur
