@@ -13,7 +13,8 @@ jobs are built as two stages, each with exactly one stateful operator:
    batch after a restart rewrites the same result.
 
 Deduplication keeps every ``score_id`` it has seen, because a repeat may arrive
-any time later and first deliveries are not promised to arrive in time order.
+any time later and first deliveries are not promised to arrive in time order
+(a known bound can be given as ``repeat_window`` to let the state expire).
 At scale that state lives in RocksDB (set when the session has not chosen a
 state store), spread over the shuffle partitions by ``score_id``.  The
 aggregates hold one row per (model, hour) or (model, day, score bin): bounded by
@@ -55,6 +56,7 @@ def ingest_scores(
     table_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
+    repeat_window: str | None = None,
 ) -> None:
     """Append each scoring event once to the event table at ``table_dir``.
 
@@ -62,11 +64,24 @@ def ingest_scores(
     run it again later to pick up new files.  Progress lives in
     ``checkpoint_dir``: a restart resumes from the last committed batch, and the
     file sink's log makes each batch's files visible exactly once.
+
+    By default every ``score_id`` ever seen stays in state.  Deployments that know
+    their feed can bound it with ``repeat_window`` (e.g. ``"2 days"``): state is
+    then kept per ``received_at`` watermark.  That is exact when first deliveries
+    arrive in ``received_at`` order up to that window -- a repeat carries the
+    original's ``received_at`` and is dropped either by the state or as late --
+    and loses first deliveries that arrive later than that.
     """
     use_rocksdb_state(spark)
     events = stream_table(spark, source, "model_scores", max_files_per_trigger)
+    if repeat_window:
+        unique = events.withWatermark("received_at", repeat_window).dropDuplicatesWithinWatermark(
+            ["score_id"]
+        )
+    else:
+        unique = events.dropDuplicates(["score_id"])
     query = (
-        events.dropDuplicates(["score_id"])
+        unique
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint_dir)

@@ -93,3 +93,14 @@ def test_survey_scoring_stream_restarts(spark, sf001, scratch_dir):
     got = spark.read.schema(SV.SCORE_SCHEMA).parquet(table)
     assert got.count() == valid_survey(spark, sf001).count()
     assert_matches_sql(got, reference_sql("survey_stream_scores"), sf001, ["respondent_id"])
+
+
+def test_bounded_dedupe_on_an_ordered_feed(spark, sf001, scratch_dir):
+    inbox = os.path.join(scratch_dir, "inbox")
+    staged = _split_into_files(f"{sf001}/model_scores.parquet", inbox, 5)
+    table, ck = os.path.join(scratch_dir, "events"), os.path.join(scratch_dir, "ck")
+    for p in staged:
+        _publish(p)
+    SS.ingest_scores(spark, inbox, table, ck, max_files_per_trigger=1, repeat_window="1 day")
+    events = SS.read_events(spark, table)
+    assert_matches_sql(events, reference_sql("distinct_scoring_events"), sf001, ["score_id"])
