@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabclass.operators import quality as Q
 from tabclass.operators.metrics import materialize
-from tabclass.operators.selection import FEATURES, FOLD, LABEL, accuracy_of, cross_validate, fit_tree, grid_summary
+from tabclass.operators.selection import FEATURES, FOLD, LABEL, cross_validate, fit_tree, grid_summary
 from tabclass.operators.split import holdout_split, kfold_contiguous, kfold_hashed
 from tabclass.operators.table import tail
 from tabclass.session import run_dir
@@ -141,9 +141,3 @@ def digit_tree_best_depth(
         "best_depth INT, best_mean_accuracy DOUBLE, n_refit BIGINT",
     )
 
-
-def tree_test_accuracy(spark: SparkSession, data_dir: str, depth: int = CV_DEPTH) -> float | None:
-    """Held-out accuracy of a tree of the given depth (u(0, id) < 0.3 is test)."""
-    rows = _assembled(holdout_split(valid_images(spark, data_dir), KEY, TEST_SIZE, 0))
-    model = fit_tree(rows.where(~F.col("is_test")), depth)
-    return accuracy_of(model, rows.where(F.col("is_test")))[1]
