@@ -7,6 +7,7 @@ answers unscaled; test rows are those with u(0, respondent_id) < 0.3.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,8 @@ from tabclass.operators.split import holdout_exact, holdout_split
 from tabclass.operators.table import head, profile
 from tabclass.sources import SCHEMAS, read_table
 
+log = logging.getLogger(__name__)
+
 KEY = "respondent_id"
 LABEL = "affair"
 ANSWERS = [
@@ -94,6 +97,8 @@ def survey_feature_vectors(
         F.count(F.lit(1)).alias("n_rows")
     )
     left_out.write.mode("overwrite").parquet(f"{out}_left_out")
+    by_reason = {r[0]: r[1] for r in spark.read.parquet(f"{out}_left_out").collect()}
+    log.info("survey feature vectors: %d rows left out %s", sum(by_reason.values()), by_reason)
     return Q.read_valid(spark, out, schema, [KEY, "features", "label"])
 
 
