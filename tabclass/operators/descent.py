@@ -40,10 +40,14 @@ _UNROLL_LIMIT = 32
 
 
 def _generic_row_pass(xs: list[list[float]], ys: list[float], rate: float, epochs: int):
-    """Sequential per-row descent on local rows (each x starts with 1); returns (w, sse)."""
+    """Sequential per-row descent on local rows (each x starts with 1).
+
+    Returns the weights and the squared error summed over each epoch's rows
+    (taken as the rows are visited, before each update).
+    """
     d = len(xs[0]) if xs else 0
     w = [0.0] * d
-    sse = 0.0
+    history = []
     rows = list(zip(xs, ys))
     exp = math.exp
     for _ in range(epochs):
@@ -61,7 +65,8 @@ def _generic_row_pass(xs: list[list[float]], ys: list[float], rate: float, epoch
             sse += err * err
             g = rate * err * p * (1.0 - p)
             w = [wi + g * xi for wi, xi in zip(w, x)]
-    return w, sse
+        history.append(sse)
+    return w, history
 
 
 def _unrolled_row_pass(d: int):
@@ -77,7 +82,7 @@ def _unrolled_row_pass(d: int):
         "def row_pass(rows_x, ys, rate, epochs):",
         "    exp = math.exp",
         f"    {' = '.join(ws)} = 0.0",
-        "    sse = 0.0",
+        "    history = []",
         "    rows = [(*x, y) for x, y in zip(rows_x, ys)]",
         "    for _ in range(epochs):",
         "        sse = 0.0",
@@ -93,7 +98,8 @@ def _unrolled_row_pass(d: int):
         "            sse += err * err",
         "            g = rate * err * p * (1.0 - p)",
         *[f"            w{j} += g * x{j}" for j in range(d)],
-        f"    return [{', '.join(ws)}], sse",
+        "        history.append(sse)",
+        f"    return [{', '.join(ws)}], history",
     ]
     namespace = {"math": math}
     exec("\n".join(lines), namespace)
@@ -101,7 +107,10 @@ def _unrolled_row_pass(d: int):
 
 
 def descend_rows(xs: list[list[float]], ys: list[float], rate: float, epochs: int):
-    """Sequential per-row descent on local rows (each x starts with 1); returns (w, sse)."""
+    """Sequential per-row descent on local rows (each x starts with 1).
+
+    Returns the weights and the per-epoch squared error.
+    """
     d = len(xs[0]) if xs else 0
     if 0 < d <= _UNROLL_LIMIT:
         return _unrolled_row_pass(d)(xs, ys, rate, epochs)
@@ -137,21 +146,27 @@ def sequential_descent(
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_order")
         xs = [list(map(float, x)) for x in pdf["_x"].to_numpy()]
-        w, sse = descend_rows(xs, pdf["_y"].astype(float).tolist(), rate, epochs)
+        w, history = descend_rows(xs, pdf["_y"].astype(float).tolist(), rate, epochs)
         return pd.DataFrame(
-            {"_shard": [int(pdf["_shard"].iloc[0])], "n": [len(pdf)], "w": [w], "sse": [sse]}
+            {"_shard": [int(pdf["_shard"].iloc[0])], "n": [len(pdf)], "w": [w], "sse": [history]}
         )
 
     shards = (
         data.groupBy("_shard")
-        .applyInPandas(run, "_shard INT, n LONG, w ARRAY<DOUBLE>, sse DOUBLE")
+        .applyInPandas(run, "_shard INT, n LONG, w ARRAY<DOUBLE>, sse ARRAY<DOUBLE>")
         .collect()
     )
     total = sum(r.n for r in shards)
     w = np.zeros(len(features) + 1)
     for r in shards:
         w += np.array(r.w) * (r.n / total)
-    info = {"n_rows": total, "n_shards": len(shards), "last_epoch_sse": sum(r.sse for r in shards)}
+    history = [float(v) for v in np.sum([np.array(r.sse) for r in shards], axis=0)]
+    info = {
+        "n_rows": total,
+        "n_shards": len(shards),
+        "loss_history": history,
+        "last_epoch_sse": history[-1] if history else 0.0,
+    }
     return [float(v) for v in w], info
 
 
@@ -179,14 +194,17 @@ def batch_descent(
             cnt = pdf["_n"].to_numpy(float)
             n = cnt.sum()
             w = np.zeros(x.shape[1])
+            history = []
             for _ in range(steps):
                 p = 1.0 / (1.0 + np.exp(-(x @ w)))
+                history.append(float(cnt @ (y - p) ** 2))
                 g = (cnt * (y - p) * p * (1.0 - p)) @ x / n
                 w = w + rate * g
             mode = "local"
         else:
             n = compact.agg(F.sum("_n")).first()[0]
             w = np.zeros(len(features) + 1)
+            history = []
             xs = [F.lit(1.0)] + [_c(f) for f in features]
             for _ in range(steps):
                 z = F.lit(float(w[0]))
@@ -194,9 +212,12 @@ def batch_descent(
                     z = z + F.lit(float(wj)) * _c(f)
                 p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
                 common = F.col("_n") * (F.col("_y") - p) * p * (F.lit(1.0) - p)
-                row = compact.agg(*[F.sum(common * xj).alias(f"g{j}") for j, xj in enumerate(xs)]).first()
+                sq = F.sum(F.col("_n") * F.pow(F.col("_y") - p, 2)).alias("sse")
+                row = compact.agg(sq, *[F.sum(common * xj).alias(f"g{j}") for j, xj in enumerate(xs)]).first()
+                history.append(float(row["sse"]))
                 w = w + rate * np.array([row[f"g{j}"] for j in range(len(xs))]) / n
             mode = "distributed"
     finally:
         compact.unpersist()
-    return [float(v) for v in w], {"distinct_rows": distinct_rows, "n_rows": int(n), "mode": mode}
+    info = {"distinct_rows": distinct_rows, "n_rows": int(n), "mode": mode, "loss_history": history}
+    return [float(v) for v in w], info

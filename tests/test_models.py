@@ -204,3 +204,14 @@ def test_unrolled_pass_equals_generic_pass():
     xs = [[1.0, *rng.normal(size=3)] for _ in range(50)]
     ys = [float(v) for v in rng.integers(0, 2, size=50)]
     assert _unrolled_row_pass(4)(xs, ys, 0.2, 7) == _generic_row_pass(xs, ys, 0.2, 7)
+
+
+def test_descent_loss_falls_and_nears_the_fit(spark, sf001):
+    df = FL.measured(spark, sf001)
+    _, info = sequential_descent(df, FL.MEASURES, "class", "flower_id", 0.2, 200)
+    hist = info["loss_history"]
+    assert len(hist) == 200 and hist[-1] < hist[0]
+    _, binfo = batch_descent(df, FL.MEASURES, "class", 0.2, 200)
+    assert binfo["loss_history"][-1] < binfo["loss_history"][0]
+    acc = {r.method: r.accuracy for r in FL.flower_descent_vs_fit(spark, sf001).collect()}
+    assert acc["descent"] >= acc["logistic"] - 0.05
