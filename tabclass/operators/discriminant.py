@@ -2,7 +2,7 @@
 
 Two passes over the training rows, both distributed:
 
-1. class counts and means with one ``groupBy(label)`` aggregate;
+1. class counts and feature sums, added up per Arrow batch and summed by Spark;
 2. the within-class scatter sum((x - m_k)(x - m_k)'), computed per partition with
    one NumPy matrix product per Arrow batch (``mapInPandas``) on rows already
    centred by their class mean, and summed entry by entry with a Spark
@@ -70,6 +70,48 @@ class Discriminant:
         return spark.createDataFrame(rows, "class_code INT, term STRING, coefficient DOUBLE")
 
 
+def _class_means(data: DataFrame, d: int) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """Per-class row counts and feature means in one pass over Arrow batches."""
+
+    def part(batches):
+        acc: dict[int, list] = {}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            x = features_matrix(batch, "_x")
+            y = batch.column(batch.schema.get_field_index("_y")).to_numpy(zero_copy_only=False)
+            for k in np.unique(y):
+                rows = x[y == k]
+                a = acc.setdefault(int(k), [0, np.zeros(d)])
+                a[0] += rows.shape[0]
+                a[1] += rows.sum(axis=0)
+        ks, idx, vals = [], [], []
+        for k, (n, total) in acc.items():
+            v = np.concatenate([[float(n)], total])
+            ks.append(np.full(len(v), k, dtype=np.int32))
+            idx.append(np.arange(len(v), dtype=np.int32))
+            vals.append(v)
+        if ks:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(ks)), pa.array(np.concatenate(idx)), pa.array(np.concatenate(vals))],
+                names=["k", "i", "v"],
+            )
+
+    rows = (
+        data.mapInArrow(part, "k INT, i INT, v DOUBLE")
+        .groupBy("k", "i")
+        .agg(F.sum("v").alias("v"))
+        .collect()
+    )
+    sums: dict[int, np.ndarray] = {}
+    for r in rows:
+        sums.setdefault(r["k"], np.zeros(d + 1))[r["i"]] = r["v"]
+    classes = sorted(sums)
+    counts = np.array([sums[k][0] for k in classes])
+    means = np.array([sums[k][1:] / sums[k][0] for k in classes])
+    return classes, counts, means
+
+
 def fit_discriminant(
     df: DataFrame, features: Sequence[str], label: str, rcond: float = 1e-10
 ) -> Discriminant:
@@ -85,14 +127,7 @@ def fit_discriminant(
         )
     ).persist()
     try:
-        stats = data.groupBy("_y").agg(
-            F.count(F.lit(1)).alias("n"),
-            *[F.avg(F.col("_x")[j]).alias(f"m{j}") for j in range(d)],
-        ).collect()
-        stats = sorted(stats, key=lambda r: r["_y"])
-        classes = [int(r["_y"]) for r in stats]
-        counts = np.array([r["n"] for r in stats], dtype=float)
-        means = np.array([[r[f"m{j}"] for j in range(d)] for r in stats], dtype=float)
+        classes, counts, means = _class_means(data, d)
         class_codes = np.array(classes)
 
         def scatter(batches):
