@@ -64,7 +64,8 @@ def cross_validate(
     """
     cached = data.select(FEATURES, LABEL, FOLD).persist()
     try:
-        jobs = [(d, f) for d in depths for f in folds]
+        # Deepest trees take longest: start them first so the pool ends evenly.
+        jobs = [(d, f) for d in sorted(depths, reverse=True) for f in folds]
 
         def run(job):
             d, f = job
