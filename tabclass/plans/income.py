@@ -155,18 +155,34 @@ def upsert_income_records(
 
     The table is versioned (``version=0``, ``version=1``, ...): each merge reads
     the newest version, merges the input, and writes the next version, so a
-    failed merge never damages what readers see, and re-running a load writes
-    identical content.
+    failed merge never damages what readers see.  A load with nothing newer than
+    the table (such as a load merged before) writes nothing.
     """
     table_dir = table_dir or run_dir(spark, "income_current")
     latest = latest_version(spark, table_dir)
     current = None if latest is None else read_version(spark, table_dir, latest)
-    merged = merge_load(current, records(spark, data_dir))
+    load = records(spark, data_dir)
+    if current is not None and not _has_newer_versions(current, load):
+        return current.select(*COLUMNS)
+    merged = merge_load(current, load)
     nxt = 0 if latest is None else latest + 1
     merged.write.mode("overwrite").parquet(f"{table_dir}/version={nxt}")
     return read_version(spark, table_dir, nxt)
 
 
+def _has_newer_versions(current: DataFrame, load: DataFrame) -> bool:
+    """Whether the load holds a valid version newer than the table's (or a new record).
+
+    A load merged before finds nothing, so re-running it writes no new version.
+    """
+    fresh = cleaned(distinct_versions(load)).where(F.col(Q.REASON).isNull()).select(KEY, "loaded_at")
+    known = current.select(KEY, F.col("loaded_at").alias("_current_at"))
+    newer = fresh.join(known, KEY, "left").where(
+        F.col("_current_at").isNull() | (F.col("loaded_at") > F.col("_current_at"))
+    )
+    return newer.limit(1).count() > 0
+
+
 CURRENT_SCHEMA = SCHEMAS["income_records"].replace("income STRING", "income INT")
 
 

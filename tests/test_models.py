@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pandas as pd
@@ -114,7 +115,7 @@ def test_upsert_table_is_versioned_and_idempotent(spark, sf001, scratch_dir):
     table = scratch_dir + "/current"
     first = I.upsert_income_records(spark, sf001, table_dir=table)
     second = I.upsert_income_records(spark, sf001, table_dir=table)
-    assert I.latest_version(spark, table) == 1
+    assert I.latest_version(spark, table) == 0
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
 
 
@@ -215,3 +216,16 @@ def test_descent_loss_falls_and_nears_the_fit(spark, sf001):
     assert binfo["loss_history"][-1] < binfo["loss_history"][0]
     acc = {r.method: r.accuracy for r in FL.flower_descent_vs_fit(spark, sf001).collect()}
     assert acc["descent"] >= acc["logistic"] - 0.05
+
+
+def test_upsert_applies_a_later_load(spark, sf001, scratch_dir):
+    raw = I.records(spark, sf001)
+    cut = raw.approxQuantile("record_id", [0.5], 0.0)[0]
+    early = os.path.join(scratch_dir, "early")
+    raw.where(F.col("record_id") <= cut).write.parquet(f"{early}/income_records.parquet")
+    table = os.path.join(scratch_dir, "current")
+    I.upsert_income_records(spark, early, table_dir=table)
+    merged = I.upsert_income_records(spark, sf001, table_dir=table)
+    assert I.latest_version(spark, table) == 1
+    whole = I.current_records(spark, sf001)
+    assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
