@@ -216,12 +216,12 @@ def apply_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_model_comparison_common_cases(
-    spark: SparkSession, data_dir: str, reference_model: str = CHAMPION
+    spark: SparkSession, data_dir: str, champion: str = CHAMPION
 ) -> DataFrame:
-    """Accuracy of the reference model and of each other model on the cases both scored.
+    """Accuracy of the champion model and of each other model on the cases both scored.
 
     Events are first reduced to one row per (model, case) with event and correct
-    counts; the reference model's cases then join every other model's on
+    counts; the champion's cases then join every other model's on
     ``case_id``, a key spread over many values.  Accuracy is over scoring events
     (score > 0.5 against the class) of the shared cases.
     """
@@ -230,25 +230,25 @@ def score_model_comparison_common_cases(
     per_case = events.groupBy("model_name", "case_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(correct).alias("ok")
     )
-    ref = per_case.where(F.col("model_name") == reference_model).select(
-        "case_id", F.col("n").alias("ref_n"), F.col("ok").alias("ref_ok")
+    champ = per_case.where(F.col("model_name") == champion).select(
+        "case_id", F.col("n").alias("champion_n"), F.col("ok").alias("champion_ok")
     )
-    others = per_case.where(F.col("model_name") != reference_model)
-    both = others.join(ref, "case_id")
+    others = per_case.where(F.col("model_name") != champion)
+    both = others.join(champ, "case_id")
     agg = both.groupBy("model_name").agg(
         F.count(F.lit(1)).alias("n_common_cases"),
-        F.sum("ref_n").alias("reference_events"),
+        F.sum("champion_n").alias("champion_events"),
         F.sum("n").alias("model_events"),
-        (F.sum("ref_ok") / F.sum("ref_n")).alias("reference_accuracy"),
+        (F.sum("champion_ok") / F.sum("champion_n")).alias("champion_accuracy"),
         (F.sum("ok") / F.sum("n")).alias("model_accuracy"),
     )
     return agg.select(
-        F.lit(reference_model).alias("reference_model"),
+        F.lit(champion).alias("champion"),
         "model_name",
         "n_common_cases",
-        "reference_events",
+        "champion_events",
         "model_events",
-        "reference_accuracy",
+        "champion_accuracy",
         "model_accuracy",
-        (F.col("model_accuracy") - F.col("reference_accuracy")).alias("accuracy_gap"),
+        (F.col("model_accuracy") - F.col("champion_accuracy")).alias("accuracy_gap"),
     )

@@ -32,9 +32,9 @@ def test_common_case_comparison(spark, sf001):
         assert row.n_common_cases == len(shared)
         mine = g[g.case_id.isin(shared)]
         theirs = ref[ref.case_id.isin(shared)]
-        assert row.model_events == len(mine) and row.reference_events == len(theirs)
+        assert row.model_events == len(mine) and row.champion_events == len(theirs)
         assert row.model_accuracy == pytest.approx(mine.ok.mean())
-        assert row.reference_accuracy == pytest.approx(theirs.ok.mean())
+        assert row.champion_accuracy == pytest.approx(theirs.ok.mean())
 
 
 def test_survey_level_indicators(spark, sf001):
