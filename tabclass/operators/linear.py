@@ -96,6 +96,8 @@ def features_vector(features: Sequence[str]) -> Column:
 
 
 NEWTON_MAX_FEATURES = 512
+# Most numbers (partitions x block size) summed on the driver without a shuffle stage.
+DIRECT_REDUCE_LIMIT = 2_000_000
 
 
 def fit_logistic(
@@ -163,14 +165,20 @@ class FitSpec:
 
 
 def _moment_pass(
-    data: DataFrame, points: dict[int, np.ndarray], index: dict[int, np.ndarray], masks: dict[int, int]
+    data: DataFrame,
+    points: dict[int, np.ndarray],
+    index: dict[int, np.ndarray],
+    masks: dict[int, int],
+    n_partitions: int,
 ) -> dict[int, tuple[float, np.ndarray, np.ndarray, int]]:
     """For every model k: log-loss sum, gradient, Hessian at ``points[k]`` and row count.
 
     One pass serves all models.  Each partition adds up its Arrow batches with
     matrix products -- model k uses the feature positions ``index[k]`` of the
     shared ``_x`` array and the rows whose mask ``masks[k]`` is set -- and ships
-    one upper-triangular block per model; Spark sums the blocks entry by entry.
+    one upper-triangular block per model.  Spark sums the blocks entry by entry;
+    when all blocks together are small (``DIRECT_REDUCE_LIMIT`` numbers) they are
+    summed straight from one Arrow transfer instead.
     """
     layout = {}
     for k, w in points.items():
@@ -209,16 +217,22 @@ def _moment_pass(
             names=["k", "i", "v"],
         )
 
-    rows = (
-        data.mapInArrow(part, "k INT, i INT, v DOUBLE")
-        .groupBy("k", "i")
-        .agg(F.sum("v").alias("v"))
-        .collect()
-    )
-    out = {}
     flat = {k: np.zeros(len(layout[k][1][0]) + layout[k][0] + 2) for k in points}
-    for r in rows:
-        flat[r["k"]][r["i"]] = r["v"]
+    blocks = data.mapInArrow(part, "k INT, i INT, v DOUBLE")
+    block_size = sum(len(v) for v in flat.values())
+    if n_partitions * block_size <= DIRECT_REDUCE_LIMIT:
+        # Few small blocks: add them up from one Arrow transfer, no shuffle stage.
+        table = blocks.toArrow()
+        ks = table.column("k").to_numpy()
+        ix = table.column("i").to_numpy()
+        vs = table.column("v").to_numpy()
+        for k in flat:
+            sel = ks == k
+            np.add.at(flat[k], ix[sel], vs[sel])
+    else:
+        for r in blocks.groupBy("k", "i").agg(F.sum("v").alias("v")).collect():
+            flat[r["k"]][r["i"]] = r["v"]
+    out = {}
     for k, v in flat.items():
         d1, iu = layout[k]
         n_h = len(iu[0])
@@ -285,6 +299,7 @@ def fit_logistic_many(
     if mask_cols:
         cols.append(F.array(*[_c(m).cast("double") for m in mask_cols]).alias("_m"))
     data = spread(df.select(*cols)).persist()
+    n_partitions = data.rdd.getNumPartitions()
 
     lam = {}
     for k, sp in enumerate(specs):
@@ -299,7 +314,7 @@ def fit_logistic_many(
 
     try:
         state = {k: {"w": np.zeros(len(sp.features) + 1)} for k, sp in enumerate(specs)}
-        first = _moment_pass(data, {k: st["w"] for k, st in state.items()}, index, masks)
+        first = _moment_pass(data, {k: st["w"] for k, st in state.items()}, index, masks, n_partitions)
         for k, st in state.items():
             loss, g, h, n = first[k]
             if n == 0:
@@ -321,7 +336,7 @@ def fit_logistic_many(
             pending = list(active)
             while pending:
                 trials = {k: state[k]["w"] + state[k]["t"] * state[k]["step"] for k in pending}
-                res = _moment_pass(data, trials, index, masks)
+                res = _moment_pass(data, trials, index, masks, n_partitions)
                 passes += 1
                 retry = []
                 for k in pending:

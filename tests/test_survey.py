@@ -140,3 +140,15 @@ def test_shared_pass_fits_equal_separate_fits(spark, sf001):
         np.testing.assert_allclose(
             [model.intercept, *model.weights], [alone.intercept, *alone.weights], rtol=1e-7, atol=1e-9
         )
+
+
+def test_both_block_reductions_agree(spark, sf001, monkeypatch):
+    from tabclass.operators import linear
+
+    train = S._split(spark, sf001).where(~F.col("is_test"))
+    direct = linear.fit_logistic(train, S.ANSWERS, S.LABEL)
+    monkeypatch.setattr(linear, "DIRECT_REDUCE_LIMIT", 0)
+    shuffled = linear.fit_logistic(train, S.ANSWERS, S.LABEL)
+    np.testing.assert_allclose(
+        [direct.intercept, *direct.weights], [shuffled.intercept, *shuffled.weights], rtol=1e-9, atol=1e-12
+    )
