@@ -5,8 +5,8 @@ Two passes over the training rows, both distributed:
 1. class counts and feature sums, added up per Arrow batch and summed by Spark;
 2. the within-class scatter sum((x - m_k)(x - m_k)'), computed per partition with
    one NumPy matrix product per Arrow batch (``mapInPandas``) on rows already
-   centred by their class mean, and summed entry by entry with a Spark
-   aggregate (map-side combined, so each partition ships one d x d block).
+   centred by their class mean; each partition ships one d x d block and the
+   blocks are summed entry by entry (:func:`tabclass.operators.linear.sum_blocks`).
 
 Only d x d numbers reach the driver, where the pooled covariance
 S = scatter / (n - K) is pseudo-inverted by eigen-decomposition, eigenvalues
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabclass.operators.linear import features_matrix, spread
+from tabclass.operators.linear import features_matrix, spread, sum_blocks
 
 # Driver memory grows as d^2; beyond this many features use a sparse model instead.
 MAX_FEATURES = 4000
@@ -141,21 +141,21 @@ def fit_discriminant(
                 acc += xc.T @ xc
             iu = np.triu_indices(d)
             yield pa.RecordBatch.from_arrays(
-                [pa.array((iu[0] * d + iu[1]).astype(np.int32)), pa.array(acc[iu])], names=["i", "v"]
+                [
+                    pa.array(np.zeros(len(iu[0]), dtype=np.int32)),
+                    pa.array((iu[0] * d + iu[1]).astype(np.int32)),
+                    pa.array(acc[iu]),
+                ],
+                names=["k", "i", "v"],
             )
 
-        sums = (
-            data.mapInArrow(scatter, "i INT, v DOUBLE")
-            .groupBy("i")
-            .agg(F.sum("v").alias("v"))
-            .collect()
+        flat = {0: np.zeros(d * d)}
+        sum_blocks(
+            data.mapInArrow(scatter, "k INT, i INT, v DOUBLE"), flat, data.rdd.getNumPartitions()
         )
     finally:
         data.unpersist()
-    flat = np.zeros(d * d)
-    for r in sums:
-        flat[r["i"]] = r["v"]
-    upper = flat.reshape(d, d)
+    upper = flat[0].reshape(d, d)
     n = counts.sum()
     cov = (upper + np.triu(upper, 1).T) / (n - len(classes))
     vals, vecs = np.linalg.eigh(cov)

@@ -164,6 +164,27 @@ class FitSpec:
     rows: str | None = None
 
 
+def sum_blocks(blocks: DataFrame, into: dict[int, np.ndarray], n_partitions: int) -> None:
+    """Add (k, i, v) rows, one block per partition and key k, into ``into[k][i]``.
+
+    Spark sums the blocks entry by entry; when all blocks together are small
+    (``DIRECT_REDUCE_LIMIT`` numbers) they are summed straight from one Arrow
+    transfer instead, saving a shuffle stage.
+    """
+    block_size = sum(len(v) for v in into.values())
+    if n_partitions * block_size <= DIRECT_REDUCE_LIMIT:
+        table = blocks.toArrow()
+        ks = table.column("k").to_numpy()
+        ix = table.column("i").to_numpy()
+        vs = table.column("v").to_numpy()
+        for k, acc in into.items():
+            sel = ks == k
+            np.add.at(acc, ix[sel], vs[sel])
+    else:
+        for r in blocks.groupBy("k", "i").agg(F.sum("v").alias("v")).collect():
+            into[r["k"]][r["i"]] = r["v"]
+
+
 def _moment_pass(
     data: DataFrame,
     points: dict[int, np.ndarray],
@@ -218,20 +239,7 @@ def _moment_pass(
         )
 
     flat = {k: np.zeros(len(layout[k][1][0]) + layout[k][0] + 2) for k in points}
-    blocks = data.mapInArrow(part, "k INT, i INT, v DOUBLE")
-    block_size = sum(len(v) for v in flat.values())
-    if n_partitions * block_size <= DIRECT_REDUCE_LIMIT:
-        # Few small blocks: add them up from one Arrow transfer, no shuffle stage.
-        table = blocks.toArrow()
-        ks = table.column("k").to_numpy()
-        ix = table.column("i").to_numpy()
-        vs = table.column("v").to_numpy()
-        for k in flat:
-            sel = ks == k
-            np.add.at(flat[k], ix[sel], vs[sel])
-    else:
-        for r in blocks.groupBy("k", "i").agg(F.sum("v").alias("v")).collect():
-            flat[r["k"]][r["i"]] = r["v"]
+    sum_blocks(data.mapInArrow(part, "k INT, i INT, v DOUBLE"), flat, n_partitions)
     out = {}
     for k, v in flat.items():
         d1, iu = layout[k]
