@@ -1,0 +1,166 @@
+"""Secret scans: strong patterns, and weak parts of credentials that stand close together.
+
+Everything here is a column expression, so texts never leave the JVM and are never shuffled.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Kinds in the order in which spans with one start are listed; the first three are reported always.
+KINDS = ("assign", "access", "hex", "identifier", "secret", "endpoint")
+BASE = KINDS[:3]
+
+VALUE = r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = r"((?i:password|passwd|secret|token|api_?key))" + VALUE
+ACCESS = r"AKIA[A-Z0-9]{14,}"
+HEX = r"[0-9a-f]{16,}"
+IDENTIFIER = r"((?i:user_?name|user_?id|login|client_?id|account_?id|access_?key_?id))" + VALUE
+ENDPOINT = r"""(?:https?|ftp|ssh|jdbc:[a-z0-9]+|postgres|mysql|mongodb|redis|amqp)://[^\x00-\x20"'<>]+"""
+
+SPAN = "array<struct<start:int,end:int,kind:int>>"
+
+
+def spans(text: Column, pattern: str, kind: str, maybe: Column, keep=None) -> Column:
+    """Spans of all matches in code points; ``keep`` tells by a match's text whether it stays.
+
+    ``maybe`` is a cheap test that every text with a match passes.
+    """
+    pieces = F.zip_with(  # what lies before each match, and the match
+        F.split(text, pattern, -1),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+        lambda gap, match: F.struct(
+            F.length(gap).alias("gap"),
+            F.length(match).alias("size"),
+            (keep(match) if keep else F.lit(True)).alias("keep"),
+        ),
+    )
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
+
+    def step(done: Column, piece: Column) -> Column:
+        begin = done["at"] + piece["gap"]
+        end = begin + piece["size"]
+        span = F.struct(begin.alias("start"), end.alias("end"), F.lit(KINDS.index(kind)).alias("kind"))
+        found = F.when(piece["keep"], F.concat(done["found"], F.array(span))).otherwise(done["found"])
+        return F.struct(end.alias("at"), found.alias("found"))
+
+    matches = F.filter(pieces, lambda piece: piece["size"].isNotNull())
+    found = F.aggregate(matches, start, step, lambda done: done["found"])
+    return F.when(maybe, found).otherwise(F.array().cast(SPAN))
+
+
+def value_length(pattern: str):
+    return lambda match: F.length(F.regexp_extract(match, pattern, 2))
+
+
+def has_any(text: Column, words: tuple[str, ...]) -> Column:
+    found = F.lit(False)
+    for word in words:
+        found = found | F.contains(text, F.lit(word))
+    return found
+
+
+def linked(parts: Column, reach: int, forwards: bool) -> Column:
+    """Mark each part that has its complement at most ``reach`` characters before it (or after).
+
+    A secret's complement is an identifier, and that of identifiers and endpoints is a secret.
+    Parts are in order of position, so one pass that remembers the last of either joins them.
+    """
+    far = -(1 << 30) if forwards else 1 << 30
+    start = F.struct(
+        F.lit(far).alias("secret"), F.lit(far).alias("identifier"),
+        F.array().cast("array<struct<start:int,end:int,kind:int,linked:boolean>>").alias("parts"),
+    )
+
+    def step(done: Column, part: Column) -> Column:
+        is_secret = part["kind"].isin(KINDS.index("assign"), KINDS.index("hex"), KINDS.index("secret"))
+        is_identifier = part["kind"].isin(KINDS.index("access"), KINDS.index("identifier"))
+        other = F.when(is_secret, done["identifier"]).otherwise(done["secret"])
+        near = part["start"] - other <= reach if forwards else other - part["end"] <= reach
+        edge = part["end"] if forwards else part["start"]
+        further = F.greatest if forwards else F.least
+        return F.struct(
+            F.when(is_secret, further(done["secret"], edge)).otherwise(done["secret"]).alias("secret"),
+            F.when(is_identifier, further(done["identifier"], edge))
+            .otherwise(done["identifier"]).alias("identifier"),
+            F.concat(done["parts"], F.array(F.struct(
+                part["start"].alias("start"), part["end"].alias("end"), part["kind"].alias("kind"),
+                (part["linked"] | near).alias("linked"),
+            ))).alias("parts"),
+        )
+
+    return F.aggregate(parts, start, step, lambda done: done["parts"])
+
+
+def find_secrets(documents: DataFrame, text_col: str = "text", reach: int = 200) -> DataFrame:
+    """Add ``secrets``: (start, end, kind) of every secret, by start and kind, in code points.
+
+    Kinds are places in ``KINDS``.  The three strong ones are always reported.  Short assigned values,
+    account names and service addresses say little alone; they are reported where their complement
+    stands within ``reach`` characters: a secret near an identifier, an identifier or endpoint near a
+    secret.  Null and empty texts have no secrets.  ``documents`` may have no column named secrets.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    lower = F.lower(text)
+    assigned = has_any(lower, ("passw", "secret", "token", "api_key", "apikey"))
+    named = has_any(lower, ("user", "login", "client", "account", "access"))
+    length = value_length(ASSIGN)
+    base = documents.withColumn("_parts", F.concat(
+        spans(text, ASSIGN, "assign", assigned, lambda match: length(match) >= 12),
+        spans(text, ACCESS, "access", F.contains(text, F.lit("AKIA"))),
+        spans(text, HEX, "hex", text.rlike("(?<![0-9a-f])" + HEX)),
+        spans(text, ASSIGN, "secret", assigned, lambda match: length(match).between(6, 11)),
+        spans(text, IDENTIFIER, "identifier", named),
+        spans(text, ENDPOINT, "endpoint", F.contains(text, F.lit("://"))),
+    ))
+    parts = F.transform(F.array_sort("_parts"), lambda part: F.struct(
+        part["start"].alias("start"), part["end"].alias("end"), part["kind"].alias("kind"),
+        F.lit(False).alias("linked"),
+    ))
+    both_ways = F.reverse(linked(F.reverse(linked(parts, reach, True)), reach, False))
+    reported = F.filter(both_ways, lambda part: part["linked"] | (part["kind"] < len(BASE)))
+    return base.select(*documents.columns, F.transform(reported, lambda part: F.struct(
+        part["start"].alias("start"), part["end"].alias("end"), part["kind"].alias("kind")
+    )).alias("secrets"))
+
+
+def listed(found: Column) -> Column:
+    """Spans as kind:start:end, comma-joined."""
+    names = F.array(*[F.lit(kind) for kind in KINDS])
+    return F.array_join(F.transform(found, lambda span: F.concat_ws(
+        ":", F.element_at(names, span["kind"] + 1), span["start"], span["end"])), ",")
+
+
+def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
+    """Put ``mask`` in place of every secret in ``text``; texts without secrets stay as they are."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+
+    def step(done: Column, span: Column) -> Column:
+        gap = F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"])
+        fresh = span["start"] >= done["at"]  # else it overlaps one that is masked already
+        return F.struct(
+            F.greatest(done["at"], span["end"]).alias("at"),
+            F.when(fresh, F.concat(done["text"], gap, F.lit(mask))).otherwise(done["text"]).alias("text"),
+        )
+
+    def finish(done: Column) -> Column:
+        return F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
+
+    masked = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, step, finish)).otherwise(F.col("text"))
+    return find_secrets(documents).withColumn("text", masked).drop("secrets")
+
+
+def scan_documents(documents: DataFrame) -> DataFrame:
+    """Count the strong secrets of every document and list all that are reported."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span["kind"] == KINDS.index(kind))).cast("long")
+
+    strong = F.filter("secrets", lambda span: span["kind"] < len(BASE))
+    return find_secrets(documents.select("doc_id", "text")).select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in BASE],
+        F.sha2(listed(strong).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
