@@ -159,8 +159,7 @@ def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: int,
     whole = written(
         documents.select("doc_id", "text")
         .join(F.broadcast(wanted), slot("doc_id") == F.col("slot"), "left_semi")
-        .mapInArrow(read, "doc_id long, found array<long>")
-        .dropDuplicates(["doc_id"]),
+        .mapInArrow(read, "doc_id long, found array<long>"),
         "jaccard-sets",
     )
     both = F.size(F.array_intersect("of_a", "of_b"))
@@ -219,12 +218,18 @@ def similar_groups(documents: DataFrame, size: int = 4, percent: int = 85) -> Da
         "sign", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
     apart = placed.groupBy("sign").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = written(placed.join(apart.where("low != high"), "sign").drop("low", "high"), "jaccard-apart")
-    other = placed.select("sign", F.col("doc_id").alias("b"), F.col("component").alias("other"))
+    # Rare n-grams that no other set has are missing from any partner, whichever it is.
+    met = shared.groupBy("doc_id").agg(single)
+    alone = sets.join(met, "doc_id").select("doc_id", "n", (F.col("single") - F.col("same_single")).alias("alone"))
+    placed = placed.join(apart.where("low != high"), "sign").drop("low", "high").join(alone, "doc_id")
+    placed = written(placed, "jaccard-apart")
+    least = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / F.lit(100 + percent))
     between = (
-        placed.withColumnRenamed("doc_id", "a")
-        .join(other, "sign")
-        .where("a < b and component != other")
+        placed.alias("x")
+        .join(placed.alias("y"), (F.col("x.sign") == F.col("y.sign"))
+              & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component"))
+              & (F.col("x.alone") <= F.col("x.n") - least) & (F.col("y.alone") <= F.col("y.n") - least))
+        .select("x.sign", F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
         .groupBy("a", "b")
         .agg(single, paired)
     )
