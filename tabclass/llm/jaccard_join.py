@@ -195,40 +195,50 @@ def similar_groups(documents: DataFrame, size: int = 4, percent: int = 85) -> Da
     sets = filled.join(first, "doc_id", "left_semi")
 
     same = Window.partitionBy("sign")
-    usual = F.min(F.struct("single", "doc_id")).over(same)["doc_id"]
-    shared = written(
-        sets.select("doc_id", "single", F.explode("signs").alias("sign"))
+    met = written(
+        sets.select("doc_id", F.explode("signs").alias("sign"))
         .withColumn("times", F.count("*").over(same))
-        .withColumn("usual", usual)
         .where("times > 1")
-        .select("sign", "doc_id", "usual"),
-        "jaccard-shared",
+        .select("sign", "doc_id"),
+        "jaccard-met",
     )
     paired = F.sum(F.col("sign").bitwiseAND(1)).alias("same_paired")
     single = F.sum(1 - F.col("sign").bitwiseAND(1)).alias("same_single")
+
+    def room(n: Column, other: Column) -> Column:  # most n-grams that a set lacks in a similar one
+        return n - F.ceil(percent * (n + other) / F.lit(100 + percent))
+
+    # Rare n-grams that no other set has are missing from any partner, whichever it is.
+    alone = sets.join(met.groupBy("doc_id").agg(single), "doc_id").select(
+        "doc_id", "n", (F.col("single") - F.col("same_single")).alias("alone")
+    )
+    most = F.floor((100 - percent) * F.col("n") / 100)
+    shared = written(
+        met.join(alone.where(F.col("alone") <= most), "doc_id")
+        .withColumn("usual", F.min(F.struct("alone", "doc_id", "n")).over(same)),
+        "jaccard-shared",
+    )
     to_usual = (
-        shared.where("doc_id != usual")
-        .groupBy(F.col("usual").alias("a"), F.col("doc_id").alias("b"))
+        shared.where((F.col("doc_id") != F.col("usual.doc_id"))
+                     & (F.col("alone") <= room(F.col("n"), F.col("usual.n")))
+                     & (F.col("usual.alone") <= room(F.col("usual.n"), F.col("n"))))
+        .groupBy(F.col("usual.doc_id").alias("a"), F.col("doc_id").alias("b"))
         .agg(single, paired)
     )
     near = connected_components(verified(to_usual, sets, texts, size, percent))
     near = near.select(F.col("node").alias("doc_id"), "component")
 
-    placed = shared.join(near, "doc_id", "left").select(
-        "sign", "doc_id", F.coalesce("component", "doc_id").alias("component")
+    placed = shared.drop("usual").join(near, "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id")
     )
     apart = placed.groupBy("sign").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    # Rare n-grams that no other set has are missing from any partner, whichever it is.
-    met = shared.groupBy("doc_id").agg(single)
-    alone = sets.join(met, "doc_id").select("doc_id", "n", (F.col("single") - F.col("same_single")).alias("alone"))
-    placed = placed.join(apart.where("low != high"), "sign").drop("low", "high").join(alone, "doc_id")
-    placed = written(placed, "jaccard-apart")
-    least = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / F.lit(100 + percent))
+    placed = written(placed.join(apart.where("low != high"), "sign").drop("low", "high"), "jaccard-apart")
     between = (
         placed.alias("x")
         .join(placed.alias("y"), (F.col("x.sign") == F.col("y.sign"))
               & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component"))
-              & (F.col("x.alone") <= F.col("x.n") - least) & (F.col("y.alone") <= F.col("y.n") - least))
+              & (F.col("x.alone") <= room(F.col("x.n"), F.col("y.n")))
+              & (F.col("y.alone") <= room(F.col("y.n"), F.col("x.n"))))
         .select("x.sign", F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
         .groupBy("a", "b")
         .agg(single, paired)
