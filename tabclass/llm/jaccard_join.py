@@ -83,8 +83,17 @@ def prefix(found: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.nd
     return np.concatenate((single & ~one, paired | one)), len(single), len(paired)
 
 
+def parities(found: np.ndarray) -> np.ndarray:
+    """256 bits in four numbers: whether an odd number of n-grams falls on each.
+
+    Two sets differ in as many n-grams at least as their bits differ in places.
+    """
+    odd = np.bincount((found >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def signatures(documents: DataFrame, frequent: np.ndarray, size: int, percent: int) -> DataFrame:
-    """(doc_id, n, digest of the set, signatures, how many are single and paired) of every row."""
+    """(doc_id, n, digest, parities, signatures, how many are single and paired) of every row."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,7 +101,7 @@ def signatures(documents: DataFrame, frequent: np.ndarray, size: int, percent: i
             for found in shingle_sets(batch["text"], size):
                 signs, single, paired = prefix(found, frequent, percent)
                 digest = blake2b(found.tobytes(), digest_size=16).digest()
-                rows.append((len(found), digest, signs.view(np.int64), single, paired))
+                rows.append((len(found), digest, signs.view(np.int64), single, paired, parities(found)))
             ends = np.cumsum([0] + [len(row[2]) for row in rows])
             signs = np.concatenate([row[2] for row in rows]) if rows else np.empty(0, np.int64)
             yield pa.RecordBatch.from_pydict({
@@ -102,10 +111,11 @@ def signatures(documents: DataFrame, frequent: np.ndarray, size: int, percent: i
                 "signs": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(signs)),
                 "single": pa.array([row[3] for row in rows], pa.int32()),
                 "paired": pa.array([row[4] for row in rows], pa.int32()),
+                "odd": pa.array([row[5] for row in rows], pa.list_(pa.int64())),
             })
 
     return documents.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n long, digest binary, signs array<long>, single int, paired int"
+        sign, "doc_id long, n long, digest binary, signs array<long>, single int, paired int, odd array<long>"
     )
 
 
@@ -232,13 +242,18 @@ def similar_groups(documents: DataFrame, size: int = 4, percent: int = 85) -> Da
         "component", F.coalesce("component", "doc_id")
     )
     apart = placed.groupBy("sign").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = written(placed.join(apart.where("low != high"), "sign").drop("low", "high"), "jaccard-apart")
+    placed = placed.join(apart.where("low != high"), "sign").drop("low", "high")
+    placed = written(placed.join(sets.select("doc_id", "odd"), "doc_id"), "jaccard-apart")
+    differ = sum(
+        F.bit_count(F.col("x.odd")[i].bitwiseXOR(F.col("y.odd")[i])) for i in range(4)
+    )
     between = (
         placed.alias("x")
         .join(placed.alias("y"), (F.col("x.sign") == F.col("y.sign"))
               & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component"))
               & (F.col("x.alone") <= room(F.col("x.n"), F.col("y.n")))
-              & (F.col("y.alone") <= room(F.col("y.n"), F.col("x.n"))))
+              & (F.col("y.alone") <= room(F.col("y.n"), F.col("x.n")))
+              & (differ <= room(F.col("x.n"), F.col("y.n")) + room(F.col("y.n"), F.col("x.n"))))
         .select("x.sign", F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
         .groupBy("a", "b")
         .agg(single, paired)
