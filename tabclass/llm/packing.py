@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
@@ -15,42 +16,83 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabclass.llm.storage import written
+from tabclass.llm.words import NOT_ALNUM, find_words, hash_spans, text_batches
+
+
+# Words whose characters all become lower-case letters one by one: Latin without the dotted capital I.
+PLAIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]+")
 
 
 class WordEncoder:
     """Ids of texts under a vocabulary that never joins words across white space.
 
-    The tokenizer runs once for each different piece between blanks; up to ``most_words`` are kept.
+    Texts are hashed into words all at once, and the tokenizer runs once for each different word.
+    Plain words go straight to its merges in lower case, all others take its whole way.  A final full
+    stop or comma is a word of its own.  Up to ``most_words`` are kept.
     """
 
-    def __init__(self, path: str, most_words: int = 800_000):
+    def __init__(self, path: str, most_words: int = 600_000):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings are ordinary text here
-        self.known: dict[str, bytes] = {"": b""}
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {code: spell(chr(code))[0][0] for code in range(0xC0, 0x180)}
+        self.marks = np.zeros(256, np.uint32)
+        for mark in b".,":
+            self.marks[mark] = self.tokenizer.model.tokenize(chr(mark))[0].id
+        self.known: dict[int, bytes] = {}
         self.most_words = most_words
 
-    def learn(self, words: set[str]) -> None:
-        if len(self.known) > self.most_words:
-            self.known = {"": b""}
-        tokenize, rest = self.tokenizer.model.tokenize, []
-        for word in words.difference(self.known):
-            stem, end = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
-            if stem.isascii() and stem.isalpha():  # one word for the model as it stands, in lower case
-                ids = [t.id for part in (stem.lower(), end) if part for t in tokenize(part)]
-                self.known[word] = array("I", ids).tobytes()
+    def ids(self, word: str) -> bytes:
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes()
+
+    def learn(self, words: dict[int, str]) -> None:
+        """Encode words by their hashes."""
+        known, letters, plain, rest = self.known, self.letters, PLAIN.fullmatch, []
+        for code, word in words.items():
+            if word.isascii() and word.isalpha():
+                known[code] = self.ids(word.lower())
+            elif plain(word):
+                known[code] = self.ids(word.lower().translate(letters))
             else:
-                rest.append(word)
-        for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self.known[word] = array("I", found.ids).tobytes()
+                rest.append(code)
+        others = self.tokenizer.encode_batch_fast([words[code] for code in rest], add_special_tokens=False)
+        for code, found in zip(rest, others):
+            known[code] = array("I", found.ids).tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """Little-endian unsigned 32-bit ids of each text."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        self.learn(set().union(*split))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        out = [pa.array([], pa.large_binary())]
+        for data, bounds in text_batches(texts, 2 << 20):
+            begins, ends = find_words(data, bounds)
+            # A mark after a plain letter or a digit stands alone.  In UTF-8, Latin-1's letters are 0xC3
+            # and a second byte; two of those are signs.
+            size, before = ends - begins, data[np.maximum(ends - 2, 0)]
+            latin = (size > 2) & (data[np.maximum(ends - 3, 0)] == 0xC3) & (before >= 0x80) & (before != 0x97) & (before != 0xB7)
+            marked = (size > 1) & (self.marks[data[ends - 1]] > 0) & (~NOT_ALNUM[before] & (before < 0x80) | latin)
+            ends -= marked
+            codes, place, each = np.unique(hash_spans(data, begins, ends), return_index=True, return_inverse=True)
+            codes, raw = codes.tolist(), data.tobytes()
+            if len(self.known) > self.most_words:
+                self.known = {}
+            spans = zip(codes, begins[place].tolist(), ends[place].tolist())
+            self.learn({code: raw[a:b].decode() for code, a, b in spans if code not in self.known})
+            found = [self.known[code] for code in codes]
+            sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+            ids = np.frombuffer(b"".join(found) + bytes(4), np.uint32)
+            # Each word's ids, one word after the other: its first place in ids, and on from there.
+            own = sizes[each] + marked
+            stops = np.concatenate(([0], np.cumsum(own)))
+            all_ids = ids[np.repeat((np.cumsum(sizes) - sizes)[each] - stops[:-1], own) + np.arange(stops[-1])]
+            all_ids[stops[1:][marked] - 1] = self.marks[data[ends[marked]]]
+            offsets = stops[np.searchsorted(begins, bounds)] * 4
+            out.append(pa.Array.from_buffers(
+                pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(all_ids)]
+            ))
+        return pa.concat_arrays(out).cast(pa.binary())
 
 
 def word_ids(text: Column, tokenizer_path: str) -> Column:
@@ -60,11 +102,7 @@ def word_ids(text: Column, tokenizer_path: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = WordEncoder(tokenizer_path)
         for batch in batches:
-            texts = batch.to_pylist()
-            yield pa.array(
-                [ids for at in range(0, len(texts), 500) for ids in encoder.encode([t or "" for t in texts[at : at + 500]])],
-                pa.binary(),
-            )
+            yield encoder.encode(batch)
 
     return encode(text)
 

@@ -60,8 +60,8 @@ def hash_spans(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[begins]) * down[begins])
 
 
-def hash_words(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = SPACE) -> Words:
-    """Words are runs of bytes that are no ``breaks``; case of A-Z doesn't count."""
+def find_words(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where words begin and end: runs of bytes that are no ``breaks``, within one text."""
     inside = ~breaks[data]
     begin, end = inside.copy(), inside.copy()
     begin[1:] &= ~inside[:-1]
@@ -69,10 +69,13 @@ def hash_words(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = SPACE)
     edges = bounds[:-1][np.diff(bounds) > 0]
     begin[edges] = inside[edges]
     end[edges[edges > 0] - 1] = inside[edges[edges > 0] - 1]
-    begins, ends = np.flatnonzero(begin), np.flatnonzero(end) + 1
-    hashes = hash_spans(data, begins, ends)
-    return Words(hashes, begins, ends, np.searchsorted(begins, bounds), data, bounds)
+    return np.flatnonzero(begin), np.flatnonzero(end) + 1
+
 
+def hash_words(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = SPACE) -> Words:
+    """Hash the words of texts; case of A-Z doesn't count."""
+    begins, ends = find_words(data, bounds, breaks)
+    return Words(hash_spans(data, begins, ends), begins, ends, np.searchsorted(begins, bounds), data, bounds)
 
 
 def text_batches(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
