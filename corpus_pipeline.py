@@ -17,7 +17,8 @@ from tabclass.llm.storage import written
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Drop documents that score ``threshold`` or more under a model of all labels."""
     model = toxicity.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return toxicity.score(docs, model).where(F.col("toxicity") < threshold).select(*docs.columns)
+    toxic = toxicity.score(docs.select("text", F.struct(*docs.columns).alias("document")), model)
+    return toxic.where(F.col("toxicity") < threshold).select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

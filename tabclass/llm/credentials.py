@@ -93,15 +93,15 @@ def linked(parts: Column, reach: int, forwards: bool) -> Column:
     return F.aggregate(parts, start, step, lambda done: done["parts"])
 
 
-def find_secrets(documents: DataFrame, text_col: str = "text", reach: int = 200) -> DataFrame:
-    """Add ``secrets``: (start, end, kind) of every secret, by start and kind, in code points.
+def find_secrets(documents: DataFrame, reach: int = 200, name: str = "secrets") -> DataFrame:
+    """Add the column ``name``: (start, end, kind) of every secret, by start and kind, in code points.
 
     Kinds are places in ``KINDS``.  The three strong ones are always reported.  Short assigned values,
     account names and service addresses say little alone; they are reported where their complement
     stands within ``reach`` characters: a secret near an identifier, an identifier or endpoint near a
-    secret.  Null and empty texts have no secrets.  ``documents`` may have no column named secrets.
+    secret.  Null and empty texts have no secrets.  A column of that name is replaced.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    text = F.coalesce(F.col("text"), F.lit(""))
     lower = F.lower(text)
     assigned = has_any(lower, ("passw", "secret", "token", "api_key", "apikey"))
     named = has_any(lower, ("user", "login", "client", "account", "access"))
@@ -120,9 +120,9 @@ def find_secrets(documents: DataFrame, text_col: str = "text", reach: int = 200)
     ))
     both_ways = F.reverse(linked(F.reverse(linked(parts, reach, True)), reach, False))
     reported = F.filter(both_ways, lambda part: part["linked"] | (part["kind"] < len(BASE)))
-    return base.select(*documents.columns, F.transform(reported, lambda part: F.struct(
+    return base.withColumn(name, F.transform(reported, lambda part: F.struct(
         part["start"].alias("start"), part["end"].alias("end"), part["kind"].alias("kind")
-    )).alias("secrets"))
+    ))).drop("_parts")
 
 
 def listed(found: Column) -> Column:
@@ -147,8 +147,8 @@ def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
     def finish(done: Column) -> Column:
         return F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
 
-    masked = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, step, finish)).otherwise(F.col("text"))
-    return find_secrets(documents).withColumn("text", masked).drop("secrets")
+    masked = F.when(F.size("_secrets") > 0, F.aggregate("_secrets", start, step, finish)).otherwise(F.col("text"))
+    return find_secrets(documents, name="_secrets").withColumn("text", masked).drop("_secrets")
 
 
 def scan_documents(documents: DataFrame) -> DataFrame:

@@ -158,7 +158,7 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity`` (0 to 1), and ``worst_start`` and ``worst_end`` of its worst sentence.
 
     The places are those of the sentence's first and past its last byte in UTF-8, and null where a
-    text has no words.  Null texts count as empty.
+    text has no words.  Null texts count as empty.  Columns of these names are replaced.
     """
 
     @F.arrow_udf("toxicity double, worst_start long, worst_end long")
@@ -186,7 +186,9 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
                 ["toxicity", "worst_start", "worst_end"],
             )
 
-    return documents.withColumn("_rated", rate(F.col("text"))).select(*documents.columns, "_rated.*")
+    added = ["toxicity", "worst_start", "worst_end"]
+    rated = documents.withColumn("_rated", rate(F.col("text")))
+    return rated.select(*[c for c in documents.columns if c not in added], "_rated.*")
 
 
 def score_documents(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
