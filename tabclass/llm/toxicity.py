@@ -137,20 +137,18 @@ def weigh(model: ToxicityModel, words: Words) -> np.ndarray:
     return np.where(model.features[place] == found, model.weights[place], 0.0).sum(1)
 
 
-def train(documents: DataFrame, labels: DataFrame, most_texts: int = 3000) -> ToxicityModel:
+def train(documents: DataFrame, labels: DataFrame, most_texts: int = 1500) -> ToxicityModel:
     """Fit the model on documents with a ``toxic`` label of 0 or 1.
 
-    At most ``most_texts`` of either label are used, those of the smallest hashed doc_id, so what
-    reaches the driver is bounded.  Other labels and documents without text are left out.
+    At most ``most_texts`` of either label are used, those of the smallest hashed doc_id.  That bounds
+    what is broadcast to find their texts and what reaches the driver.  Other labels are left out.
     """
-    labelled = documents.select("doc_id", "text").join(
-        labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "doc_id"
-    ).where(F.length("text") > 0)
-    order = F.xxhash64("doc_id")
+    known = labels.select("doc_id", "toxic").where(F.col("doc_id").isNotNull()).distinct()
     chosen = [
-        labelled.where(F.col("toxic") == kind).orderBy(order, "text").limit(most_texts) for kind in (0, 1)
+        known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_texts)
+        for kind in (0, 1)
     ]
-    sample = chosen[0].union(chosen[1]).toArrow()
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").toArrow()
     return fit(sample["text"], sample["toxic"].to_numpy())
 
 
