@@ -107,7 +107,7 @@ def write_archives(
         store.create_dir(path)
         name = f"{path}/{uuid.uuid4().hex}.warc.zst"
         count = 0
-        with store.open_output_stream(name) as out:
+        with store.open_output_stream(name, compression=None) as out:
             if dictionary is not None:
                 data = dictionary.as_bytes()
                 out.write(struct.pack("<II", DICTIONARY_FRAME, len(data)) + data)
@@ -155,7 +155,7 @@ def read_archives(archives: DataFrame, folder: str, bytes_at_once: int = 8 << 20
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = pyarrow.fs.FileSystem.from_uri(folder)
         for name in (name for batch in batches for name in batch["archive"].to_pylist()):
-            with store.open_input_stream(name) as file:
+            with store.open_input_stream(name, compression=None) as file:
                 head = file.read(8)
                 dictionary = None
                 if len(head) == 8 and struct.unpack("<II", head)[0] == DICTIONARY_FRAME:
