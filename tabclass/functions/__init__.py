@@ -1,10 +1,7 @@
 """Column expressions shared by the operators; all run inside the JVM."""
 
 from tabclass.functions.expressions import (
-    is_missing,
     linear_logit,
-    nan_to_null,
-    positive_class,
     sigmoid,
     strip_trailing_dot,
     trim_blanks,
@@ -15,10 +12,7 @@ from tabclass.functions.expressions import (
 from tabclass.functions.hashing import unit_hash
 
 __all__ = [
-    "is_missing",
     "linear_logit",
-    "nan_to_null",
-    "positive_class",
     "sigmoid",
     "strip_trailing_dot",
     "trim_blanks",

@@ -25,22 +25,6 @@ def linear_logit(intercept: float, weights: Mapping[str, float]) -> Column:
     return z
 
 
-def is_missing(c: Column | str, floating: bool = True) -> Column:
-    """True for NULL, and also for NaN when the column is floating point."""
-    col = _col(c)
-    return col.isNull() | F.isnan(col) if floating else col.isNull()
-
-
-def nan_to_null(c: Column | str) -> Column:
-    col = _col(c)
-    return F.when(F.isnan(col), F.lit(None)).otherwise(col)
-
-
-def positive_class(label: Column | str, positive: int = 1) -> Column:
-    """1 when the label equals ``positive``; any other label counts as negative."""
-    return F.when(_col(label) == F.lit(positive), 1).otherwise(0)
-
-
 # ASCII white space removed from both ends of text values.
 BLANKS = " \t\n\r\f\u000b"
 

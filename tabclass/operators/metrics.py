@@ -358,7 +358,7 @@ def threshold_sweep(
     exact comparison with k/100, because the product can round across a bin
     edge.
     """
-    s = _c(score)
+    s = F.greatest(F.lit(-1.0), F.least(F.lit(2.0), _c(score)))  # further out is all the same
     k0 = F.floor(s * F.lit(100.0)).cast("int")
     k1 = (
         F.when(s < k0.cast("double") / F.lit(100.0), k0 - 1)

@@ -194,7 +194,9 @@ def latest_version(spark: SparkSession, table_dir: str) -> int | None:
     try:
         versions = spark.read.schema(CURRENT_SCHEMA + ", version INT").parquet(table_dir)
         row = versions.agg(F.max("version")).first()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return None if row[0] is None else int(row[0])
 

@@ -59,6 +59,11 @@ def valid_responses(df: DataFrame) -> DataFrame:
     return df.where(reduce(lambda a, b: a & b, [ok for _, ok in validity_rules()]))
 
 
+def answered_responses(df: DataFrame) -> DataFrame:
+    """Responses with eight valid answers, whatever the target holds: enough to score them."""
+    return df.where(reduce(lambda a, b: a & b, [ok for name, ok in validity_rules() if name != LABEL]))
+
+
 def survey(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "marriage_survey")
 

@@ -12,15 +12,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the library relies on or recommends for its jobs.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-}
-
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide checkpoint folder named by the session.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabclass.operators.linear import LinearModel, coefficient_set
-from tabclass.plans.survey import KEY, valid_responses
+from tabclass.plans.survey import KEY, answered_responses
 from tabclass.session import run_dir
 from tabclass.sources import read_table, stream_path, stream_table
 
@@ -29,7 +29,7 @@ def score_responses(
 ) -> None:
     """Score everything available under ``source`` and append it to ``table_dir``."""
     responses = stream_table(spark, source, "marriage_survey", max_files_per_trigger)
-    scored = valid_responses(responses).select(KEY, "submitted_at", model.score().alias("score"))
+    scored = answered_responses(responses).select(KEY, "submitted_at", model.score().alias("score"))
     query = (
         scored.writeStream.format("parquet")
         .outputMode("append")

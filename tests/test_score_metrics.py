@@ -103,3 +103,9 @@ def test_single_class_gives_null_auc(spark):
     df = spark.createDataFrame([(0.1, 1), (0.4, 1)], "score DOUBLE, label INT")
     assert M.roc_auc(df).first().roc_auc is None
     assert M.roc_curve(df).count() == 0
+
+
+def test_sweep_takes_scores_far_out_of_range(spark):
+    df = spark.createDataFrame([(1, 3e9), (0, -3e9), (1, 0.5)], "label int, score double")
+    sweep = {r.k: (r.tpr, r.fpr) for r in M.threshold_sweep(df).collect()}
+    assert sweep[1] == (1.0, 0.0) and sweep[99] == (0.5, 0.0)

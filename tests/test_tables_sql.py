@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabclass.plans import athlete as A
 from tabclass.plans import digits as D
@@ -46,9 +47,15 @@ def test_job_matches_sql(spark, sf001, job, sql, keys):
     assert_matches_sql(job(spark, sf001), reference_sql(sql), sf001, keys)
 
 
-ODD = [c for c in CASES if c[1] not in ("survey_stream_scores",)]
-
-
-@pytest.mark.parametrize("job,sql,keys", ODD, ids=[c[1] for c in ODD])
+@pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[1] for c in CASES])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql, keys):
     assert_matches_sql(job(spark, odd_dir), reference_sql(sql), odd_dir, keys)
+
+
+def test_stream_scores_whatever_the_target_holds(spark, sf0001, scratch_dir):
+    """A target of 2 is made up for the test; the eight answers are what a score needs."""
+    survey = spark.read.parquet(f"{sf0001}/marriage_survey.parquet")
+    survey.withColumn("affair", F.lit(2)).write.parquet(f"{scratch_dir}/marriage_survey.parquet")
+    spark.read.parquet(f"{sf0001}/coefficient_sets.parquet").write.parquet(f"{scratch_dir}/coefficient_sets.parquet")
+    scored = SV.stream_score_survey_responses(spark, scratch_dir).count()
+    assert scored == SV.stream_score_survey_responses(spark, sf0001).count() > 0
