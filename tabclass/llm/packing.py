@@ -8,6 +8,7 @@ import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -95,14 +96,21 @@ class WordEncoder:
         return pa.concat_arrays(out).cast(pa.binary())
 
 
-def word_ids(text: Column, tokenizer_path: str) -> Column:
+@lru_cache(maxsize=1)
+def worker_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its words from one task to the next."""
+    return WordEncoder(path)
+
+
+def word_ids(text: Column, tokenizer_path: str, rows_at_once: int = 1000) -> Column:
     """Token ids of a whole text as little-endian unsigned 32-bit numbers; null counts as empty."""
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordEncoder(tokenizer_path)
+        encoder = worker_encoder(tokenizer_path)
         for batch in batches:
-            yield encoder.encode(batch)
+            for start in range(0, len(batch), rows_at_once):
+                yield encoder.encode(batch.slice(start, rows_at_once))
 
     return encode(text)
 
