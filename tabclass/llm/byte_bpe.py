@@ -8,6 +8,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -142,6 +143,18 @@ def slices(texts: list[str], most_chars: int = 2_000_000) -> Iterator[list[str]]
         yield texts[start:]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(rank_path: str) -> Encoder:
+    """The encoder of this Python worker, which keeps its words from one task to the next."""
+    return Encoder(read_ranks(rank_path))
+
+
+@lru_cache(maxsize=1)
+def token_bytes(rank_path: str) -> dict[int, bytes]:
+    """The bytes of every id, read once for each Python worker."""
+    return {rank: token for token, rank in read_ranks(rank_path).items()}
+
+
 def bpe_encode(text: Column, rank_path: str) -> Column:
     """Token ids of a whole text as little-endian unsigned 32-bit numbers; null counts as empty.
 
@@ -150,7 +163,7 @@ def bpe_encode(text: Column, rank_path: str) -> Column:
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(read_ranks(rank_path))
+        encoder = worker_encoder(rank_path)
         for batch in batches:
             texts = [text or "" for text in batch.to_pylist()]
             yield pa.array([ids for part in slices(texts) for ids in encoder.encode(part)], pa.binary())
@@ -163,7 +176,7 @@ def bpe_decode(ids: Column, rank_path: str) -> Column:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = {rank: token for token, rank in read_ranks(rank_path).items()}
+        tokens = token_bytes(rank_path)
         for batch in batches:
             yield pa.array(
                 [None if x is None else b"".join(map(tokens.__getitem__, array("I", x))) for x in batch.to_pylist()],
