@@ -131,7 +131,7 @@ class Encoder:
         return [b"".join(map(self.cuts.__getitem__, cuts)) for cuts in cut_texts]
 
 
-def slices(texts: list[str], most_chars: int = 2_000_000) -> Iterator[list[str]]:
+def slices(texts: list[str], most_chars: int = 1_000_000) -> Iterator[list[str]]:
     """Consecutive texts with about ``most_chars`` characters together, one text at least."""
     start = chars = 0
     for place, text in enumerate(texts):
@@ -155,7 +155,7 @@ def token_bytes(rank_path: str) -> dict[int, bytes]:
     return {rank: token for token, rank in read_ranks(rank_path).items()}
 
 
-def bpe_encode(text: Column, rank_path: str) -> Column:
+def bpe_encode(text: Column, rank_path: str, rows_at_once: int = 1000) -> Column:
     """Token ids of a whole text as little-endian unsigned 32-bit numbers; null counts as empty.
 
     Nothing in a text is read as a special token.  ``rank_path`` is read on the executors.
@@ -165,8 +165,9 @@ def bpe_encode(text: Column, rank_path: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = worker_encoder(rank_path)
         for batch in batches:
-            texts = [text or "" for text in batch.to_pylist()]
-            yield pa.array([ids for part in slices(texts) for ids in encoder.encode(part)], pa.binary())
+            for start in range(0, len(batch), rows_at_once):
+                texts = [text or "" for text in batch.slice(start, rows_at_once).to_pylist()]
+                yield pa.array([ids for part in slices(texts) for ids in encoder.encode(part)], pa.binary())
 
     return encode(text)
 
