@@ -91,25 +91,30 @@ class Dummies:
     def fit(cls, df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> "Dummies":
         return cls(fit_levels(df, columns, max_levels))
 
-    def names(self) -> list[str]:
+    def labels(self) -> list[str]:
+        """``column_level`` of every indicator, as spelled in the data."""
         return [level_name(c, v) for c, vs in self.levels.items() for v in vs]
 
-    def indicators(self) -> list[Column]:
-        cols = []
-        for c, vs in self.levels.items():
-            for v in vs:
-                cols.append(
-                    F.coalesce((_c(c) == F.lit(v)).cast("int"), F.lit(0)).alias(level_name(c, v))
-                )
-        return cols
+    def names(self, taken: Sequence[str] = ()) -> list[str]:
+        """Column names: the labels, numbered from 2 where one differs from an earlier name only in case."""
+        used, names = {n.lower() for n in taken}, []
+        for label in self.labels():
+            name, number = label, 2
+            while name.lower() in used:
+                name, number = f"{label}_{number}", number + 1
+            used.add(name.lower())
+            names.append(name)
+        return names
+
+    def indicators(self, names: Sequence[str] | None = None) -> list[Column]:
+        pairs = [(c, v) for c, vs in self.levels.items() for v in vs]
+        return [
+            F.coalesce((_c(c) == F.lit(v)).cast("int"), F.lit(0)).alias(name)
+            for (c, v), name in zip(pairs, names or self.names())
+        ]
 
     def transform(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        names = self.names()
-        lowered = {n.lower() for n in keep}
-        clash = [n for n in names if n.lower() in lowered]
-        if clash or len({n.lower() for n in names}) != len(names):
-            raise ValueError(f"indicator names clash with columns or each other: {clash}")
-        return df.select(*[_c(k) for k in keep], *self.indicators())
+        return df.select(*[_c(k) for k in keep], *self.indicators(self.names(keep)))
 
 
 def dummies_auto(df: DataFrame, max_levels: int = MAX_LEVELS) -> DataFrame:

@@ -14,7 +14,7 @@ otherwise; test rows are those with u(0, record_id) < 0.2.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -233,6 +233,7 @@ class FeatureSet:
 
     frame: DataFrame  # record_id, income, is_test, features...
     names: list[str]
+    labels: list[str]  # what each feature is called in results
 
 
 def feature_set(spark: SparkSession, data_dir: str, standardize: bool = True) -> FeatureSet:
@@ -240,19 +241,22 @@ def feature_set(spark: SparkSession, data_dir: str, standardize: bool = True) ->
 
     The current records are written once to the shared checkpoint folder, so the
     vocabulary, the moments and every later fit read that table instead of
-    recomputing the merge of all versions.
+    recomputing the merge of all versions.  Indicator columns are numbered, because levels
+    may differ only in case, which column names can't; ``labels`` spell the levels out.
     """
     current = M.materialize(holdout_split(current_records(spark, data_dir), KEY, TEST_SIZE, seed=0))
     train = current.where(~F.col("is_test"))
     dummies = Dummies.fit(train, TEXT)
+    labels = dummies.labels()
+    levels = [f"level_{i}" for i in range(len(labels))]
     wide = current.select(
-        KEY, LABEL, "is_test", *[F.col(c).cast("double").alias(c) for c in NUMERIC], *dummies.indicators()
+        KEY, LABEL, "is_test", *[F.col(c).cast("double").alias(c) for c in NUMERIC], *dummies.indicators(levels)
     )
-    names = NUMERIC + dummies.names()
+    names = NUMERIC + levels
     if standardize:
         scaler = Standardizer.fit(wide.where(~F.col("is_test")), names)
         wide = scaler.transform(wide, keep=[KEY, LABEL, "is_test"])
-    return FeatureSet(wide, names)
+    return FeatureSet(wide, names, NUMERIC + labels)
 
 
 def income_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,14 +273,14 @@ def _scaled_logistic(fs: FeatureSet) -> LinearModel:
 def income_scaled_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of scaler + L2 logistic (C = 1) fitted as one unit on training rows."""
     fs = feature_set(spark, data_dir)
-    return _scaled_logistic(fs).coefficients(spark)
+    return replace(_scaled_logistic(fs), terms=fs.labels).coefficients(spark)
 
 
 def income_discriminant_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class discriminant coefficients of LDA on the standardised features."""
     fs = feature_set(spark, data_dir)
     lda = fit_discriminant(fs.frame.where(~F.col("is_test")), fs.names, LABEL)
-    return lda.coefficient_rows(spark)
+    return replace(lda, terms=fs.labels).coefficient_rows(spark)
 
 
 def income_predict_label(spark: SparkSession, data_dir: str) -> DataFrame:

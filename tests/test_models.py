@@ -31,10 +31,24 @@ def test_scaled_logistic_is_the_l2_optimum(spark, sf001, income_features):
     train = pdf[~pdf.is_test]
     want = newton_l2(train[fs.names].to_numpy(float), train["income"].to_numpy(float), 1.0, False)
     got = I.income_scaled_logistic(spark, sf001).toPandas().sort_values("position")
-    assert list(got.term) == ["intercept", *fs.names]
+    assert list(got.term) == ["intercept", *fs.labels]
     np.testing.assert_allclose(got.coefficient.to_numpy(), want, rtol=1e-3, atol=1e-5)
 
 
+def test_income_levels_that_differ_only_in_case(spark, sf0001, scratch_dir):
+    rows = spark.read.parquet(f"{sf0001}/income_records.parquet")
+    lower = F.when(F.col("record_id") % 3 == 0, F.lower("workclass")).otherwise(F.col("workclass"))
+    rows.withColumn("workclass", lower).write.parquet(f"{scratch_dir}/income_records.parquet")
+    fs = I.feature_set(spark, scratch_dir)
+    assert len({label.lower() for label in fs.labels}) < len(set(fs.labels)) == len(fs.names)
+    train = fs.frame.where(~F.col("is_test")).toPandas()
+    want = newton_l2(train[fs.names].to_numpy(float), train["income"].to_numpy(float), 1.0, False)
+    got = I.income_scaled_logistic(spark, scratch_dir).toPandas().sort_values("position")
+    assert list(got.term) == ["intercept", *fs.labels]
+    np.testing.assert_allclose(got.coefficient.to_numpy(), want, rtol=1e-3, atol=1e-5)
+    assert I.income_holdout_entry(spark, scratch_dir).first().n_test > 0
+
+
 def test_discriminant_matches_closed_form(spark, sf001, income_features):
     fs, pdf = income_features
     train = pdf[~pdf.is_test]
@@ -51,7 +65,7 @@ def test_discriminant_matches_closed_form(spark, sf001, income_features):
     for i, k in enumerate(classes):
         rows = got[got.class_code == k].set_index("term")
         coef = inv @ means[i]
-        np.testing.assert_allclose(rows.loc[fs.names, "coefficient"].to_numpy(), coef, rtol=1e-6, atol=1e-8)
+        np.testing.assert_allclose(rows.loc[fs.labels, "coefficient"].to_numpy(), coef, rtol=1e-6, atol=1e-8)
         icpt = -0.5 * means[i] @ inv @ means[i] + math.log((y == k).mean())
         assert rows.loc["intercept", "coefficient"] == pytest.approx(icpt, rel=1e-6, abs=1e-8)
 

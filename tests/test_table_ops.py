@@ -60,6 +60,15 @@ def test_levels_sort_numerically_and_null_gives_zeros(spark):
     assert dummies_auto(df).columns == ["n", "c_a", "c_b"]
 
 
+def test_levels_that_differ_only_in_case_have_their_own_columns(spark):
+    df = spark.createDataFrame([(1, "Home"), (2, "home"), (3, "HOME"), (4, None)], "c_home INT, c STRING")
+    out = dummies_auto(df)
+    assert out.columns == ["c_home", "c_HOME_2", "c_Home_3", "c_home_4"]
+    assert [tuple(r) for r in out.orderBy("c_home").collect()] == [
+        (1, 0, 1, 0), (2, 0, 0, 1), (3, 1, 0, 0), (4, 0, 0, 0)
+    ]
+
+
 def test_folds_and_exact_split_on_eleven_keys(spark):
     df = spark.createDataFrame([(i,) for i in range(11)], "k INT")
     sizes = sorted(kfold_contiguous(df, "k").groupBy("fold").count().collect())
