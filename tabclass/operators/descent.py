@@ -1,34 +1,20 @@
-"""Sigmoid model fitted to squared error by gradient descent, per row or per batch.
+"""Sigmoid model fitted to squared error by full-batch gradient descent.
 
 With x = (1, features...) and p = 1 / (1 + exp(-w.x)), the gradient step of
-the squared error (y - p)^2 / 2 for one row is ``w += rate * (y - p) * p * (1 - p) * x``.
-
-* :func:`sequential_descent` applies that step row by row in key order, the
-  next row seeing the new w, for a number of epochs.  The pass is inherently
-  sequential, so rows are cut into hash shards of at most ``shard_rows`` rows;
-  each shard runs every epoch in one task (``applyInPandas``) and the shard
-  weights are averaged, weighted by size (parameter mixing, Zinkevich et al.,
-  2010).  With one shard -- any input up to ``shard_rows`` rows -- the result
-  is exactly the sequential pass.
-* :func:`batch_descent` takes full-batch steps with the mean gradient.  Rows are
-  first collapsed to distinct (features, label) with counts, which is exact;
-  when that table is small (size checked) the steps run on the driver, and
-  otherwise every step is one distributed aggregate over the cached table.
+the squared error (y - p)^2 / 2 is ``w += rate * mean((y - p) * p * (1 - p) * x)``.
+Rows are first collapsed to distinct (features, label) with counts, which is exact;
+when that table is small (size checked) the steps run on the driver, and
+otherwise every step is one distributed aggregate over the cached table.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.functions import unit_hash
-
-SHARD_ROWS = 2_000_000
 LOCAL_ROWS = 1_000_000
 
 
@@ -36,140 +22,6 @@ def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-_UNROLL_LIMIT = 32
-
-
-def _generic_row_pass(xs: list[list[float]], ys: list[float], rate: float, epochs: int):
-    """Sequential per-row descent on local rows (each x starts with 1).
-
-    Returns the weights and the squared error summed over each epoch's rows
-    (taken as the rows are visited, before each update).
-    """
-    d = len(xs[0]) if xs else 0
-    w = [0.0] * d
-    history = []
-    rows = list(zip(xs, ys))
-    exp = math.exp
-    for _ in range(epochs):
-        sse = 0.0
-        for x, y in rows:
-            z = 0.0
-            for wi, xi in zip(w, x):
-                z += wi * xi
-            if z >= 0:
-                p = 1.0 / (1.0 + exp(-z))
-            else:
-                e = exp(z)
-                p = e / (1.0 + e)
-            err = y - p
-            sse += err * err
-            g = rate * err * p * (1.0 - p)
-            w = [wi + g * xi for wi, xi in zip(w, x)]
-        history.append(sse)
-    return w, history
-
-
-def _unrolled_row_pass(d: int):
-    """The same pass with the d weights held in local variables (same arithmetic order).
-
-    Interpreted Python spends most of its time on list handling; keeping each
-    weight in its own local variable makes the pass about 2.5 times faster and
-    gives bit-identical results.
-    """
-    ws = [f"w{j}" for j in range(d)]
-    xs = [f"x{j}" for j in range(d)]
-    lines = [
-        "def row_pass(rows_x, ys, rate, epochs):",
-        "    exp = math.exp",
-        f"    {' = '.join(ws)} = 0.0",
-        "    history = []",
-        "    rows = [(*x, y) for x, y in zip(rows_x, ys)]",
-        "    for _ in range(epochs):",
-        "        sse = 0.0",
-        f"        for {', '.join(xs)}, y in rows:",
-        "            z = 0.0",
-        *[f"            z += w{j} * x{j}" for j in range(d)],
-        "            if z >= 0:",
-        "                p = 1.0 / (1.0 + exp(-z))",
-        "            else:",
-        "                e = exp(z)",
-        "                p = e / (1.0 + e)",
-        "            err = y - p",
-        "            sse += err * err",
-        "            g = rate * err * p * (1.0 - p)",
-        *[f"            w{j} += g * x{j}" for j in range(d)],
-        "        history.append(sse)",
-        f"    return [{', '.join(ws)}], history",
-    ]
-    namespace = {"math": math}
-    exec("\n".join(lines), namespace)
-    return namespace["row_pass"]
-
-
-def descend_rows(xs: list[list[float]], ys: list[float], rate: float, epochs: int):
-    """Sequential per-row descent on local rows (each x starts with 1).
-
-    Returns the weights and the per-epoch squared error.
-    """
-    d = len(xs[0]) if xs else 0
-    if 0 < d <= _UNROLL_LIMIT:
-        return _unrolled_row_pass(d)(xs, ys, rate, epochs)
-    return _generic_row_pass(xs, ys, rate, epochs)
-
-
-def sequential_descent(
-    df: DataFrame,
-    features: Sequence[str],
-    label: str,
-    order: str,
-    rate: float = 0.2,
-    epochs: int = 1000,
-    shard_rows: int = SHARD_ROWS,
-    seed: int = 0,
-) -> tuple[list[float], dict]:
-    """Per-row descent in ``order``; returns [intercept, weights...] and run facts."""
-    features = list(features)
-    n = df.count()
-    n_shards = max(1, math.ceil(n / shard_rows))
-    shard = (
-        F.floor(unit_hash(f"shard{seed}", order) * F.lit(n_shards)).cast("int")
-        if n_shards > 1
-        else F.lit(0)
-    )
-    data = df.select(
-        shard.alias("_shard"),
-        _c(order).alias("_order"),
-        F.array(F.lit(1.0), *[_c(f).cast("double") for f in features]).alias("_x"),
-        _c(label).cast("double").alias("_y"),
-    )
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_order")
-        xs = [list(map(float, x)) for x in pdf["_x"].to_numpy()]
-        w, history = descend_rows(xs, pdf["_y"].astype(float).tolist(), rate, epochs)
-        return pd.DataFrame(
-            {"_shard": [int(pdf["_shard"].iloc[0])], "n": [len(pdf)], "w": [w], "sse": [history]}
-        )
-
-    shards = (
-        data.groupBy("_shard")
-        .applyInPandas(run, "_shard INT, n LONG, w ARRAY<DOUBLE>, sse ARRAY<DOUBLE>")
-        .collect()
-    )
-    total = sum(r.n for r in shards)
-    w = np.zeros(len(features) + 1)
-    for r in shards:
-        w += np.array(r.w) * (r.n / total)
-    history = [float(v) for v in np.sum([np.array(r.sse) for r in shards], axis=0)]
-    info = {
-        "n_rows": total,
-        "n_shards": len(shards),
-        "loss_history": history,
-        "last_epoch_sse": history[-1] if history else 0.0,
-    }
-    return [float(v) for v in w], info
-
-
 def batch_descent(
     df: DataFrame,
     features: Sequence[str],

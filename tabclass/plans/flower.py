@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.operators import metrics as M
-from tabclass.operators.descent import batch_descent, sequential_descent
+from tabclass.operators.descent import batch_descent
 from tabclass.operators.linear import LinearModel, coefficient_set, fit_logistic
 from tabclass.operators.split import holdout_split
 from tabclass.operators.table import not_equal, recode
@@ -24,7 +24,7 @@ LABEL = "class"
 MEASURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 TEST_SIZE = 0.3
 RATE = 0.2
-EPOCHS = 1000
+STEPS = 1000
 
 
 def flower_two_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,24 +59,18 @@ def _coefficients(spark: SparkSession, w: list[float]) -> DataFrame:
     return LinearModel(MEASURES, w[0], w[1:]).coefficients(spark)
 
 
-def flower_sequential_descent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-row descent on squared error, rate 0.2, 1000 epochs, rows by flower_id."""
-    w, _ = sequential_descent(measured(spark, data_dir), MEASURES, LABEL, KEY, RATE, EPOCHS)
-    return _coefficients(spark, w)
-
-
 def flower_batch_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     """1000 full-batch descent steps on squared error at rate 0.2."""
-    w, _ = batch_descent(measured(spark, data_dir), MEASURES, LABEL, RATE, EPOCHS)
+    w, _ = batch_descent(measured(spark, data_dir), MEASURES, LABEL, RATE, STEPS)
     return _coefficients(spark, w)
 
 
-def flower_descent_vs_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out accuracy of the stored scorer, per-row descent and a logistic fit."""
+def flower_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the stored scorer, full-batch descent and a logistic fit."""
     rows = holdout_split(measured(spark, data_dir), KEY, TEST_SIZE, seed=0).persist()
     try:
         train = rows.where(~F.col("is_test"))
-        w, _ = sequential_descent(train, MEASURES, LABEL, KEY, RATE, EPOCHS)
+        w, _ = batch_descent(train, MEASURES, LABEL, RATE, STEPS)
         models = {
             "fixed_v1": _fixed(spark, data_dir),
             "descent": LinearModel(MEASURES, w[0], w[1:]),

@@ -70,20 +70,23 @@ def test_athlete_classifier_against_numpy(spark, sf001, scratch_dir):
     assert curve.fpr.between(0, 1).all() and curve.tpr.max() == 1.0
 
 
-def test_batch_descent_against_numpy(spark, sf001):
-    got = FL.flower_batch_descent(spark, sf001).toPandas().sort_values("position").coefficient.to_numpy()
-    rows = FL.measured(spark, sf001).toPandas()
+def _descended(rows):
     x = np.hstack([np.ones((len(rows), 1)), rows[FL.MEASURES].to_numpy(float)])
     y = rows["class"].to_numpy(float)
     w = np.zeros(5)
     for _ in range(1000):
         p = 1 / (1 + np.exp(-(x @ w)))
         w = w + 0.2 * ((y - p) * p * (1 - p)) @ x / len(y)
-    np.testing.assert_allclose(got, w, rtol=1e-6)
+    return w
 
 
-def test_descent_vs_fit_uses_the_same_test_rows(spark, sf001):
-    got = {r.method: r for r in FL.flower_descent_vs_fit(spark, sf001).collect()}
+def test_batch_descent_against_numpy(spark, sf001):
+    got = FL.flower_batch_descent(spark, sf001).toPandas().sort_values("position").coefficient.to_numpy()
+    np.testing.assert_allclose(got, _descended(FL.measured(spark, sf001).toPandas()), rtol=1e-6)
+
+
+def test_model_comparison_uses_the_same_test_rows(spark, sf001):
+    got = {r.method: r for r in FL.flower_model_comparison(spark, sf001).collect()}
     assert set(got) == {"fixed_v1", "descent", "logistic"}
     scored = FL.flower_linear_scores(spark, sf001).select(
         "*", (unit_hash(0, "flower_id") < 0.3).alias("is_test")
@@ -93,3 +96,9 @@ def test_descent_vs_fit_uses_the_same_test_rows(spark, sf001):
     assert got["fixed_v1"].n_test == len(test)
     assert got["fixed_v1"].accuracy == pytest.approx(fixed)
     assert got["descent"].n_test == got["logistic"].n_test == len(test)
+    rows = FL.measured(spark, sf001).select("*", (unit_hash(0, "flower_id") < 0.3).alias("is_test")).toPandas()
+    train, test = rows[~rows.is_test], rows[rows.is_test]
+    y, x = train["class"].to_numpy(float), train[FL.MEASURES].to_numpy(float)
+    for method, w in (("descent", _descended(train)), ("logistic", newton_l2(x, y, 1.0, False))):
+        right = (w[0] + test[FL.MEASURES].to_numpy(float) @ w[1:] > 0) == (test["class"] == 1)
+        assert got[method].accuracy == pytest.approx(right.mean())

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tabclass.operators.descent import batch_descent, descend_rows, sequential_descent
+from tabclass.operators.descent import batch_descent
 from tabclass.operators.kernel_svm import FourierFeatures
 from tabclass.plans import athlete as A
 from tabclass.plans import digits as D
@@ -136,30 +136,10 @@ def test_upsert_table_is_versioned_and_idempotent(spark, sf001, scratch_dir):
 def test_descent_small_rows(spark):
     # Two made-up rows with one feature each.
     df = spark.createDataFrame([(1, 1.0, 1), (2, 2.0, 0)], "id INT, x DOUBLE, y INT")
-    w, info = sequential_descent(df, ["x"], "y", "id", rate=0.2, epochs=1)
-    assert w == pytest.approx([-0.000901, -0.026801], abs=1e-6)
-    assert info["last_epoch_sse"] == pytest.approx(0.519092, abs=1e-6)
     wb, _ = batch_descent(df, ["x"], "y", rate=0.2, steps=1)
     assert wb == pytest.approx([0.0, -0.0125], abs=1e-12)
 
 
-def _sequential_numpy(x, y, rate, epochs):
-    w = np.zeros(x.shape[1] + 1)
-    xs = np.hstack([np.ones((len(x), 1)), x])
-    for _ in range(epochs):
-        for xi, yi in zip(xs, y):
-            p = 1 / (1 + np.exp(-(w @ xi)))
-            w = w + rate * (yi - p) * p * (1 - p) * xi
-    return w
-
-
-def test_sequential_descent_matches_a_plain_pass(spark, sf001):
-    rows = FL.measured(spark, sf001).orderBy("flower_id").toPandas()
-    want = _sequential_numpy(rows[FL.MEASURES].to_numpy(float), rows["class"].to_numpy(float), 0.2, 20)
-    got, _ = sequential_descent(FL.measured(spark, sf001), FL.MEASURES, "class", "flower_id", 0.2, 20)
-    np.testing.assert_allclose(got, want, rtol=1e-9)
-
-
 def test_batch_descent_distributed_equals_local(spark, sf001):
     df = FL.measured(spark, sf001)
     local, info = batch_descent(df, FL.MEASURES, "class", 0.2, 15)
@@ -168,13 +148,6 @@ def test_batch_descent_distributed_equals_local(spark, sf001):
     np.testing.assert_allclose(local, spread, rtol=1e-9)
 
 
-def test_descent_rows_helper_is_order_sensitive():
-    xs = [[1.0, 0.5], [1.0, -1.0], [1.0, 2.0]]
-    a, _ = descend_rows(xs, [1.0, 0.0, 1.0], 0.2, 3)
-    b, _ = descend_rows(xs[::-1], [1.0, 0.0, 1.0][::-1], 0.2, 3)
-    assert a != b
-
-
 def test_one_hot_positions_match_brute_force(spark, sf001):
     got = A.athlete_one_hot(spark, sf001).toPandas().set_index("athlete_id")
     rows = A.complete(A.athletes(spark, sf001)).toPandas().set_index("athlete_id")
@@ -212,24 +185,10 @@ def test_tree_predicts_digits(spark, sf001):
     assert (pred.target == pred.predicted).mean() > 0.4
 
 
-def test_unrolled_pass_equals_generic_pass():
-    from tabclass.operators.descent import _generic_row_pass, _unrolled_row_pass
-
-    rng = np.random.default_rng(5)
-    xs = [[1.0, *rng.normal(size=3)] for _ in range(50)]
-    ys = [float(v) for v in rng.integers(0, 2, size=50)]
-    assert _unrolled_row_pass(4)(xs, ys, 0.2, 7) == _generic_row_pass(xs, ys, 0.2, 7)
-
-
-def test_descent_loss_falls_and_nears_the_fit(spark, sf001):
+def test_descent_loss_falls(spark, sf001):
     df = FL.measured(spark, sf001)
-    _, info = sequential_descent(df, FL.MEASURES, "class", "flower_id", 0.2, 200)
-    hist = info["loss_history"]
-    assert len(hist) == 200 and hist[-1] < hist[0]
     _, binfo = batch_descent(df, FL.MEASURES, "class", 0.2, 200)
     assert binfo["loss_history"][-1] < binfo["loss_history"][0]
-    acc = {r.method: r.accuracy for r in FL.flower_descent_vs_fit(spark, sf001).collect()}
-    assert acc["descent"] >= acc["logistic"] - 0.05
 
 
 def test_upsert_applies_a_later_load(spark, sf001, scratch_dir):
