@@ -78,7 +78,7 @@ def hash_words(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = SPACE)
     return Words(hash_spans(data, begins, ends), begins, ends, np.searchsorted(begins, bounds), data, bounds)
 
 
-def text_batches(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def text_batches(texts: pa.Array, most_bytes: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(bytes, bounds) of consecutive texts, about ``most_bytes`` at a time; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
