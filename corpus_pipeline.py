@@ -13,9 +13,21 @@ from pyspark.sql import functions as F
 from tabclass.llm import credentials, jaccard_join, packing, toxicity
 from tabclass.llm.storage import written
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def bound_batches(spark: SparkSession, most_rows: int = 1000) -> None:
+    """Let the session hand Python workers at most ``most_rows`` texts at once; a lower setting stays.
+
+    Whole texts are long: Spark's usual 10,000 rows would take much of an executor's memory.
+    """
+    if not 0 < int(spark.conf.get(BATCH_ROWS)) <= most_rows:
+        spark.conf.set(BATCH_ROWS, most_rows)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Drop documents that score ``threshold`` or more under a model of all labels."""
+    bound_batches(spark)
     model = toxicity.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     toxic = toxicity.score(docs.select("text", F.struct(*docs.columns).alias("document")), model)
     return toxic.where(F.col("toxicity") < threshold).select("document.*")
@@ -23,6 +35,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str, threshold: f
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the smallest doc_id of each group that shares four fifths of its five-word sequences."""
+    bound_batches(spark)
     groups = jaccard_join.similar_groups(docs, size=5, percent=80)
     return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(
         *docs.columns
@@ -36,6 +49,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place the tokens of every document in sequences of 2048."""
+    bound_batches(spark)
     return packing.pack_documents(docs, packing.tokenizer_file())
 
 
