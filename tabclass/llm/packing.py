@@ -230,7 +230,8 @@ def pack_documents(
         documents.select("doc_id", F.concat(word_ids(F.col("text"), tokenizer_path), end).alias("ids"))
         .select("doc_id", F.transform(
             F.sequence(F.lit(0), ((length - 1) / capacity).cast("int")), piece).alias("pieces"))
-        .select("doc_id", F.inline("pieces"))
+        # No document is without a piece.  Plain inline would add a filter that tokenizes all texts again.
+        .select("doc_id", F.inline_outer("pieces"))
     )
     return pack(written(pieces, "packing"), capacity, ["doc_id", "piece", "ids_crc32"])
 
