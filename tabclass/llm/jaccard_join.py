@@ -218,20 +218,28 @@ def similar_groups(documents: DataFrame, size: int = 4, percent: int = 85) -> Da
     def room(n: Column, other: Column) -> Column:  # most n-grams that a set lacks in a similar one
         return n - F.ceil(percent * (n + other) / F.lit(100 + percent))
 
-    # Rare n-grams that no other set has are missing from any partner, whichever it is.
+    def fit(one: str, other: str) -> Column:
+        """Whether the sets' sizes and the n-grams that either has alone leave room for a link.
+
+        Of two sets, the one whose prefix ends first misses what it has alone in the whole other set;
+        the other one's may stand behind that end.  Either may be first, so room on one side is enough.
+        """
+        of_one = room(F.col(f"{one}n"), F.col(f"{other}n"))
+        of_other = room(F.col(f"{other}n"), F.col(f"{one}n"))
+        spared = (F.col(f"{one}alone") <= of_one) | (F.col(f"{other}alone") <= of_other)
+        return (of_one >= 0) & (of_other >= 0) & spared
+
+    # Rare n-grams of a set's prefix that are in no other set's prefix.
     alone = sets.join(met.groupBy("doc_id").agg(single), "doc_id").select(
         "doc_id", "n", (F.col("single") - F.col("same_single")).alias("alone")
     )
-    most = F.floor((100 - percent) * F.col("n") / 100)
     shared = written(
-        met.join(alone.where(F.col("alone") <= most), "doc_id")
+        met.join(alone, "doc_id")
         .withColumn("usual", F.min(F.struct("alone", "doc_id", "n")).over(same)),
         "jaccard-shared",
     )
     to_usual = (
-        shared.where((F.col("doc_id") != F.col("usual.doc_id"))
-                     & (F.col("alone") <= room(F.col("n"), F.col("usual.n")))
-                     & (F.col("usual.alone") <= room(F.col("usual.n"), F.col("n"))))
+        shared.where((F.col("doc_id") != F.col("usual.doc_id")) & fit("", "usual."))
         .groupBy(F.col("usual.doc_id").alias("a"), F.col("doc_id").alias("b"))
         .agg(single, paired)
     )
@@ -251,8 +259,7 @@ def similar_groups(documents: DataFrame, size: int = 4, percent: int = 85) -> Da
         placed.alias("x")
         .join(placed.alias("y"), (F.col("x.sign") == F.col("y.sign"))
               & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component"))
-              & (F.col("x.alone") <= room(F.col("x.n"), F.col("y.n")))
-              & (F.col("y.alone") <= room(F.col("y.n"), F.col("x.n")))
+              & fit("x.", "y.")
               & (differ <= room(F.col("x.n"), F.col("y.n")) + room(F.col("y.n"), F.col("x.n"))))
         .select("x.sign", F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
         .groupBy("a", "b")
