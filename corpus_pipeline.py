@@ -34,12 +34,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str, threshold: f
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group that shares four fifths of its five-word sequences."""
+    """Keep one row of each group that shares four fifths of its five-word sequences.
+
+    It is the one of smallest doc_id.  Rows are told apart by a key of their own, so ids may repeat or be
+    null; the keys are written with the rows, since they could differ if they were made again.
+    """
     bound_batches(spark)
-    groups = jaccard_join.similar_groups(docs, size=5, percent=80)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(
-        *docs.columns
+    keyed = written(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-rows")
+    groups = jaccard_join.similar_groups(keyed.select(F.col("_row").alias("doc_id"), "text"), size=5, percent=80)
+    members = written(
+        groups.select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row"),
+        "corpus-groups",
     )
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    stays = members.groupBy("component_id").agg(first["_row"].alias("stays"), F.count("*").alias("rows"))
+    copies = members.join(stays.where("rows > 1"), "component_id").where("_row != stays").select("_row")
+    return keyed.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
