@@ -110,7 +110,7 @@ def find_secrets(documents: DataFrame, reach: int = 200, name: str = "secrets")
         spans(text, ASSIGN, "assign", assigned, lambda match: length(match) >= 12),
         spans(text, ACCESS, "access", F.contains(text, F.lit("AKIA"))),
         spans(text, HEX, "hex", text.rlike("(?<![0-9a-f])" + HEX)),
-        spans(text, ASSIGN, "secret", assigned, lambda match: length(match).between(6, 11)),
+        spans(text, ASSIGN, "secret", assigned, lambda match: length(match) < 12),
         spans(text, IDENTIFIER, "identifier", named),
         spans(text, ENDPOINT, "endpoint", F.contains(text, F.lit("://"))),
     ))
