@@ -42,9 +42,10 @@ def learn_rotation(vectors: np.ndarray, bits: int, rounds: int = 30) -> tuple[np
 def learn_coder(sample: np.ndarray, k: int, recall: float, bits: int = 64) -> Coder:
     """Fit the code, and the radius within which ``recall`` of the sample's ``k`` nearest lie."""
     coder = Coder(*learn_rotation(sample, bits), 0)
-    codes, tried = coder.codes(sample), np.arange(min(len(sample), 400))
+    codes, most = coder.codes(sample), min(len(sample), 400)
+    tried = np.arange(most) * len(sample) // max(most, 1)  # evenly, as rows in order of id may be in groups
     scores = sample[tried] @ sample.T
-    scores[tried, tried] = -np.inf
+    scores[np.arange(most), tried] = -np.inf
     nearest = np.argsort(-scores, axis=1)[:, : min(k, len(sample) - 1)]
     apart = BITS_SET[codes[tried][:, None] ^ codes[nearest]].sum(2, dtype=np.int64)
     radius = int(np.quantile(apart, recall, method="higher")) if apart.size else bits

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tabclass.llm.exact_search import products, quantised_neighbours
-from tabclass.llm.hash_search import Index, near_neighbours
+from tabclass.llm.hash_search import BITS_SET, Index, learn_coder, near_neighbours
 from tabclass.llm.vectors import best
 
 SCHEMA = "vec_id long, embedding array<float>, label int, id string"
@@ -56,6 +56,18 @@ def test_hash_search_recall_and_scores(spark, rows):
     assert hits >= 0.9 * len(got)
 
 
+def test_radius_fits_the_whole_sample_not_its_first_rows():
+    rng = np.random.default_rng(8)
+    close = 3 * rng.normal(size=16) + 0.01 * rng.normal(size=(500, 16))
+    sample = np.concatenate((close, rng.normal(size=(3500, 16))))
+    coder = learn_coder(sample, 20, 0.9)
+    scores = sample @ sample.T
+    np.fill_diagonal(scores, -np.inf)
+    codes, nearest = coder.codes(sample), np.argsort(-scores, axis=1)[:, :20]
+    apart = BITS_SET[codes[:, None] ^ codes[nearest]].sum(2, dtype=np.int64)
+    assert (apart <= coder.radius).mean() >= 0.87
+
+
 @pytest.mark.parametrize("search", [quantised_neighbours, near_neighbours])
 def test_few_or_no_rows(spark, search):
     assert search(spark.createDataFrame([], SCHEMA)).count() == 0
