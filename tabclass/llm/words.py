@@ -41,23 +41,23 @@ BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C
 BYTE_CODES[65:91] = BYTE_CODES[97:123]
 
 
-def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """base ** i and base ** -i modulo 2 ** 64 for i under ``size``."""
-    base = 0x2545F4914F6CDD1D
-    both = []
-    for factor in (base, pow(base, -1, 1 << 64)):
-        steps = np.full(size, factor, np.uint64)
-        steps[:1] = 1
-        both.append(np.cumprod(steps))
-    return both[0], both[1]
-
-
 def hash_spans(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the bytes from ``begins`` to before ``ends``."""
-    up, down = powers(len(data) + 1)
+    """Hashes of the bytes from ``begins`` to before ``ends``; spans are in order and don't overlap.
+
+    Each byte's code is multiplied by an odd random number of its place in the span, and the products
+    are summed, so which bytes stand where decides, however long a span is.
+    """
+    if not len(begins):
+        return np.empty(0, np.uint64)
+    starts = np.zeros(len(data), np.int64)
+    starts[begins] = begins
+    places = np.arange(len(data)) - np.maximum.accumulate(starts)
+    longest = int((ends - begins).max())
+    np.minimum(places, longest, out=places)  # bytes between the spans
+    factors = mix(np.arange(1, longest + 2, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)) | np.uint64(1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_CODES[data] * up[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[begins]) * down[begins])
+    np.cumsum(BYTE_CODES[data] * factors[places], out=sums[1:])
+    return mix(sums[ends] - sums[begins])
 
 
 def find_words(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
