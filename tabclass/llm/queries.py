@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabclass.llm import (
     byte_bpe,
+    collocations,
     credentials,
+    decontamination,
     exact_search,
     hash_search,
     jaccard_join,
     language_model,
+    lexical_search,
     packing,
     ring_shards,
     toxicity,
@@ -70,3 +73,20 @@ def near_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens placed in sequences of 2048."""
     return packing.pack_documents(table(spark, data_dir, "documents"), packing.tokenizer_file())
+
+
+def characteristic_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most exceed chance in standing together."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document also stands in benchmark items."""
+    return decontamination.contaminated_documents(
+        table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best by their terms."""
+    return lexical_search.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
