@@ -29,65 +29,85 @@ BREAKS[[9, 32]] = True
 BITS = 1 << 26
 
 
+# Turns separators into blanks and A-Z into a-z.
+PLAIN = bytes(32 if BREAKS[byte] else byte + 32 if 65 <= byte <= 90 else byte for byte in range(256))
+
+
 class Shard(NamedTuple):
-    """The words of many texts: hashes, language, words left in the piece, and where they stand."""
+    """The words of many texts: hashes, language, words left in the piece, and where they begin."""
 
     codes: np.ndarray
     lang: np.ndarray
     left: np.ndarray
     begins: np.ndarray
-    ends: np.ndarray
     data: bytes
-    langs: list[str]
-    support: np.ndarray  # for each word, the lowered support of its language here
+    support: np.ndarray  # the lowered support of each language
 
     def phrase(self, place: int, size: int) -> str:
-        spans = zip(self.begins[place : place + size].tolist(), self.ends[place : place + size].tolist())
-        return b" ".join(self.data[a:b] for a, b in spans).lower().decode("utf-8", "replace")
+        end = self.begins[place + size] if place + size < len(self.begins) else len(self.data)
+        words = self.data[self.begins[place] : end].translate(PLAIN).split(b" ")
+        return b" ".join(word for word in words if word).decode("utf-8", "replace")
 
 
-def read_shards(
-    batches: Iterator[pa.RecordBatch], support: int, lang_bytes: dict[str, int], most_words: int
-) -> Iterator[Shard]:
-    """Gather the texts of one task into shards of about ``most_words`` words."""
-    held: list[tuple] = []
-    langs: dict[str, int] = {}
-    words = size = 0
-
-    def shard() -> Shard:
-        codes, lang, left, begins, ends, data, per_lang = zip(*held)
-        own = np.zeros(len(langs), np.int64)
-        for each in per_lang:
-            own[: len(each)] += each
-        lowered = np.array([-(-support * int(n) // max(lang_bytes[name], 1)) for name, n in zip(langs, own)])
-        lang = np.concatenate(lang)
-        return Shard(np.concatenate(codes), lang, np.concatenate(left), np.concatenate(begins),
-                     np.concatenate(ends), b"".join(data), list(langs), np.maximum(lowered, 1)[lang])
+class Chunk(NamedTuple):
+    """Words of a few texts, as in ``Shard``, and the bytes of text in each language."""
 
+    codes: np.ndarray
+    lang: np.ndarray
+    left: np.ndarray
+    begins: np.ndarray
+    data: bytes
+    lang_bytes: np.ndarray
+
+
+def read_chunks(batches: Iterator[pa.RecordBatch], langs: dict[str, int]) -> Iterator[Chunk]:
     for batch in batches:
-        row_lang = np.array([langs.setdefault(x, len(langs)) for x in batch["lang"].to_pylist()], np.int64)
+        row_lang = np.array([langs[x] for x in batch["lang"].to_pylist()], np.int32)
         salt, row = batch["lang_code"].to_numpy().view(np.uint64), 0
-        for data, bounds in text_batches(batch["text"], 1 << 20):
+        for data, bounds in text_batches(batch["text"]):
             own = slice(row, row + len(bounds) - 1)
             row = own.stop
             begins, ends = find_words(data, bounds, BREAKS)
             text = np.searchsorted(bounds, begins, "right") - 1
             # Words are in one piece if they are of one text and no mark stands between them.
-            marks = np.cumsum(MARKS[data])
-            piece = marks[begins] + text
+            piece = np.cumsum(MARKS[data])[begins] + text
             last = np.flatnonzero(np.diff(piece, append=-1))
             left = np.repeat(last, np.diff(last, prepend=-1)) - np.arange(len(begins)) + 1
-            codes = mix(hash_spans(data, begins, ends) + salt[own][text])
-            per_lang = np.bincount(row_lang[own], np.diff(bounds), len(langs)).astype(np.int64)
-            held.append((codes, row_lang[own][text].astype(np.int32), np.minimum(left, 127).astype(np.int8),
-                         (begins + size).astype(np.int64), (ends + size).astype(np.int64), data.tobytes(), per_lang))
-            words, size = words + len(codes), size + len(data)
-            if words >= most_words:
-                yield shard()
-                held, langs, words, size = [], {}, 0, 0
-                row_lang = np.array([langs.setdefault(x, len(langs)) for x in batch["lang"].to_pylist()], np.int64)
-    if words:
-        yield shard()
+            yield Chunk(
+                mix(hash_spans(data, begins, ends) + salt[own][text]), row_lang[own][text],
+                np.minimum(left, 127).astype(np.int8), begins, data.tobytes(),
+                np.bincount(row_lang[own], np.diff(bounds), len(langs)).astype(np.int64),
+            )
+
+
+def read_shards(
+    batches: Iterator[pa.RecordBatch], support: int, lang_bytes: dict[str, int], least_words: int
+) -> Iterator[Shard]:
+    """Gather a task's texts into shards of ``least_words`` words to twice as many, or one with fewer."""
+    whole = np.maximum(list(lang_bytes.values()), 1)
+
+    def shard(chunks: list[Chunk]) -> Shard:
+        offsets = np.cumsum([0] + [len(chunk.data) for chunk in chunks])
+        own = sum(chunk.lang_bytes for chunk in chunks)
+        return Shard(
+            *(np.concatenate([chunk[column] for chunk in chunks]) for column in range(3)),
+            np.concatenate([chunk.begins + offset for chunk, offset in zip(chunks, offsets)]),
+            b"".join(chunk.data for chunk in chunks),
+            np.maximum([-(-support * int(n) // int(of)) for n, of in zip(own, whole)], 1),
+        )
+
+    held: list[Chunk] = []
+    words = 0
+    for chunk in read_chunks(batches, {lang: number for number, lang in enumerate(lang_bytes)}):
+        held.append(chunk)
+        words += len(chunk.codes)
+        if words >= 2 * least_words:
+            cut = int(np.searchsorted(np.cumsum([len(x.codes) for x in held]), least_words)) + 1
+            ready, held = held[:cut], held[cut:]
+            words -= sum(len(x.codes) for x in ready)
+            yield shard(ready)
+    if held:
+        yield shard(held)
 
 
 class Found(NamedTuple):
@@ -119,7 +139,7 @@ def count_phrases(
         times = np.diff(starts, append=len(order))
         places = order[starts]
         if maybe is None:
-            frequent = times >= shard.support[places]
+            frequent = times >= shard.support[shard.lang[places]]
             order = order[np.repeat(frequent, times)]
             starts, times, places = starts[frequent], times[frequent], places[frequent]
         yield Found(size, ordered[starts], times, places)
@@ -148,7 +168,7 @@ def candidate_bits(texts: DataFrame, support: int, longest: int, lang_bytes: dic
 
 
 def frequent_phrases(
-    documents: DataFrame, support: int = 100, longest: int = 5, shard_words: int = 1 << 22
+    documents: DataFrame, support: int = 100, longest: int = 5, shard_words: int = 3_000_000
 ) -> DataFrame:
     """(lang, phrase, size, times): exact counts of all phrases of 1 to ``longest`` words, by language.
 
@@ -164,6 +184,7 @@ def frequent_phrases(
     texts = documents.select(lang.alias("lang"), F.xxhash64(lang).alias("lang_code"), F.col("text").alias("text"))
     sizes = texts.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("bytes")).collect()
     lang_bytes = {row["lang"]: row["bytes"] or 0 for row in sizes}
+    langs = np.array(list(lang_bytes), object)
     bits = candidate_bits(texts, support, longest, lang_bytes, shard_words)
 
     def candidate(codes: np.ndarray) -> np.ndarray:
@@ -172,25 +193,24 @@ def frequent_phrases(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in read_shards(batches, support, lang_bytes, shard_words):
-            langs = np.array(shard.langs, object)
             totals = np.bincount(shard.lang, minlength=len(langs))
             yield pa.RecordBatch.from_pydict({
                 "lang": pa.array(langs, pa.string()), "code": np.zeros(len(langs), np.int64),
-                "size": pa.array(np.zeros(len(langs)), pa.int32()), "times": totals.astype(np.int64),
+                "size": np.zeros(len(langs), np.int32), "times": totals.astype(np.int64),
                 "phrase": pa.nulls(len(langs), pa.string()),
             })
             for found in count_phrases(shard, longest, candidate):
                 # A frequent phrase reaches the lowered support in one shard at least, which spells it.
-                spelled = found.times >= shard.support[found.places]
-                for start in range(0, len(found.codes), 1 << 18):
-                    part = slice(start, start + (1 << 18))
+                spelled = found.times >= shard.support[shard.lang[found.places]]
+                for start in range(0, len(found.codes), 1 << 16):
+                    part = slice(start, start + (1 << 16))
                     places = found.places[part]
                     phrases = [shard.phrase(place, found.size) if one else None
                                for place, one in zip(places.tolist(), spelled[part].tolist())]
                     yield pa.RecordBatch.from_pydict({
                         "lang": pa.array(langs[shard.lang[places]], pa.string()),
                         "code": found.codes[part].view(np.int64),
-                        "size": pa.array(np.full(len(places), found.size), pa.int32()),
+                        "size": np.full(len(places), found.size, np.int32),
                         "times": found.times[part].astype(np.int64),
                         "phrase": pa.array(phrases, pa.string()),
                     })
