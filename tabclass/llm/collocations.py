@@ -8,6 +8,7 @@ candidates exactly in the whole corpus.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -34,18 +35,20 @@ PLAIN = bytes(32 if BREAKS[byte] else byte + 32 if 65 <= byte <= 90 else byte fo
 
 
 class Shard(NamedTuple):
-    """The words of many texts: hashes, language, words left in the piece, and where they begin."""
+    """The words of many texts: hashes, language and words left in the piece, and the texts themselves."""
 
     codes: np.ndarray
     lang: np.ndarray
     left: np.ndarray
-    begins: np.ndarray
-    data: bytes
     support: np.ndarray  # the lowered support of each language
+    texts: list[tuple[np.ndarray, bytes]]  # where the words of a chunk of texts begin, and its bytes
+    firsts: list[int]  # each chunk's first word
 
     def phrase(self, place: int, size: int) -> str:
-        end = self.begins[place + size] if place + size < len(self.begins) else len(self.data)
-        words = self.data[self.begins[place] : end].translate(PLAIN).split(b" ")
+        chunk = bisect_right(self.firsts, place) - 1
+        (begins, data), place = self.texts[chunk], place - self.firsts[chunk]
+        end = begins[place + size] if place + size < len(begins) else len(data)
+        words = data[begins[place] : end].translate(PLAIN).split(b" ")
         return b" ".join(word for word in words if word).decode("utf-8", "replace")
 
 
@@ -75,7 +78,7 @@ def read_chunks(batches: Iterator[pa.RecordBatch], langs: dict[str, int]) -> Ite
             left = np.repeat(last, np.diff(last, prepend=-1)) - np.arange(len(begins)) + 1
             yield Chunk(
                 mix(hash_spans(data, begins, ends) + salt[own][text]), row_lang[own][text],
-                np.minimum(left, 127).astype(np.int8), begins, data.tobytes(),
+                np.minimum(left, 127).astype(np.int8), begins.astype(np.int32), data.tobytes(),
                 np.bincount(row_lang[own], np.diff(bounds), len(langs)).astype(np.int64),
             )
 
@@ -87,13 +90,12 @@ def read_shards(
     whole = np.maximum(list(lang_bytes.values()), 1)
 
     def shard(chunks: list[Chunk]) -> Shard:
-        offsets = np.cumsum([0] + [len(chunk.data) for chunk in chunks])
         own = sum(chunk.lang_bytes for chunk in chunks)
         return Shard(
             *(np.concatenate([chunk[column] for chunk in chunks]) for column in range(3)),
-            np.concatenate([chunk.begins + offset for chunk, offset in zip(chunks, offsets)]),
-            b"".join(chunk.data for chunk in chunks),
             np.maximum([-(-support * int(n) // int(of)) for n, of in zip(own, whole)], 1),
+            [(chunk.begins, chunk.data) for chunk in chunks],
+            np.cumsum([0] + [len(chunk.codes) for chunk in chunks[:-1]]).tolist(),
         )
 
     held: list[Chunk] = []
@@ -103,11 +105,12 @@ def read_shards(
         words += len(chunk.codes)
         if words >= 2 * least_words:
             cut = int(np.searchsorted(np.cumsum([len(x.codes) for x in held]), least_words)) + 1
-            ready, held = held[:cut], held[cut:]
-            words -= sum(len(x.codes) for x in ready)
-            yield shard(ready)
+            ready, held = shard(held[:cut]), held[cut:]
+            words -= len(ready.codes)
+            yield ready
     if held:
-        yield shard(held)
+        ready, held = shard(held), []
+        yield ready
 
 
 class Found(NamedTuple):
@@ -127,13 +130,14 @@ def count_phrases(
     A phrase is looked at only where the two phrases of one word less in it have stayed.
     """
     codes = shard.codes.copy()
-    at = np.arange(len(codes))
+    at = np.arange(len(codes), dtype=np.int32)
     for size in range(1, longest + 1):
         if maybe is not None:
             at = at[maybe(codes[at])]
         if not len(at):
             return
         order = at[np.argsort(codes[at])]
+        del at
         ordered = codes[order]
         starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
         times = np.diff(starts, append=len(order))
@@ -145,8 +149,9 @@ def count_phrases(
         yield Found(size, ordered[starts], times, places)
         stays = np.zeros(len(codes) + 1, bool)
         stays[order] = True
-        at = np.flatnonzero(stays[:-1] & stays[1:] & (shard.left > size))
-        codes[at] = mix(codes[at] * np.uint64(0x9E3779B97F4A7C15) + shard.codes[at + size])
+        at = np.flatnonzero(stays[:-1] & stays[1:] & (shard.left > size)).astype(np.int32)
+        for part in np.split(at, range(1 << 18, len(at), 1 << 18)):  # in parts, as mixing takes copies
+            codes[part] = mix(codes[part] * np.uint64(0x9E3779B97F4A7C15) + shard.codes[part + size])
 
 
 def candidate_bits(texts: DataFrame, support: int, longest: int, lang_bytes: dict[str, int], words: int) -> np.ndarray:
@@ -224,7 +229,7 @@ def frequent_phrases(
     )
 
 
-def joined(words: str, first: Column | int, size: Column | int) -> Column:
+def part_of(words: str, first: Column | int, size: Column | int) -> Column:
     """``size`` words from place ``first`` on, from 1, as one phrase."""
     return F.array_join(F.slice(words, first, size), " ")
 
@@ -247,7 +252,7 @@ def collocations(
     whole = (
         longer.where("size > 2")
         .select("lang", "times", F.explode(F.array(
-            joined("words", 1, F.col("size") - 1), joined("words", 2, F.col("size") - 1))).alias("phrase"))
+            part_of("words", 1, F.col("size") - 1), part_of("words", 2, F.col("size") - 1))).alias("phrase"))
         .groupBy("lang", "phrase").agg(F.max("times").alias("within"))
     )
     kept = longer.join(whole, ["lang", "phrase"], "left").where(
@@ -256,7 +261,7 @@ def collocations(
     cuts = kept.select(
         "lang", "phrase", F.col("times").alias("a"),
         F.explode(F.transform(F.sequence(F.lit(1), F.col("size") - 1), lambda k: F.struct(
-            k.alias("k"), joined("words", 1, k).alias("head"), joined("words", k + 1, F.col("size")).alias("tail"),
+            k.alias("k"), part_of("words", 1, k).alias("head"), part_of("words", k + 1, F.col("size")).alias("tail"),
         ))).alias("cut"),
     ).select("lang", "phrase", "a", "cut.*")
     totals = frequent.where("size = 0").select("lang", F.col("times").alias("n"))
