@@ -25,7 +25,7 @@ two distributed solvers:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -65,6 +65,23 @@ class LinearModel:
         return spark.createDataFrame(rows, "term STRING, position INT, coefficient DOUBLE")
 
 
+def score_with_each(
+    df: DataFrame, models: Iterable[tuple[dict, LinearModel]], label: str, rows: Sequence[Column] | None = None
+) -> DataFrame:
+    """The label and score of every row under each model, tagged by the model's constants, in one scan.
+
+    ``rows`` says for each model which rows it scores; by default all.
+    """
+    models = list(models)
+    scores = F.array(*[
+        F.struct(*[F.lit(value).alias(name) for name, value in tags.items()],
+                 model.score().alias("score"), chosen.alias("_chosen"))
+        for (tags, model), chosen in zip(models, rows or [F.lit(True)] * len(models))
+    ])
+    scored = df.select(_c(label).alias("label"), F.inline(F.filter(scores, lambda one: one["_chosen"])))
+    return scored.drop("_chosen")
+
+
 def coefficient_set(spark: SparkSession, coefficients: DataFrame, set_name: str) -> LinearModel:
     """Load a stored scorer: rows (set_name, position, term, coefficient).
 

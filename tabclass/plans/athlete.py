@@ -19,7 +19,7 @@ from tabclass.operators.linear import coefficient_set, fit_logistic
 from tabclass.operators.ordered import BUCKET
 from tabclass.operators.split import holdout_split
 from tabclass.operators.table import distinct_in_order, missing_counts
-from tabclass.sources import SCHEMAS, read_table
+from tabclass.sources import SCHEMAS, read_csv, read_table
 from tabclass.session import run_dir
 
 KEY = "athlete_id"
@@ -75,6 +75,17 @@ def ingest_athlete_roster(
     return Q.read_valid(spark, out, schema, COLUMNS)
 
 
+def load_roster_csv(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Load the roster from CSV files: typed rows, repeated ones as often as delivered.
+
+    Rows with a field that doesn't fit its column go to a quarantine beside them, with the column's
+    name, the field's text and the whole row.
+    """
+    rows = read_csv(spark, path, SCHEMAS["athlete_roster"])
+    out, schema = Q.write_checked(spark, rows, "load_roster_csv", out_dir)
+    return Q.read_valid(spark, out, schema, COLUMNS)
+
+
 def athlete_sex_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes of the sorted distinct normalised sex values, one row per athlete."""
     df = athletes(spark, data_dir).select(KEY, "sex")

@@ -15,9 +15,9 @@ from tabclass.operators import quality as Q
 from tabclass.operators.metrics import materialize
 from tabclass.operators.selection import FEATURES, FOLD, LABEL, cross_validate, fit_tree, grid_summary
 from tabclass.operators.split import holdout_split, kfold_contiguous, kfold_hashed
-from tabclass.operators.table import tail
+from tabclass.operators.table import drop_columns, tail
 from tabclass.session import run_dir
-from tabclass.sources import read_table
+from tabclass.sources import expand_array, read_table
 
 KEY = "image_id"
 N_PIXELS = 64
@@ -61,6 +61,14 @@ def digit_target_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(KEY, *[(F.col("target") == d).cast("int").alias(str(d)) for d in DIGITS])
 
 
+def digit_pixel_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable images as a flat table: the id, the target and a column for each pixel, row by row."""
+    wide = expand_array(
+        valid_images(spark, data_dir), "pixels", [f"p{i}" for i in range(N_PIXELS)], keep=(KEY, "target", "pixels")
+    )
+    return drop_columns(wide, ["pixels"])
+
+
 def digit_target_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Targets of the five largest image ids, numbered 1..5 in ascending id order."""
     return tail(images(spark, data_dir).select(KEY, "target"), KEY, 5)
@@ -101,7 +109,9 @@ def digit_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _folded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _assembled(kfold_contiguous(valid_images(spark, data_dir), KEY, K))
+    """Usable images with their fold; the pixels stay out of the ranking that assigns it."""
+    images = valid_images(spark, data_dir)
+    return _assembled(images.join(kfold_contiguous(images.select(KEY), KEY, K), KEY))
 
 
 def digit_tree_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +138,7 @@ def digit_tree_best_depth(
     The refitted tree is saved under ``model_dir`` for later scoring.
     """
     grid = grid_search(spark, data_dir).collect()
-    best = sorted(grid, key=lambda r: (-r.mean_accuracy, r.max_depth))[0]
+    best = min(grid, key=lambda r: (r.rank, r.max_depth))
     rows = _assembled(valid_images(spark, data_dir)).persist()
     try:
         model = fit_tree(rows, best.max_depth)

@@ -157,7 +157,8 @@ def score_seed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.stddev_pop("accuracy").alias("std_accuracy"),
     )
     # One row per model: a single-partition rank over a table of model count rows.
-    w = Window.orderBy(F.col("mean_accuracy").desc())
+    # Rounded, as the order of the seeds moves the last digits of equal means.
+    w = Window.orderBy(F.round("mean_accuracy", 12).desc())
     return summary.withColumn("rank", F.rank().over(w).cast("int"))
 
 
@@ -252,3 +253,18 @@ def score_model_comparison_common_cases(
         "model_accuracy",
         (F.col("model_accuracy") - F.col("champion_accuracy")).alias("accuracy_gap"),
     )
+
+
+def score_calibration_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score against the share of positives, per model and tenth of the score range.
+
+    Scores outside 0..1 are no probabilities and are left out; a score on a border belongs to the band
+    above it, and 1 to the last.
+    """
+    events = _events(spark, data_dir).where(F.col("score").between(0, 1))
+    band = sum((F.when(F.col("score") >= k / 10, 1).otherwise(0) for k in range(1, 10)), F.lit(0))
+    return events.groupBy("model_name", band.cast("int").alias("band")).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("score").alias("mean_score"),
+        F.avg(M.is_positive("label").cast("double")).alias("pos_share"),
+    )

@@ -17,7 +17,14 @@ from tabclass.functions import unit_hash
 from tabclass.operators import metrics as M
 from tabclass.operators import quality as Q
 from tabclass.operators.encoding import Dummies, assemble
-from tabclass.operators.linear import FitSpec, LinearModel, coefficient_set, fit_logistic, fit_logistic_many
+from tabclass.operators.linear import (
+    FitSpec,
+    LinearModel,
+    coefficient_set,
+    fit_logistic,
+    fit_logistic_many,
+    score_with_each,
+)
 from tabclass.operators.split import holdout_exact, holdout_split
 from tabclass.operators.table import head, profile
 from tabclass.sources import SCHEMAS, read_table
@@ -231,13 +238,8 @@ def survey_feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFra
     sets = (("all", ANSWERS), ("age_children", ["age", "children"]))
     models = fit_logistic_many(split, [FitSpec(feats, rows="_train") for _, feats in sets], LABEL)
     test = split.where(F.col("is_test"))
-    scored = reduce(
-        DataFrame.unionByName,
-        [
-            test.select(F.lit(name).alias("feature_set"), F.col(LABEL).alias("label"), m.score().alias("score"))
-            for (name, _), m in zip(sets, models)
-        ],
-    )
+    tags = [{"feature_set": name} for name, _ in sets]
+    scored = score_with_each(test, zip(tags, models), LABEL)
     counts = M.score_counts(scored, ["feature_set"])
     auc = M.auc_from_counts(counts, ["feature_set"])
     area = M.curve_area(M.roc_curve(scored, ["feature_set"], counts=counts), ["feature_set"])
@@ -252,10 +254,10 @@ def survey_feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFra
 REGULARISATION = (("l1_c0.01", "l1", 0.01), ("l2_c0.01", "l2", 0.01), ("l2_c1", "l2", 1.0))
 
 
-def survey_regularization_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC area of L1/L2 models (penalised intercept) on raw answers and on age/children levels.
+def _regularised_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(feature_set, setting, label, score) of the test rows under the six models.
 
-    The six models are fitted together, sharing every pass over the training rows.
+    The models are fitted together, sharing every pass over the training rows.
     """
     valid = valid_survey(spark, data_dir)
     dummies = Dummies.fit(valid, ["age", "children"])
@@ -271,25 +273,24 @@ def survey_regularization_comparison(spark: SparkSession, data_dir: str) -> Data
     ]
     specs = [FitSpec(feats, c, pen, True, rows="_train") for _, feats, _, pen, c in jobs]
     models = fit_logistic_many(wide, specs, LABEL)
-    test = wide.where(F.col("is_test"))
-    scored = reduce(
-        DataFrame.unionByName,
-        [
-            test.select(
-                F.lit(fs).alias("feature_set"),
-                F.lit(setting).alias("setting"),
-                F.col(LABEL).alias("label"),
-                model.score().alias("score"),
-            )
-            for (fs, _, setting, _, _), model in zip(jobs, models)
-        ],
-    )
-    auc = M.roc_auc(scored, ["feature_set", "setting"])
+    tags = [{"feature_set": fs, "setting": setting} for fs, _, setting, _, _ in jobs]
+    return score_with_each(wide.where(F.col("is_test")), zip(tags, models), LABEL)
+
+
+def survey_regularization_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC area of L1/L2 models (penalised intercept) on raw answers and on age/children levels."""
+    auc = M.roc_auc(_regularised_scores(spark, data_dir), ["feature_set", "setting"])
     return auc.select(
         "feature_set", "setting", (F.col("n_pos") + F.col("n_neg")).alias("n_test"), "roc_auc"
     )
 
 
+def survey_regularization_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC curves behind ``survey_regularization_comparison``, redundant points removed."""
+    curves = M.roc_curve(_regularised_scores(spark, data_dir), ["feature_set", "setting"])
+    return curves.select("feature_set", "setting", "threshold", "fpr", "tpr")
+
+
 def survey_repeated_holdout(spark: SparkSession, data_dir: str, seeds=range(10)) -> DataFrame:
     """Test accuracy (score > 0.5) of the default model refitted for each split seed.
 
@@ -304,14 +305,7 @@ def survey_repeated_holdout(spark: SparkSession, data_dir: str, seeds=range(10))
         *[(unit_hash(s, KEY) >= TEST_SIZE).alias(f"_r{s}") for s in seeds],
     )
     models = fit_logistic_many(tagged, [FitSpec(ANSWERS, rows=f"_r{s}") for s in seeds], LABEL)
-    scored = reduce(
-        DataFrame.unionByName,
-        [
-            tagged.where(F.col(f"_t{s}")).select(
-                F.lit(s).alias("seed"), F.col(LABEL).alias("label"), m.score().alias("score")
-            )
-            for s, m in zip(seeds, models)
-        ],
-    )
+    tags = [{"seed": s} for s in seeds]
+    scored = score_with_each(tagged, zip(tags, models), LABEL, rows=[F.col(f"_t{s}") for s in seeds])
     acc = M.accuracy(scored, ["seed"], inclusive=False)
     return acc.select(F.col("seed").cast("int"), F.col("n_rows").alias("n_test"), "accuracy")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -14,13 +15,24 @@ from tabclass.operators.table import drop_columns, missing_rows, not_equal, prof
 from tabclass.sources import expand_array, read_csv
 
 
-def test_csv_missing_tokens(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "tokens.csv")
-    with open(path, "w") as f:
-        f.write("id,a,b\n1,NA,1.5\n2,?,\n3,,NaN\n4,x,2\n")
-    df = read_csv(spark, path, "id INT, a STRING, b DOUBLE").orderBy("id").collect()
-    assert [r.a for r in df] == [None, "?", None, "x"]
-    assert [r.b for r in df] == [1.5, None, None, 2.0]
+def test_csv_keeps_text_and_sets_bad_rows_apart(spark, scratch_dir):
+    """The rows are made up to hold quotes, line breaks, tokens and values that don't parse."""
+    path = os.path.join(scratch_dir, "rows.csv")
+    with open(path, "w", newline="") as f:
+        f.write('b,a,id,day\n1.5,NA,1,2020-02-29\n,?,2,\nNaN,"",3,NA\n2," say ""hi"",\nthen go ",4,2021-01-01\n')
+        f.write('tall,x,5,2021-02-30\n1,y,6.5,2021-01-01\n1,z\n1,z,7,2021-01-01,more\n"NaN",nan,8,\n')
+    df = read_csv(spark, path, "id INT, a STRING, b DOUBLE, day DATE")
+    good = sorted(tuple(r)[:4] for r in df.where("quarantine_reason IS NULL").collect())
+    assert good == [
+        (1, None, 1.5, dt.date(2020, 2, 29)), (2, "?", None, None), (3, None, None, None),
+        (4, ' say "hi",\nthen go ', 2.0, dt.date(2021, 1, 1)), (8, "nan", None, None),
+    ]
+    bad = df.where("quarantine_reason IS NOT NULL").select("quarantine_reason", "quarantine_text", "quarantine_row.*")
+    assert sorted(tuple(r) for r in bad.collect() if r.quarantine_reason != "fields") == [
+        ("b", "tall", "tall", "x", "5", "2021-02-30"), ("id", "6.5", "1", "y", "6.5", "2021-01-01")]
+    assert sorted(r.quarantine_text for r in bad.collect() if r.quarantine_reason == "fields") == ["1,z", "1,z,7,2021-01-01,more"]
+    with pytest.raises(ValueError):
+        read_csv(spark, path, "other INT")
 
 
 def test_expand_array_numbers_columns(spark):

@@ -9,7 +9,9 @@ from tabclass.plans import athlete as A
 from tabclass.plans import digits as D
 from tabclass.plans import flower as FL
 from tabclass.plans import income as I
+from tabclass.plans import income_monitoring as IM
 from tabclass.plans import reference_sql, tables
+from tabclass.plans import scores as S
 from tabclass.streaming import scores as SS
 from tabclass.streaming import survey as SV
 from tests.oracle import assert_matches_sql
@@ -20,6 +22,9 @@ CASES = [
     (I.income_label_encode, "income_target_codes", ["record_id", "loaded_at"]),
     (I.income_level_counts, "income_text_levels", ["column_name", "level"]),
     (I.income_standardize, "income_training_zscores", ["record_id"]),
+    (IM.income_feature_drift, "income_feature_drift", ["month", "feature"]),
+    (IM.income_correction_log, "income_corrections", ["record_id", "loaded_at", "column_name"]),
+    (S.score_calibration_by_model, "score_calibration", ["model_name", "band"]),
     (A.ingest_athlete_roster, "clean_athletes", ["athlete_id"]),
     (A.athlete_sex_encode, "athlete_sex_codes", ["athlete_id"]),
     (A.athlete_missing_counts, "athlete_missing_audit", ["n_rows"]),
@@ -32,6 +37,7 @@ CASES = [
     (FL.flower_scoring_accuracy, "flower_fixed_accuracy", ["n_rows"]),
     (D.ingest_digit_images, "valid_digit_images", ["image_id"]),
     (D.digit_target_indicators, "digit_indicator_columns", ["image_id"]),
+    (D.digit_pixel_columns, "digit_pixel_columns", ["image_id"]),
     (D.digit_target_tail, "digit_last_targets", ["image_id"]),
     (D.kfold_assignment, "digit_contiguous_folds", ["image_id"]),
     (D.kfold_shuffled, "digit_hashed_folds", ["image_id"]),
