@@ -22,6 +22,37 @@ ENDPOINT = r"""(?:https?|ftp|ssh|jdbc:[a-z0-9]+|postgres|mysql|mongodb|redis|amq
 SPAN = "array<struct<start:int,end:int,kind:int>>"
 
 
+# Matches are worked through in slices of this many, as each step copies what its slice has found.
+SLICE = 200
+
+
+def let(value: Column, use) -> Column:
+    """``use(value)``, with the value worked out once however often it is named."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def scan(items: Column, start: Column, pass_on, work) -> Column:
+    """Work through ``items`` in order, in time that grows with their number.
+
+    ``pass_on(state, slice)`` gives the state after a slice, beginning with ``start``; and
+    ``work(slice, before, after)`` gives the array of results of one, from the states around it.
+    """
+
+    def cut(items: Column) -> Column:
+        last = F.floor(F.greatest(F.size(items) - 1, F.lit(0)) / SLICE).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * SLICE + 1, SLICE))
+
+    def run(slices: Column) -> Column:
+        states = F.aggregate(
+            slices, F.array(start), lambda done, own: F.concat(done, F.array(pass_on(F.element_at(done, -1), own)))
+        )
+        return let(states, lambda states: F.flatten(F.transform(
+            slices, lambda own, i: work(own, F.get(states, i), F.get(states, i + 1))
+        )))
+
+    return let(items, lambda items: let(cut(items), run))
+
+
 def spans(text: Column, pattern: str, kind: str, maybe: Column, keep=None) -> Column:
     """Spans of all matches in code points; ``keep`` tells by a match's text whether it stays.
 
@@ -36,7 +67,6 @@ def spans(text: Column, pattern: str, kind: str, maybe: Column, keep=None) -> Co
             (keep(match) if keep else F.lit(True)).alias("keep"),
         ),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
 
     def step(done: Column, piece: Column) -> Column:
         begin = done["at"] + piece["gap"]
@@ -45,9 +75,15 @@ def spans(text: Column, pattern: str, kind: str, maybe: Column, keep=None) -> Co
         found = F.when(piece["keep"], F.concat(done["found"], F.array(span))).otherwise(done["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
+    def locate(own: Column, before: Column, _: Column) -> Column:
+        start = F.struct(before.alias("at"), F.array().cast(SPAN).alias("found"))
+        return F.aggregate(own, start, step, lambda done: done["found"])
+
+    def end(before: Column, own: Column) -> Column:
+        return F.aggregate(own, before, lambda at, piece: at + piece["gap"] + piece["size"])
+
     matches = F.filter(pieces, lambda piece: piece["size"].isNotNull())
-    found = F.aggregate(matches, start, step, lambda done: done["found"])
-    return F.when(maybe, found).otherwise(F.array().cast(SPAN))
+    return F.when(maybe, scan(matches, F.lit(0), end, locate)).otherwise(F.array().cast(SPAN))
 
 
 def value_length(pattern: str):
@@ -68,29 +104,40 @@ def linked(parts: Column, reach: int, forwards: bool) -> Column:
     Parts are in order of position, so one pass that remembers the last of either joins them.
     """
     far = -(1 << 30) if forwards else 1 << 30
-    start = F.struct(
-        F.lit(far).alias("secret"), F.lit(far).alias("identifier"),
-        F.array().cast("array<struct<start:int,end:int,kind:int,linked:boolean>>").alias("parts"),
-    )
+    further = F.greatest if forwards else F.least
+
+    def is_secret(part: Column) -> Column:
+        return part["kind"].isin(KINDS.index("assign"), KINDS.index("hex"), KINDS.index("secret"))
+
+    def is_identifier(part: Column) -> Column:
+        return part["kind"].isin(KINDS.index("access"), KINDS.index("identifier"))
+
+    def see(last: Column, part: Column) -> Column:
+        """The furthest edge of a secret and of an identifier so far."""
+        edge = part["end"] if forwards else part["start"]
+        return F.struct(
+            F.when(is_secret(part), further(last["secret"], edge)).otherwise(last["secret"]).alias("secret"),
+            F.when(is_identifier(part), further(last["identifier"], edge))
+            .otherwise(last["identifier"]).alias("identifier"),
+        )
 
     def step(done: Column, part: Column) -> Column:
-        is_secret = part["kind"].isin(KINDS.index("assign"), KINDS.index("hex"), KINDS.index("secret"))
-        is_identifier = part["kind"].isin(KINDS.index("access"), KINDS.index("identifier"))
-        other = F.when(is_secret, done["identifier"]).otherwise(done["secret"])
+        other = F.when(is_secret(part), done["last"]["identifier"]).otherwise(done["last"]["secret"])
         near = part["start"] - other <= reach if forwards else other - part["end"] <= reach
-        edge = part["end"] if forwards else part["start"]
-        further = F.greatest if forwards else F.least
         return F.struct(
-            F.when(is_secret, further(done["secret"], edge)).otherwise(done["secret"]).alias("secret"),
-            F.when(is_identifier, further(done["identifier"], edge))
-            .otherwise(done["identifier"]).alias("identifier"),
+            see(done["last"], part).alias("last"),
             F.concat(done["parts"], F.array(F.struct(
                 part["start"].alias("start"), part["end"].alias("end"), part["kind"].alias("kind"),
                 (part["linked"] | near).alias("linked"),
             ))).alias("parts"),
         )
 
-    return F.aggregate(parts, start, step, lambda done: done["parts"])
+    def mark(own: Column, before: Column, _: Column) -> Column:
+        none = F.array().cast("array<struct<start:int,end:int,kind:int,linked:boolean>>")
+        return F.aggregate(own, F.struct(before.alias("last"), none.alias("parts")), step, lambda done: done["parts"])
+
+    start = F.struct(F.lit(far).alias("secret"), F.lit(far).alias("identifier"))
+    return scan(parts, start, lambda last, own: F.aggregate(own, last, see), mark)
 
 
 def find_secrets(documents: DataFrame, reach: int = 200, name: str = "secrets") -> DataFrame:
@@ -106,23 +153,26 @@ def find_secrets(documents: DataFrame, reach: int = 200, name: str = "secrets")
     assigned = has_any(lower, ("passw", "secret", "token", "api_key", "apikey"))
     named = has_any(lower, ("user", "login", "client", "account", "access"))
     length = value_length(ASSIGN)
-    base = documents.withColumn("_parts", F.concat(
+    parts = F.concat(
         spans(text, ASSIGN, "assign", assigned, lambda match: length(match) >= 12),
         spans(text, ACCESS, "access", F.contains(text, F.lit("AKIA"))),
         spans(text, HEX, "hex", text.rlike("(?<![0-9a-f])" + HEX)),
         spans(text, ASSIGN, "secret", assigned, lambda match: length(match) < 12),
         spans(text, IDENTIFIER, "identifier", named),
         spans(text, ENDPOINT, "endpoint", F.contains(text, F.lit("://"))),
-    ))
-    parts = F.transform(F.array_sort("_parts"), lambda part: F.struct(
+    )
+    kept = F.struct(*[F.col(f"`{column}`") for column in documents.columns if column != name])
+    rows = documents.select(kept.alias("row"), parts.alias("parts"))
+    parts = F.transform(F.array_sort("parts"), lambda part: F.struct(
         part["start"].alias("start"), part["end"].alias("end"), part["kind"].alias("kind"),
         F.lit(False).alias("linked"),
     ))
     both_ways = F.reverse(linked(F.reverse(linked(parts, reach, True)), reach, False))
     reported = F.filter(both_ways, lambda part: part["linked"] | (part["kind"] < len(BASE)))
-    return base.withColumn(name, F.transform(reported, lambda part: F.struct(
+    found = F.transform(reported, lambda part: F.struct(
         part["start"].alias("start"), part["end"].alias("end"), part["kind"].alias("kind")
-    ))).drop("_parts")
+    ))
+    return rows.select("row.*", found.alias(name))
 
 
 def listed(found: Column) -> Column:
@@ -134,21 +184,35 @@ def listed(found: Column) -> Column:
 
 def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
     """Put ``mask`` in place of every secret in ``text``; texts without secrets stay as they are."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"])
-        fresh = span["start"] >= done["at"]  # else it overlaps one that is masked already
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(done["text"], gap, F.lit(mask))).otherwise(done["text"]).alias("text"),
-        )
-
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
-
-    masked = F.when(F.size("_secrets") > 0, F.aggregate("_secrets", start, step, finish)).otherwise(F.col("text"))
-    return find_secrets(documents, name="_secrets").withColumn("text", masked).drop("_secrets")
+    columns = [F.col(f"document.`{name}`").alias(name) for name in documents.columns]
+    found = find_secrets(documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"), "text"))
+
+    def end(at: Column, own: Column) -> Column:
+        return F.greatest(at, F.array_max(F.transform(own, lambda span: span["end"])))
+
+    def write(own: Column, before: Column, after: Column) -> Column:
+        """What lies between the slice's secrets, and masks, as parts of a text."""
+
+        def step(part: Column):
+            def add(done: Column, span: Column) -> Column:
+                gap = F.substring(part, done["at"] - before + 1, span["start"] - done["at"])
+                fresh = span["start"] >= done["at"]  # else it overlaps one that is masked already
+                return F.struct(
+                    F.greatest(done["at"], span["end"]).alias("at"),
+                    F.when(fresh, F.concat(done["texts"], F.array(gap, F.lit(mask)))).otherwise(done["texts"]).alias("texts"),
+                )
+
+            return add
+
+        start = F.struct(before.alias("at"), F.array().cast("array<string>").alias("texts"))
+        part = F.array(F.substring(F.col("text"), before + 1, after - before))  # cut out once for the whole slice
+        return F.flatten(F.transform(part, lambda own_text: F.aggregate(own, start, step(own_text), lambda done: done["texts"])))
+
+    last = F.array_max(F.transform("secrets", lambda span: span["end"]))
+    rest = F.substring(F.col("text"), last + 1, F.length("text"))
+    masked = F.concat(F.array_join(scan(F.col("secrets"), F.lit(0), end, write), ""), rest)
+    text = F.when(F.size("secrets") > 0, masked).otherwise(F.col("text")).alias("text")
+    return found.select(*[text if name == "text" else column for name, column in zip(documents.columns, columns)])
 
 
 def scan_documents(documents: DataFrame) -> DataFrame:
