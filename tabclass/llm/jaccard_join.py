@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.llm.components import connected_components
@@ -27,79 +28,98 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(found[start:stop])
 
 
-def frequent_cells(texts: DataFrame, size: int) -> np.ndarray:
-    """A bit for each cell: whether clearly more texts than usual have an n-gram in it.
+class Frequencies(NamedTuple):
+    """How many texts have an n-gram in each cell, on a scale of eight steps a doubling."""
 
-    Counted over all texts.  However many there are, the result has the same size; with more texts
+    classes: np.ndarray
+    often: int  # from this class on, clearly more texts than usual
+
+    def of(self, found: np.ndarray) -> np.ndarray:
+        return self.classes[found % np.uint64(CELLS)]
+
+
+def classed(counts: np.ndarray) -> np.ndarray:
+    return np.floor(8 * np.log2(counts + 1)).astype(np.uint8)
+
+
+def count_cells(texts: DataFrame, size: int) -> Frequencies:
+    """Frequencies of n-grams by their hashes, counted over all texts.
+
+    However many there are, the result has the same size.  With more texts more n-grams share a cell, and
     the line between rare and frequent rises, which costs time and never links.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(CELLS, np.uint16)
+        cells = np.zeros(CELLS, np.uint32)
         for batch in batches:
             for found in shingle_sets(batch["text"], size):
                 cells[found % np.uint64(CELLS)] += 1  # one text's n-grams are distinct
         pack = zstandard.ZstdCompressor(level=1).compress
         for part, piece in enumerate(cells.reshape(PARTS, -1)):
-            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "cells": [pack(piece.tobytes())]})
+            yield pa.RecordBatch.from_pydict({
+                "part": pa.array([part], pa.int32()), "total": [int(piece.sum())], "cells": [pack(piece.tobytes())],
+            })
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             for part, packed in zip(batch["part"].to_pylist(), batch["cells"].to_pylist()):
-                piece = np.frombuffer(unpack(packed), np.uint16)
+                piece = np.frombuffer(unpack(packed), np.uint32)
                 sums[part] = sums[part] + piece if part in sums else piece.astype(np.int64)
         for part, cells in sums.items():
-            usual = cells.mean()
-            bits = np.packbits(cells > usual + 6 * usual**0.5 + 16).tobytes()
-            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "cells": [bits]})
+            yield pa.RecordBatch.from_pydict({
+                "part": pa.array([part], pa.int32()), "total": [int(cells.sum())], "cells": [classed(cells).tobytes()],
+            })
 
-    schema = "part int, cells binary"
-    sums = texts.mapInArrow(count, schema).repartition(PARTS, "part").mapInArrow(add, schema)
-    rows = sorted(sums.collect())
-    return np.frombuffer(b"".join(row["cells"] for row in rows), np.uint8) if rows else np.zeros(CELLS // 8, np.uint8)
+    schema = "part int, total long, cells binary"
+    rows = sorted(texts.mapInArrow(count, schema).repartition(PARTS, "part").mapInArrow(add, schema).collect())
+    classes = np.frombuffer(b"".join(row["cells"] for row in rows), np.uint8) if rows else np.zeros(CELLS, np.uint8)
+    usual = sum(row["total"] for row in rows) / CELLS
+    return Frequencies(classes, int(classed(np.array(usual + 6 * usual**0.5 + 16))))
 
 
-def prefix(found: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, int, int]:
+def prefix(found: np.ndarray, frequencies: Frequencies, percent: int) -> tuple[np.ndarray, int, int]:
     """Signatures of a set, of which it shares one at least with every set similar enough.
 
-    Tokens have one order for all sets: rare ones first, each class by hash.  A similar set lacks x
+    Tokens have one order for all sets: the rarest first, equally frequent ones by hash.  So texts that
+    share only a common passage meet in none, unless they hold little else.  A similar set lacks x
     tokens and adds y where x + t y <= (1 - t) n.  Rare tokens are signatures alone, and a missing one
     costs one signature.  Frequent tokens count in pairs of neighbours, of which a missing token breaks
     two and an added one breaks one.  So the prefix is long enough once the rare ones and half the
     pairs are more than (1 - t) n.  Returns the signatures and how many are single and paired.
     """
-    cell = found % np.uint64(CELLS)
-    often = (frequent[cell >> np.uint64(3)] >> (np.uint64(7) - (cell & np.uint64(7))).astype(np.uint8)) & 1 == 1
+    classes = frequencies.of(found)
+    order = np.argsort(classes, kind="stable")
+    found, rare = found[order], int((classes < frequencies.often).sum())
     budget = (100 - percent) * len(found)
-    single = found[~often][: budget // 100 + 1]
+    single = found[:rare][: budget // 100 + 1]
     pairs = 0
     if 100 * len(single) <= budget:
         pairs = (2 * (budget - 100 * len(single))) // 100 + 1
-    common = found[often][: pairs + 1] if pairs else found[:0]
+    common = found[rare:][: pairs + 1] if pairs else found[:0]
     paired = mix(common[:-1] * np.uint64(0x9E3779B97F4A7C15) + common[1:])
     one = np.uint64(1)
     return np.concatenate((single & ~one, paired | one)), len(single), len(paired)
 
 
 def parities(found: np.ndarray) -> np.ndarray:
-    """256 bits in four numbers: whether an odd number of n-grams falls on each.
+    """1,024 bits in 16 numbers: whether an odd number of n-grams falls on each.
 
     Two sets differ in as many n-grams at least as their bits differ in places.
     """
-    odd = np.bincount((found >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+    odd = np.bincount((found >> np.uint64(54)).astype(np.int64), minlength=1024) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def signatures(documents: DataFrame, frequent: np.ndarray, size: int, percent: int) -> DataFrame:
+def signatures(documents: DataFrame, frequencies: Frequencies, size: int, percent: int) -> DataFrame:
     """(doc_id, n, digest, parities, signatures, how many are single and paired) of every row."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for found in shingle_sets(batch["text"], size):
-                signs, single, paired = prefix(found, frequent, percent)
+                signs, single, paired = prefix(found, frequencies, percent)
                 digest = blake2b(found.tobytes(), digest_size=16).digest()
                 rows.append((len(found), digest, signs.view(np.int64), single, paired, parities(found)))
             ends = np.cumsum([0] + [len(row[2]) for row in rows])
@@ -194,8 +214,8 @@ def similar_groups(documents: DataFrame, size: int = 4, percent: int = 85) -> Da
     signature and are still apart are compared with each other, so no link is lost.
     """
     texts = documents.select("doc_id", "text")
-    frequent = frequent_cells(texts.select("text"), size)
-    signed = written(signatures(texts, frequent, size, percent), "jaccard-signatures")
+    frequencies = count_cells(texts.select("text"), size)
+    signed = written(signatures(texts, frequencies, size, percent), "jaccard-signatures")
     filled = signed.where("n > 0")
     names = filled.groupBy("digest").agg(F.min("doc_id").alias("set_id"))
     members = written(
@@ -204,13 +224,9 @@ def similar_groups(documents: DataFrame, size: int = 4, percent: int = 85) -> Da
     first = members.where("doc_id = set_id").select("doc_id").distinct()
     sets = filled.join(first, "doc_id", "left_semi")
 
-    same = Window.partitionBy("sign")
+    signs = sets.select("doc_id", F.explode("signs").alias("sign"))
     met = written(
-        sets.select("doc_id", F.explode("signs").alias("sign"))
-        .withColumn("times", F.count("*").over(same))
-        .where("times > 1")
-        .select("sign", "doc_id"),
-        "jaccard-met",
+        signs.join(signs.groupBy("sign").count().where("count > 1"), "sign").select("sign", "doc_id"), "jaccard-met"
     )
     paired = F.sum(F.col("sign").bitwiseAND(1)).alias("same_paired")
     single = F.sum(1 - F.col("sign").bitwiseAND(1)).alias("same_single")
@@ -233,11 +249,9 @@ def similar_groups(documents: DataFrame, size: int = 4, percent: int = 85) -> Da
     alone = sets.join(met.groupBy("doc_id").agg(single), "doc_id").select(
         "doc_id", "n", (F.col("single") - F.col("same_single")).alias("alone")
     )
-    shared = written(
-        met.join(alone, "doc_id")
-        .withColumn("usual", F.min(F.struct("alone", "doc_id", "n")).over(same)),
-        "jaccard-shared",
-    )
+    shared = met.join(alone, "doc_id")
+    usual = shared.groupBy("sign").agg(F.min(F.struct("alone", "doc_id", "n")).alias("usual"))
+    shared = written(shared.join(usual, "sign"), "jaccard-shared")
     to_usual = (
         shared.where((F.col("doc_id") != F.col("usual.doc_id")) & fit("", "usual."))
         .groupBy(F.col("usual.doc_id").alias("a"), F.col("doc_id").alias("b"))
@@ -253,7 +267,7 @@ def similar_groups(documents: DataFrame, size: int = 4, percent: int = 85) -> Da
     placed = placed.join(apart.where("low != high"), "sign").drop("low", "high")
     placed = written(placed.join(sets.select("doc_id", "odd"), "doc_id"), "jaccard-apart")
     differ = sum(
-        F.bit_count(F.col("x.odd")[i].bitwiseXOR(F.col("y.odd")[i])) for i in range(4)
+        F.bit_count(F.col("x.odd")[i].bitwiseXOR(F.col("y.odd")[i])) for i in range(16)
     )
     between = (
         placed.alias("x")
