@@ -26,7 +26,10 @@ def bound_batches(spark: SparkSession, most_rows: int = 1000) -> None:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str, threshold: float = 0.3) -> DataFrame:
-    """Drop documents that score ``threshold`` or more under a model of all labels."""
+    """Drop documents that score ``threshold`` or more under a model of all labels.
+
+    Null and empty texts are scored as texts without a toxic sentence.
+    """
     bound_batches(spark)
     model = toxicity.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     toxic = toxicity.score(docs.select("text", F.struct(*docs.columns).alias("document")), model)
@@ -40,25 +43,30 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     null; the keys are written with the rows, since they could differ if they were made again.
     """
     bound_batches(spark)
-    keyed = written(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-rows")
-    groups = jaccard_join.similar_groups(keyed.select(F.col("_row").alias("doc_id"), "text"), size=5, percent=80)
+    document = F.struct(*[F.col(f"`{name}`") for name in docs.columns])
+    keyed = written(
+        docs.select(F.monotonically_increasing_id().alias("row"), document.alias("document")), "corpus-rows"
+    )
+    texts = keyed.select(F.col("row").alias("doc_id"), F.col("document.text").alias("text"))
+    groups = jaccard_join.similar_groups(texts, size=5, percent=80)
     members = written(
-        groups.select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row"),
+        groups.select(F.col("doc_id").alias("row"), "component_id")
+        .join(keyed.select("row", F.col("document.doc_id").alias("doc_id")), "row"),
         "corpus-groups",
     )
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    stays = members.groupBy("component_id").agg(first["_row"].alias("stays"), F.count("*").alias("rows"))
-    copies = members.join(stays.where("rows > 1"), "component_id").where("_row != stays").select("_row")
-    return keyed.join(copies, "_row", "left_anti").select(*docs.columns)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    stays = members.groupBy("component_id").agg(first["row"].alias("stays"), F.count("*").alias("rows"))
+    copies = members.join(stays.where("rows > 1"), "component_id").where("row != stays").select("row")
+    return keyed.join(copies, "row", "left_anti").select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask secrets in the texts, and count their characters anew."""
+    """Mask secrets in the texts, and count their characters anew; null and empty texts stay."""
     return credentials.mask_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the tokens of every document in sequences of 2048."""
+    """Place the tokens of every document in sequences of 2048; one without text is its end token alone."""
     bound_batches(spark)
     return packing.pack_documents(docs, packing.tokenizer_file())
 
