@@ -92,8 +92,10 @@ def fit(
     if len(np.unique(labels)) < 2 or not words_done:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -8.0)
     first, starts = np.concatenate(first), np.concatenate(starts)
-    known, place = np.unique(np.concatenate(found), return_inverse=True)
-    place = place.reshape(words_done, -1)
+    # The sample's words are many: places are looked up part by part, in half the bytes of a hash.
+    known = np.unique(np.concatenate(found))
+    place = np.concatenate([np.searchsorted(known, part).astype(np.int32) for part in found])
+    found.clear()
     of_text, of_feature = np.divmod(np.unique(np.concatenate(rows)[:, None] * len(known) + place), len(known))
     toxic = labels.astype(bool)
     marked = np.bincount(of_feature[toxic[of_text]], minlength=len(known))
@@ -103,8 +105,8 @@ def fit(
 
     # Rows of this matrix are sentences; it holds how often each has each feature.
     sentence = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, words_done)))
-    cells = np.repeat(sentence, place.shape[1]) * (len(known) + 1) + place.ravel()
-    cells, times = np.unique(cells[place.ravel() < len(known)], return_counts=True)
+    word, stem = np.nonzero(place < len(known))
+    cells, times = np.unique(sentence[word] * (len(known) + 1) + place[word, stem], return_counts=True)
     row, column = np.divmod(cells, len(known) + 1)
     text = np.repeat(np.arange(len(labels)), np.diff(first))
     bare = np.bincount(row, minlength=len(starts)) == 0
