@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabclass.llm.hash_bits import BITS, collect_bits, has_bit
 from tabclass.llm.storage import written
 from tabclass.llm.words import find_words, hash_spans, mix, text_batches
 
@@ -26,9 +28,6 @@ MARKS[[*b".,;:!?", 10, 11, 12, 13]] = True
 BREAKS = MARKS.copy()
 BREAKS[[9, 32]] = True
 
-# Candidates are passed on as bits of their hashes.  Further phrases that share a bit are counted too.
-BITS = 1 << 26
-
 
 # Turns separators into blanks and A-Z into a-z.
 PLAIN = bytes(32 if BREAKS[byte] else byte + 32 if 65 <= byte <= 90 else byte for byte in range(256))
@@ -166,10 +165,7 @@ def candidate_bits(texts: DataFrame, support: int, longest: int, lang_bytes: dic
                 bits = np.bitwise_or.reduceat(np.uint64(1) << (bits & np.uint64(63)), first) if len(first) else bits
                 yield pa.RecordBatch.from_pydict({"slot": slots[first], "bits": bits.view(np.int64)})
 
-    united = texts.mapInArrow(mine, "slot int, bits long").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
-    numbers = np.zeros(BITS // 64, np.int64)
-    numbers[united["slot"].to_numpy()] = united["bits"].to_numpy()
-    return numbers.view(np.uint8)
+    return collect_bits(texts.mapInArrow(mine, "slot int, bits long"))
 
 
 def frequent_phrases(
@@ -192,10 +188,6 @@ def frequent_phrases(
     langs = np.array(list(lang_bytes), object)
     bits = candidate_bits(texts, support, longest, lang_bytes, shard_words)
 
-    def candidate(codes: np.ndarray) -> np.ndarray:
-        slot = codes % np.uint64(BITS)
-        return bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 == 1
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in read_shards(batches, support, lang_bytes, shard_words):
             totals = np.bincount(shard.lang, minlength=len(langs))
@@ -204,7 +196,7 @@ def frequent_phrases(
                 "size": np.zeros(len(langs), np.int32), "times": totals.astype(np.int64),
                 "phrase": pa.nulls(len(langs), pa.string()),
             })
-            for found in count_phrases(shard, longest, candidate):
+            for found in count_phrases(shard, longest, partial(has_bit, bits)):
                 # A frequent phrase reaches the lowered support in one shard at least, which spells it.
                 spelled = found.times >= shard.support[shard.lang[found.places]]
                 for start in range(0, len(found.codes), 1 << 16):

@@ -8,11 +8,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.llm.components import connected_components
+from tabclass.llm.hash_bits import BITS, collect_bits, has_bit
 from tabclass.llm.storage import written
 from tabclass.llm.words import hash_words, mix, shingles, text_batches
 
@@ -224,10 +226,26 @@ def similar_groups(documents: DataFrame, size: int = 4, percent: int = 85) -> Da
     first = members.where("doc_id = set_id").select("doc_id").distinct()
     sets = filled.join(first, "doc_id", "left_semi")
 
-    signs = sets.select("doc_id", F.explode("signs").alias("sign"))
-    met = written(
-        signs.join(signs.groupBy("sign").count().where("count > 1"), "sign").select("sign", "doc_id"), "jaccard-met"
+    repeated = written(
+        sets.select(F.explode("signs").alias("sign")).groupBy("sign").count().where("count > 1").select("sign"),
+        "jaccard-repeated",
     )
+    # Most signatures stand alone.  A filter of fixed size drops them before the join.
+    bit = F.pmod("sign", F.lit(BITS))
+    bits = collect_bits(repeated.select(
+        F.shiftright(bit, 6).cast("int").alias("slot"),
+        F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int")).alias("bits"),
+    ))
+
+    @F.arrow_udf("array<long>")
+    def maybe_repeated(signs: pa.Array) -> pa.Array:
+        values, ends = signs.flatten().to_numpy().view(np.uint64), np.cumsum(pc.list_value_length(signs))
+        kept = has_bit(bits, values)
+        ends = np.concatenate(([0], np.cumsum(kept)))[np.concatenate(([0], ends))]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[kept].view(np.int64)))
+
+    signs = sets.select("doc_id", F.explode(maybe_repeated("signs")).alias("sign"))
+    met = written(signs.join(repeated, "sign").select("sign", "doc_id"), "jaccard-met")
     paired = F.sum(F.col("sign").bitwiseAND(1)).alias("same_paired")
     single = F.sum(1 - F.col("sign").bitwiseAND(1)).alias("same_single")
 
