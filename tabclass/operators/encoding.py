@@ -1,10 +1,11 @@
 """Feature encoding: label codes, level indicators, sparse one-hot, scaling, assembly.
 
-Encoders that learn something (a vocabulary, means and deviations) have a
-``fit`` step that runs one aggregate job and keeps only model-sized state on
-the driver -- level lists and moments -- and a ``transform`` that is a single
-projection.  Vocabularies are sorted in the column's own type, so numeric codes
-sort numerically, and text sorts by code point.
+Indicators and scaling have a ``fit`` step that runs one aggregate job and keeps
+only what the output's columns need on the driver -- level names and moments --
+and a ``transform`` that is a single projection.  Codes and sparse positions come
+from a table of ranked values that is joined back, so a vocabulary may be as large
+as the data.  Values are sorted in the column's own type: numbers numerically, text
+by code point.
 """
 
 from __future__ import annotations
@@ -13,13 +14,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest vocabulary (all columns together) an indicator encoder will build;
-# wider encodings belong in a sparse vector (see one_hot_positions).
-MAX_LEVELS = 5_000
+from tabclass.operators.ordered import sorted_positions
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -60,18 +59,14 @@ def _parse(level: str, dtype: T.DataType):
     return level
 
 
-def fit_levels(
-    df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS
-) -> dict[str, list]:
-    """Sorted distinct non-NULL levels of each column (one job, size-checked)."""
+def fit_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list]:
+    """Sorted distinct non-NULL levels of each column, in one job.
+
+    Each becomes a column of the output; :func:`one_hot_positions` suits columns of too many levels for that.
+    """
     counts = level_counts(df, columns).where(F.col("level").isNotNull())
-    rows = counts.select("column_name", "level").limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(
-            f"more than {max_levels} levels in {list(columns)}; use one_hot_positions instead"
-        )
     levels: dict[str, list] = {c: [] for c in columns}
-    for r in rows:
+    for r in counts.select("column_name", "level").collect():
         levels[r.column_name].append(_parse(r.level, df.schema[r.column_name].dataType))
     return {c: sorted(v) for c, v in levels.items()}
 
@@ -88,8 +83,8 @@ class Dummies:
     levels: dict[str, list]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> "Dummies":
-        return cls(fit_levels(df, columns, max_levels))
+    def fit(cls, df: DataFrame, columns: Sequence[str]) -> "Dummies":
+        return cls(fit_levels(df, columns))
 
     def labels(self) -> list[str]:
         """``column_level`` of every indicator, as spelled in the data."""
@@ -117,64 +112,49 @@ class Dummies:
         return df.select(*[_c(k) for k in keep], *self.indicators(self.names(keep)))
 
 
-def dummies_auto(df: DataFrame, max_levels: int = MAX_LEVELS) -> DataFrame:
+def dummies_auto(df: DataFrame) -> DataFrame:
     """Every text column becomes indicators; other columns come first, unchanged."""
     text = [c for c in df.columns if is_text(df, c)]
     other = [c for c in df.columns if c not in text]
-    return Dummies.fit(df, text, max_levels).transform(df, keep=other)
+    return Dummies.fit(df, text).transform(df, keep=other)
 
 
-def label_encode(df: DataFrame, column: str, normalised: Column, code_col: str) -> DataFrame:
-    """Codes 0..K-1 for the sorted distinct values of ``normalised`` (NULL stays NULL).
+def label_encode(df: DataFrame, normalised: Column, code_col: str) -> DataFrame:
+    """Codes 0..K-1 for the sorted distinct values of ``normalised`` (NULL stays NULL)."""
+    keyed = df.withColumn("_value", normalised)
+    values = keyed.select("_value").na.drop().distinct()
+    codes = sorted_positions(values, [F.col("_value")], "_code")
+    return keyed.join(codes, "_value", "left").select(*[_c(c) for c in df.columns], F.col("_code").cast("int").alias(code_col))
 
-    The vocabulary is collected once (size-checked) and applied as a literal map.
-    """
-    vocab_rows = (
-        df.select(normalised.alias("_v")).where(F.col("_v").isNotNull()).distinct()
-        .limit(MAX_LEVELS + 1).collect()
-    )
-    if len(vocab_rows) > MAX_LEVELS:
-        raise ValueError(f"more than {MAX_LEVELS} distinct values in {column}")
-    vocab = sorted(r._v for r in vocab_rows)
-    if not vocab:
-        return df.withColumn(code_col, F.lit(None).cast("int"))
-    mapping = F.create_map(*[x for i, v in enumerate(vocab) for x in (F.lit(v), F.lit(i))])
-    return df.withColumn(code_col, F.element_at(mapping, normalised).cast("int"))
-
-
-def one_hot_positions(
-    df: DataFrame, key: str, columns: Sequence[str]
-) -> DataFrame:
+
+def one_hot_positions(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Sparse one-hot: ``active`` holds, per column, offset + rank of the row's level.
 
     Each column's distinct values (NULL last, as a level) are ranked in the
     column's own type; offsets are the level counts of the earlier columns and
-    ``width`` is the total.  Levels join back by value (null-safe); Spark
-    broadcasts a vocabulary only when its measured size allows, and otherwise
-    shuffle-joins it, so any vocabulary size works.
+    ``width`` is the total.  One sort of all columns' levels, column by column, gives
+    offset and rank in one number.  Levels join back by value (null-safe); Spark
+    broadcasts a vocabulary only when its measured size allows.
     """
-    out = df.select(_c(key), *[_c(c) for c in columns])
-    vocabs = []
-    for i, c in enumerate(columns):
-        distinct = df.select(_c(c).alias("_v")).distinct()
-        # one row per level of one column: bounded by the vocabulary, not the table
-        ranked = distinct.withColumn(
-            f"_r{i}", (F.row_number().over(Window.orderBy(F.col("_v").asc_nulls_last())) - 1).cast("int")
+    slots = [f"_v{i}" for i in range(len(columns))]
+    # one struct per column, which holds that column's value in its own slot
+    levels = F.array(*[
+        F.struct(
+            F.lit(i).alias("_column"),
+            *[(_c(c) if i == j else F.lit(None).cast(df.schema[c].dataType)).alias(slot)
+              for j, (c, slot) in enumerate(zip(columns, slots))],
         )
-        vocabs.append(ranked)
-    sizes_df = None
-    for i, v in enumerate(vocabs):
-        part = v.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
-        sizes_df = part if sizes_df is None else sizes_df.unionByName(part)
-    sizes = {r.i: int(r.n) for r in sizes_df.collect()}
-    offsets, total = [], 0
-    for i in range(len(columns)):
-        offsets.append(total)
-        total += sizes[i]
-    for i, (c, v) in enumerate(zip(columns, vocabs)):
-        out = out.join(v, _c(c).eqNullSafe(v["_v"]), "inner").drop("_v")
-    active = F.array(*[(F.col(f"_r{i}") + F.lit(offsets[i])).cast("int") for i in range(len(columns))])
-    return out.select(_c(key), active.alias("active"), F.lit(total).cast("int").alias("width"))
+        for i in range(len(columns))
+    ])
+    distinct = df.select(F.inline(levels)).distinct()
+    ranked = sorted_positions(distinct, [F.col("_column"), *[F.col(slot).asc_nulls_last() for slot in slots]], "_rank")
+    width = ranked.count()
+    out = df.select(_c(key), *[_c(c) for c in columns])
+    for i, (c, slot) in enumerate(zip(columns, slots)):
+        vocabulary = ranked.where(F.col("_column") == i).select(slot, F.col("_rank").cast("int").alias(f"_r{i}"))
+        out = out.join(vocabulary, _c(c).eqNullSafe(F.col(slot))).drop(slot)
+    active = F.array(*[F.col(f"_r{i}") for i in range(len(columns))])
+    return out.select(_c(key), active.alias("active"), F.lit(width).cast("int").alias("width"))
 
 
 @dataclass

@@ -4,34 +4,44 @@ An exact kernel SVM needs the n x n kernel matrix, which no cluster can hold at
 scale.  Following Rahimi and Recht (2007), x is mapped to
 ``z(x) = sqrt(2 / D) * cos(W x + b)`` with ``W ~ N(0, 2 * gamma * I)`` and
 ``b ~ U(0, 2 pi)``, so that ``z(x).z(x')`` approximates ``exp(-gamma |x - x'|^2)``
-with error shrinking as 1/sqrt(D).  A linear soft-margin SVM (MLlib ``LinearSVC``,
-hinge loss, ``regParam = 1 / (C * n)``) is then trained on z(x).
-
-The mapping is a vectorised Pandas UDF: one matrix product per Arrow batch.  W
-and b are seeded, so the features are repeatable; they are D x d numbers,
-independent of the row count.
+with error shrinking as 1/sqrt(D).  A linear soft-margin SVM is then trained on z(x):
+it minimises ``0.5 |w|^2 + C * sum(hinge loss)``, with the hinge's corner rounded off
+within ``CORNER`` of the margin so that it has a slope everywhere.
+
+Only the original features are cached, as blocks of numbers.  Every pass maps them anew,
+one matrix product per block, and Spark adds up D + 2 numbers of each: its part of the
+gradient and of the loss.  The driver picks the next point from those sums (L-BFGS).  W and b are
+seeded, so the features are repeatable; they are D x d numbers, independent of the row count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LinearSVC, LinearSVCModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tabclass.operators.linear import spread
 
+CORNER = 0.1
+
 
 def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+def _blocks(rows: Iterable[Row], most_rows: int = 10_000) -> Iterator[np.ndarray]:
+    """Rows as matrices of at most ``most_rows`` rows."""
+    rows = iter(rows)
+    while block := list(islice(rows, most_rows)):
+        yield np.array(block, dtype=float)
+
+
 @dataclass
 class FourierFeatures:
     weights: np.ndarray  # D x d
@@ -44,35 +54,74 @@ class FourierFeatures:
         b = rng.uniform(0.0, 2.0 * np.pi, size=n_components)
         return cls(w, b)
 
-    def column(self, features: Column) -> Column:
-        w, b = self.weights, self.offsets
-        scale = np.sqrt(2.0 / w.shape[0])
-
-        @F.pandas_udf(T.ArrayType(T.DoubleType()))
-        def fourier(xs: pd.Series) -> pd.Series:
-            if len(xs) == 0:
-                return pd.Series([], dtype=object)
-            x = np.stack(xs.to_numpy()).astype(float)
-            z = scale * np.cos(x @ w.T + b)
-            return pd.Series(list(z))
-
-        return fourier(features)
+    def of(self, x: np.ndarray) -> np.ndarray:
+        """The features of every row of ``x``."""
+        return np.sqrt(2.0 / len(self.offsets)) * np.cos(x @ self.weights.T + self.offsets)
 
 
 @dataclass
 class RbfSvm:
     fourier: FourierFeatures
-    model: LinearSVCModel
+    weights: np.ndarray
+    intercept: float
     terms: list[str]
 
+    def margin(self) -> Column:
+        """Signed distance from the boundary; above 0 for class 1."""
+        fourier, weights, intercept = self.fourier, self.weights, self.intercept
+
+        @F.pandas_udf("double")
+        def margin(xs: pd.Series) -> pd.Series:
+            if xs.empty:
+                return pd.Series([], dtype=float)
+            return pd.Series(fourier.of(np.stack(xs.to_numpy()).astype(float)) @ weights + intercept)
+
+        return margin(F.array(*[_c(t).cast("double") for t in self.terms]))
+
     def predict(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """``df`` with ``predicted`` (0/1) added to the ``keep`` columns."""
-        x = F.array(*[_c(t).cast("double") for t in self.terms])
-        feats = df.select(
-            *[_c(k) for k in keep], array_to_vector(self.fourier.column(x)).alias("features")
-        )
-        out = self.model.transform(feats)
-        return out.select(*[_c(k) for k in keep], F.col("prediction").cast("int").alias("predicted"))
+        return df.select(*[_c(k) for k in keep], (self.margin() > 0).cast("int").alias("predicted"))
+
+
+def rounded_hinge(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Loss and its slope by shortfall, for rows at ``margin`` on the right side of the boundary."""
+    short = 1.0 - margin
+    near = np.clip(short + CORNER, 0.0, 2.0 * CORNER)
+    return near**2 / (4.0 * CORNER) + np.maximum(short - CORNER, 0.0), near / (2.0 * CORNER)
+
+
+def minimise(
+    evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], w: np.ndarray, max_iter: int, tol: float, memory: int = 10
+) -> np.ndarray:
+    """L-BFGS with step halving, until a step lowers the value by less than ``tol`` of it."""
+    value, gradient = evaluate(w)
+    pairs: list[tuple[np.ndarray, np.ndarray]] = []
+    for _ in range(max_iter):
+        direction, shares = -gradient, []
+        for moved, turned in reversed(pairs):
+            shares.append(moved @ direction / (moved @ turned))
+            direction = direction - shares[-1] * turned
+        if pairs:
+            moved, turned = pairs[-1]
+            direction = direction * (moved @ turned) / (turned @ turned)
+        for (moved, turned), share in zip(pairs, reversed(shares)):
+            direction = direction + (share - turned @ direction / (moved @ turned)) * moved
+        size = 1.0
+        while True:
+            trial = w + size * direction
+            new_value, new_gradient = evaluate(trial)
+            if new_value <= value + 1e-4 * size * (gradient @ direction) or size < 1e-6:
+                break
+            size /= 2.0
+        if new_value >= value:
+            return w
+        if (trial - w) @ (new_gradient - gradient) > 0:
+            pairs = [*pairs, (trial - w, new_gradient - gradient)][-memory:]
+        settled = value - new_value <= tol * abs(value)
+        w, value, gradient = trial, new_value, new_gradient
+        if settled:
+            break
+    return w
 
 
 def fit_rbf_svm(
@@ -88,25 +137,28 @@ def fit_rbf_svm(
 ) -> RbfSvm:
     """Train on rows of ``df``; ``gamma`` defaults to 1 / (number of features)."""
     features = list(features)
-    d = len(features)
-    g = 1.0 / d if gamma is None else gamma
-    ff = FourierFeatures.draw(d, n_components, g, seed)
-    x = F.array(*[_c(f).cast("double") for f in features])
-    data = spread(
-        df.select(array_to_vector(ff.column(x)).alias("features"), _c(label).cast("double").alias("label"))
-    ).persist()
+    fourier = FourierFeatures.draw(len(features), n_components, 1.0 / len(features) if gamma is None else gamma, seed)
+    rows = df.select(*[_c(f).cast("double") for f in features], _c(label).cast("double"))
+    blocks = spread(rows).rdd.mapPartitions(_blocks).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def evaluate(w: np.ndarray) -> tuple[float, np.ndarray]:
+        """Mean loss with the penalty, and its gradient; the last weight is the intercept."""
+
+        def part(block: np.ndarray) -> np.ndarray:
+            z, side = fourier.of(block[:, :-1]), 2.0 * block[:, -1] - 1.0
+            loss, slope = rounded_hinge(side * (z @ w[:-1] + w[-1]))
+            pull = -side * slope
+            return np.concatenate([pull @ z, [pull.sum(), loss.sum()]])
+
+        total = blocks.map(part).treeReduce(np.add)
+        penalised = np.append(w[:-1], 0.0) / (C * n)
+        return total[-1] / n + 0.5 * (penalised @ w), total[:-1] / n + penalised
+
     try:
-        n = data.count()
-        svc = LinearSVC(
-            featuresCol="features",
-            labelCol="label",
-            regParam=1.0 / (C * n),
-            standardization=False,
-            fitIntercept=True,
-            maxIter=max_iter,
-            tol=tol,
-        )
-        model = svc.fit(data)
+        n = blocks.map(len).sum()
+        if n == 0:
+            raise ValueError("no training rows")
+        w = minimise(evaluate, np.zeros(n_components + 1), max_iter, tol)
     finally:
-        data.unpersist()
-    return RbfSvm(ff, model, features)
+        blocks.unpersist()
+    return RbfSvm(fourier, w[:-1], float(w[-1]), features)

@@ -22,15 +22,19 @@ the order key, so running sums and neighbours are exact.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabclass.session import ensure_checkpoint_dir
+
 BUCKET = "_bucket"
 # Rows per bucket: one window partition stays a few hundred MB at most.
 ROWS_PER_BUCKET = 4_000_000
+# Cut points are looked for in ranges 2**RANGE_BITS times finer at each count.
+RANGE_BITS = 12
 
 
 def _c(name: str) -> Column:
@@ -165,3 +169,61 @@ def global_rank(
     return ranked.withColumn("rank", F.col("cum__one").cast("long")).drop(
         "_one", "cum__one", BUCKET
     )
+
+
+def sorted_positions(df: DataFrame, order: Sequence[Column], col: str = "position") -> DataFrame:
+    """Add the place 0, 1, ... of every row in ``order``, a LONG, for columns of any type.
+
+    Spark sorts by ranges of the order, spread over tasks; a row's place is its place within its task's
+    range plus the rows of the ranges before.  The sorted rows are written to the checkpoint folder, so
+    that both are taken from the same ranges.  ``order`` must tell all rows apart.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    numbered = df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    within = F.lit((1 << 33) - 1)  # Spark's ids hold the task above the lower 33 bits
+    ranges = numbered.groupBy(F.shiftright("_place", 33).alias("_range")).agg(F.count("*").alias("_rows"))
+    # one row per sorting task
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    placed = numbered.withColumn("_range", F.shiftright("_place", 33)).join(F.broadcast(offsets), "_range")
+    return placed.select(*[_c(c) for c in df.columns], (F.col("_before") + F.col("_place").bitwiseAND(within)).alias(col))
+
+
+def keys_at(df: DataFrame, number: Column, key: str, places: Iterable[int]) -> dict[int, tuple]:
+    """The (number, key) at each of ``places`` (from 0) when ordered by both.
+
+    ``number`` is a whole number and ``key`` tells rows apart; rows where one is null are left out, and so
+    are places past the last row.  The table is never sorted: rows are counted in up to 4096 ranges of the
+    number, then in ever finer ranges where a place lies, until these hold few rows.  Only their keys are
+    fetched.
+    """
+    keys = df.select(number.cast("long").alias("number"), _c(key).alias("key")).na.drop().persist()
+    try:
+        rows, low, high = keys.agg(F.count("*"), F.min("number"), F.max("number")).first()
+        # of each place: the range that it lies in, its place there, and the range's rows
+        found = {place: (None, place, rows) for place in places if 0 <= place < rows}
+        if not found:
+            return {}
+        # numbers in one range differ in their lowest ``shift`` bits only
+        inside, shift = keys, (low ^ high).bit_length() if (low < 0) == (high < 0) else 64
+        while True:
+            finer = min(shift, RANGE_BITS)
+            shift -= finer
+            part = F.shiftright("number", shift)
+            counts = sorted((r["part"], r["count"]) for r in inside.groupBy(part.alias("part")).count().collect())
+            for place, (outer, rest, _) in found.items():
+                for inner, size in counts:
+                    if outer is None or inner >> finer == outer:
+                        if rest < size:
+                            found[place] = (inner, rest, size)
+                            break
+                        rest -= size
+            inside = keys.where(part.isin([inner for inner, _, _ in found.values()]))
+            if shift == 0 or all(size <= 1 << RANGE_BITS for _, _, size in found.values()):
+                break
+        members: dict[int, list[tuple]] = {}
+        for row in inside.collect():
+            members.setdefault(row["number"] >> shift, []).append(tuple(row))
+        return {place: sorted(members[inner])[rest] for place, (inner, rest, _) in found.items()}
+    finally:
+        keys.unpersist()

@@ -89,7 +89,7 @@ def load_roster_csv(spark: SparkSession, path: str, out_dir: str | None = None)
 def athlete_sex_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes of the sorted distinct normalised sex values, one row per athlete."""
     df = athletes(spark, data_dir).select(KEY, "sex")
-    return label_encode(df, "sex", normalised_sex(), "sex_code").select(KEY, "sex_code")
+    return label_encode(df, normalised_sex(), "sex_code").select(KEY, "sex_code")
 
 
 def athlete_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,9 +109,8 @@ def digit_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _folded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable images with their fold; the pixels stay out of the ranking that assigns it."""
-    images = valid_images(spark, data_dir)
-    return _assembled(images.join(kfold_contiguous(images.select(KEY), KEY, K), KEY))
+    """Usable images with their fold."""
+    return _assembled(kfold_contiguous(valid_images(spark, data_dir), KEY, K))
 
 
 def digit_tree_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:

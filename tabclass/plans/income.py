@@ -209,7 +209,7 @@ def income_label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer codes of the sorted distinct normalised targets, per stored version."""
     versions = distinct_versions(records(spark, data_dir)).where(F.col(LABEL).isNotNull())
     norm = strip_trailing_dot(LABEL)
-    coded = label_encode(versions.select(KEY, "loaded_at", LABEL), LABEL, norm, "income_code")
+    coded = label_encode(versions.select(KEY, "loaded_at", LABEL), norm, "income_code")
     return coded.select(KEY, "loaded_at", "income_code")
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabclass.operators.descent import batch_descent
-from tabclass.operators.kernel_svm import FourierFeatures
+from tabclass.operators.kernel_svm import FourierFeatures, fit_rbf_svm
 from tabclass.plans import athlete as A
 from tabclass.plans import digits as D
 from tabclass.plans import flower as FL
@@ -87,12 +87,33 @@ def test_fourier_features_approximate_the_kernel():
     rng = np.random.default_rng(1)
     x = rng.normal(size=(40, 6))
     ff = FourierFeatures.draw(6, 4000, gamma=1 / 6, seed=3)
-    z = np.sqrt(2.0 / 4000) * np.cos(x @ ff.weights.T + ff.offsets)
+    z = ff.of(x)
     approx = z @ z.T
     exact = np.exp(-(1 / 6) * ((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
     assert np.abs(approx - exact).max() < 0.08
 
 
+def test_rbf_svm_reaches_the_least_hinge_loss(spark):
+    """Made-up points inside and outside a ring; a slow descent in NumPy is the yardstick."""
+    x = np.random.default_rng(5).normal(size=(600, 2))
+    y = (np.hypot(*x.T) > 1.1).astype(int)
+    rows = spark.createDataFrame(pd.DataFrame({"a": x[:, 0], "b": x[:, 1], "y": y}))
+    svm = fit_rbf_svm(rows, ["a", "b"], "y", n_components=32, max_iter=40)
+    z = svm.fourier.of(x)
+
+    def cost(w, b):
+        return 0.5 * w @ w + np.maximum(0, 1 - (2 * y - 1) * (z @ w + b)).sum()
+
+    w, b, least = np.zeros(32), 0.0, np.inf
+    for step in range(1, 20_001):  # plain subgradient steps on the same features
+        wrong = (2 * y - 1) * ((2 * y - 1) * (z @ w + b) < 1)
+        w, b = w + (wrong @ z - w) / (step + 100), b + wrong.sum() / (600 * (step + 100) ** 0.5)
+        least = min(least, cost(w, b))
+    assert cost(svm.weights, svm.intercept) <= 1.03 * least
+    predicted = svm.predict(rows, ["y"]).toPandas()
+    assert (predicted.y == predicted.predicted).mean() > 0.95
+
+
 def test_classifier_comparison_shares_test_rows(spark, sf001):
     rows = {r.model: r for r in I.income_classifier_comparison(spark, sf001).collect()}
     assert set(rows) == {"discriminant", "logistic", "rbf_svm"}

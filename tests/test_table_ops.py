@@ -9,7 +9,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tabclass.operators.encoding import Dummies, dummies_auto
+from tabclass.functions import unit_hash
+from tabclass.operators.encoding import Dummies, dummies_auto, label_encode, one_hot_positions
 from tabclass.operators.split import holdout_exact, kfold_contiguous
 from tabclass.operators.table import drop_columns, missing_rows, not_equal, profile, recode
 from tabclass.sources import expand_array, read_csv
@@ -86,3 +87,42 @@ def test_folds_and_exact_split_on_eleven_keys(spark):
     sizes = sorted(kfold_contiguous(df, "k").groupBy("fold").count().collect())
     assert [r["count"] for r in sizes] == [3, 2, 2, 2, 2]
     assert holdout_exact(df, "k", 0.3).where("is_test").count() == math.ceil(0.3 * 11)
+
+
+def test_exact_cuts_are_found_without_a_sort(spark):
+    # Made-up keys on both sides of zero, some far apart and many close together.
+    keys = sorted({i * i * (-1) ** i for i in range(9000)} | set(range(10**15, 10**15 + 6000)))
+    df = spark.createDataFrame([(k,) for k in keys], "k LONG")
+    folded = kfold_contiguous(df, "k", 4)
+    n, got = len(keys), {r.k: r.fold for r in folded.collect()}
+    ends = [0, *[sum(n // 4 + (f < n % 4) for f in range(g + 1)) for g in range(4)]]
+    assert [got[k] for k in keys] == [f for f in range(4) for _ in range(ends[f], ends[f + 1])]
+    split = holdout_exact(df, "k", 0.3, seed=2)
+    by_hash = df.select("k", unit_hash(2, "k").alias("u")).collect()
+    first = {r.k for r in sorted(by_hash, key=lambda r: (r.u, r.k))[: math.ceil(0.3 * n)]}
+    assert {r.k for r in split.where("is_test").collect()} == first
+    for frame in (folded, split):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert "Sort" not in plan and "Exchange" not in plan
+
+
+def test_splits_of_few_and_no_rows(spark):
+    df = spark.createDataFrame([(7,), (3,)], "k LONG")
+    assert {r.k: r.fold for r in kfold_contiguous(df, "k", 5).collect()} == {3: 0, 7: 1}
+    assert kfold_contiguous(df.where("k > 9"), "k", 5).collect() == []
+    assert holdout_exact(df.where("k > 9"), "k").collect() == []
+
+
+def test_codes_of_many_values(spark):
+    df = spark.range(20_000).select(F.concat(F.lit("v"), F.col("id").cast("string")).alias("v"))
+    df = df.unionByName(df.limit(50)).unionByName(spark.createDataFrame([(None,)], "v STRING"))
+    got = label_encode(df, F.col("v"), "code").collect()
+    code = {v: i for i, v in enumerate(sorted(f"v{i}" for i in range(20_000)))} | {None: None}
+    assert len(got) == 20_051 and all(r.code == code[r.v] for r in got)
+
+
+def test_sparse_positions_keep_large_numbers_apart(spark):
+    rows = [(1, 2**60, "b"), (2, 2**60 + 1, None), (3, None, "a"), (4, 2**60, "a")]
+    df = spark.createDataFrame(rows, "id INT, n LONG, t STRING")
+    got = {r.id: (r.active, r.width) for r in one_hot_positions(df, "id", ["n", "t"]).collect()}
+    assert got == {1: ([0, 4], 6), 2: ([1, 5], 6), 3: ([2, 3], 6), 4: ([0, 3], 6)}
