@@ -27,9 +27,6 @@ from pyspark.sql import functions as F
 
 from tabclass.operators.linear import features_matrix, spread, sum_blocks
 
-# Driver memory grows as d^2; beyond this many features use a sparse model instead.
-MAX_FEATURES = 4000
-
 
 def _c(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -115,11 +112,12 @@ def _class_means(data: DataFrame, d: int) -> tuple[list[int], np.ndarray, np.nda
 def fit_discriminant(
     df: DataFrame, features: Sequence[str], label: str, rcond: float = 1e-10
 ) -> Discriminant:
-    """Fit LDA on rows of ``df`` with numeric ``features`` and an integer ``label``."""
+    """Fit LDA on rows of ``df`` with numeric ``features`` and an integer ``label``.
+
+    The driver and every task hold a matrix of features by features.
+    """
     features = list(features)
     d = len(features)
-    if d > MAX_FEATURES:
-        raise ValueError(f"{d} features exceed the dense limit of {MAX_FEATURES}")
     data = spread(
         df.select(
             _c(label).cast("int").alias("_y"),

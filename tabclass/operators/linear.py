@@ -5,16 +5,16 @@ scores rows with a plain column expression, ``1 / (1 + exp(-(b + w.x)))``, so
 scoring stays inside whole-stage code generation.
 
 :func:`fit_logistic` minimises ``penalty(w) + C * sum(log-loss)`` with one of
-two distributed solvers:
+two distributed solvers, which the caller chooses between:
 
-* ``newton`` (up to ``NEWTON_MAX_FEATURES`` features): each iteration is one pass
+* ``newton`` (the default; the driver and every task hold d x d numbers): each iteration is one pass
   over the cached rows in which every Arrow batch adds its gradient and Hessian
   with two NumPy matrix products; the d x d sums are reduced by Spark and the
   step is solved on the driver.  L2 takes damped Newton steps; L1 takes
   proximal Newton steps whose subproblem is solved by coordinate descent (as in
   GLMNET).  Both converge in about ten passes, to near machine precision, and
   the penalty may or may not cover the intercept.
-* ``mllib`` (any width): MLlib's L-BFGS / OWL-QN, with ``regParam = 1 / (C * n)``
+* ``mllib`` (for very wide inputs, d numbers only): MLlib's L-BFGS / OWL-QN, with ``regParam = 1 / (C * n)``
   and ``standardization=False`` so the penalty applies to the weights as given.
   MLlib never penalises its own intercept and gives a constant feature a zero
   weight, so a penalised intercept is fitted as an ordinary weight on a leading
@@ -85,17 +85,9 @@ def score_with_each(
 def coefficient_set(spark: SparkSession, coefficients: DataFrame, set_name: str) -> LinearModel:
     """Load a stored scorer: rows (set_name, position, term, coefficient).
 
-    Only the named set reaches the driver; its size is checked, since a scorer has
-    at most one weight per feature column.
+    Only the named set reaches the driver: one weight per feature column.
     """
-    rows = (
-        coefficients.where(F.col("set_name") == set_name)
-        .select("position", "term", "coefficient")
-        .limit(10_001)
-        .collect()
-    )
-    if len(rows) > 10_000:
-        raise ValueError(f"coefficient set {set_name!r} has more than 10000 terms")
+    rows = coefficients.where(F.col("set_name") == set_name).select("position", "term", "coefficient").collect()
     if not rows:
         raise ValueError(f"no coefficient set named {set_name!r}")
     rows = sorted(rows, key=lambda r: r.position)
@@ -112,7 +104,6 @@ def features_vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.array(*[_c(f).cast("double") for f in features]))
 
 
-NEWTON_MAX_FEATURES = 512
 # Most numbers (partitions x block size) summed on the driver without a shuffle stage.
 DIRECT_REDUCE_LIMIT = 2_000_000
 
@@ -125,23 +116,22 @@ def fit_logistic(
     penalty: str = "l2",
     penalize_intercept: bool = False,
     key: str | None = None,
-    solver: str = "auto",
+    solver: str = "newton",
     tol: float = 1e-10,
     max_iter: int = 100,
 ) -> LinearModel:
     """Fit ``penalty(w) + C * sum(log-loss)`` on the rows of ``df``.
 
     ``penalty`` is ``'l2'`` (0.5 * |w|^2) or ``'l1'`` (|w|_1).  With
-    ``penalize_intercept`` the intercept is part of w.  ``solver`` is ``'newton'``,
-    ``'mllib'`` or ``'auto'`` (Newton up to ``NEWTON_MAX_FEATURES`` features); the
-    MLlib path with a penalised intercept needs a unique ``key`` column.  Rows
+    ``penalize_intercept`` the intercept is part of w.  ``solver`` is ``'newton'`` or
+    ``'mllib'``; the latter with a penalised intercept needs a unique ``key`` column.  Rows
     must have no missing feature or label.
     """
     if penalty not in ("l1", "l2"):
         raise ValueError("penalty must be 'l1' or 'l2'")
     features = list(features)
-    if solver == "auto":
-        solver = "newton" if len(features) <= NEWTON_MAX_FEATURES else "mllib"
+    if solver not in ("newton", "mllib"):
+        raise ValueError("solver must be 'newton' or 'mllib'")
     if solver == "newton":
         return _fit_newton(df, features, label, C, penalty, penalize_intercept, tol, max_iter)
     return _fit_mllib(df, features, label, C, penalty, penalize_intercept, key)
@@ -303,8 +293,7 @@ def fit_logistic_many(
 
     Each pass over the cached rows evaluates every unfinished model (damped
     Newton for L2, proximal Newton for L1), so k models cost about as many
-    passes as one.  Every model must have at most ``NEWTON_MAX_FEATURES``
-    features.
+    passes as one.
     """
     specs = list(specs)
     union: list[str] = []
