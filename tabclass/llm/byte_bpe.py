@@ -10,7 +10,9 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,117 +32,167 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(t): int(r) for t, r in (line.split() for line in lines if line.strip())}
 
 
-def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[array]:
-    """Ids of every word, all words merged together as one corpus.
+# Stands for "no part" among the ids, and for "no merge" among the ranks; above every rank.
+NONE = (1 << 17) - 1
+
+
+class Merges:
+    """The rank of every pair of tokens whose bytes together are a token."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        pairs = {
+            ranks[token[:cut]] << 17 | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        self.pairs = np.array(sorted(pairs), np.int64)
+        self.ranks = np.array([*map(pairs.__getitem__, self.pairs.tolist()), NONE], np.int32)
+        self.pairs = np.append(self.pairs, np.iinfo(np.int64).max)
+        self.byte_ids = np.array([ranks[bytes((byte,))] for byte in range(256)], np.int32)
+
+    def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of pairs of ids, ``NONE`` for those that don't merge."""
+        pairs = left.astype(np.int64) << 17 | right
+        found = self.pairs.searchsorted(pairs)
+        return np.where(self.pairs[found] == pairs, self.ranks[found], NONE)
+
+
+def replay_merges(words: list[bytes], merges: Merges) -> list[bytes]:
+    """Ids of every word as little-endian 32-bit numbers, all words merged together as one corpus.
 
     An index holds, for each mergeable pair, the places in the corpus where it stands.  The pair of
-    lowest rank is merged at all its places from left to right, and only the pairs beside a merge are
-    looked up again.  A word thus sees its own merges in the order of their ranks.
+    lowest rank is merged at all its places at once, and only the pairs beside a merge are looked up
+    again.  A word thus sees its own merges in the order of their ranks, from left to right.
     """
-    parts: list[bytes | None] = []
-    after: list[int] = []  # place of the next part of the word; -1 at its end
-    before: list[int] = []
-    starts = []
-    single = [bytes((b,)) for b in range(256)]
-    for word in words:
-        start = len(parts)
-        starts.append(start)
-        parts.extend([word] if word in ranks else map(single.__getitem__, word))
-        after.extend(range(start + 1, len(parts) + 1))
-        before.extend(range(start - 1, len(parts) - 1))
-        if len(parts) > start:
-            after[-1], before[start] = -1, -1
-
-    index: dict[int, list[int]] = {}
-    for place, right in enumerate(after):
-        if right >= 0 and (rank := ranks.get(parts[place] + parts[right])) is not None:
-            index.setdefault(rank, []).append(place)
-    queue = list(index)
-    heapq.heapify(queue)
-
-    def note(place: int) -> int:
-        rank = ranks.get(parts[place] + parts[after[place]])
-        if rank is None:
-            return len(ranks)
-        if rank in index:
-            index[rank].append(place)
-        else:
-            index[rank] = [place]
-            heapq.heappush(queue, rank)
-        return rank
-
+    ends = np.cumsum([len(word) for word in words], dtype=np.int64)
+    size = int(ends[-1]) if words else 0
+    # Place ``size`` stands before each word's first part and after its last.
+    parts = np.append(merges.byte_ids[np.frombuffer(b"".join(words), np.uint8)], np.int32(NONE))
+    after, before = np.arange(1, size + 2, dtype=np.int32), np.arange(-1, size, dtype=np.int32)
+    starts = np.concatenate(([0], ends[:-1])) if words else ends
+    after[ends - 1], before[starts] = size, size
+    after[size] = size
+    pair = merges.of(parts, parts[after])
+
+    index: dict[int, list[np.ndarray]] = {}
+    queue: list[int] = []
+
+    def note(places: np.ndarray) -> None:
+        """Enter places in the index under the pairs that stand there now."""
+        ranks = pair[places]
+        places, ranks = places[ranks < NONE], ranks[ranks < NONE]
+        if not len(places):
+            return
+        order = ranks.argsort(kind="stable")
+        places, ranks = places[order], ranks[order]
+        cuts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist(), len(places)]
+        for start, stop, rank in zip(cuts, cuts[1:], ranks[cuts[:-1]].tolist()):
+            if rank in index:
+                index[rank].append(places[start:stop])
+            else:
+                index[rank] = [places[start:stop]]
+                heapq.heappush(queue, rank)
+
+    note(np.arange(size, dtype=np.int32))
     while queue:
         rank = heapq.heappop(queue)
-        places = sorted(set(index.pop(rank)))
-        for done, place in enumerate(places):
-            right = after[place]
-            if parts[place] is None or right < 0 or ranks.get(parts[place] + parts[right]) != rank:
-                continue  # an earlier merge took one of the two
-            parts[place] += parts[right]
-            parts[right] = None
-            after[place] = following = after[right]
-            lowest = len(ranks)
-            if following >= 0:
-                before[following] = place
-                lowest = note(place)
-            if before[place] >= 0:
-                lowest = min(lowest, note(before[place]))
-            if lowest < rank:  # it comes first, and may touch the places that are left
-                if done + 1 < len(places):
-                    index[rank] = places[done + 1 :]
-                    heapq.heappush(queue, rank)
-                break
-
-    out = []
-    for place, word in zip(starts, words):
-        ids = array("I")
-        while word and place >= 0:
-            ids.append(ranks[parts[place]])
-            place = after[place]
-        out.append(ids)
-    return out
+        found = index.pop(rank)
+        places = found[0] if len(found) == 1 else np.concatenate(found)
+        standing = np.unique(places[pair[places] == rank])  # earlier merges took the others
+        if not len(standing):
+            continue
+        places = standing
+        chained = after[places[:-1]] == places[1:]
+        if chained.any():  # as in "aaaa": each merge takes the place after it
+            count = np.arange(len(places))
+            chain = np.maximum.accumulate(np.where(np.append(False, chained), 0, count))
+            places = places[(count - chain) % 2 == 0]
+        right = after[places]
+        left = parts[before[places]]
+        left[1:][before[places[1:]] == right[:-1]] = rank  # merged just before
+        early = (merges.of(np.full_like(left, rank), parts[after[right]]) < rank) | (
+            merges.of(left, np.full_like(left, rank)) < rank
+        )
+        if early.any():  # a merge makes a pair that comes first, so the rest of its word waits
+            stops, word = places[early], ends.searchsorted(places[early], "right")
+            word, first = np.unique(word, return_index=True)
+            word, stops = np.append(word, len(words)), np.append(stops[first], size)
+
+            def waits(places: np.ndarray) -> np.ndarray:
+                own = ends.searchsorted(places, "right")
+                slot = word.searchsorted(own)
+                return (word[slot] == own) & (places > stops[slot])
+
+            places, waiting = places[~waits(places)], standing[waits(standing)]
+            right = after[places]
+        else:
+            waiting = standing[:0]
+        following = after[right]
+        parts[places], parts[right] = rank, NONE
+        pair[right] = NONE
+        after[places], before[following] = following, places
+        previous = before[places]
+        pair[places] = merges.of(parts[places], parts[following])
+        pair[previous] = merges.of(parts[previous], parts[places])
+        note(np.concatenate((places, previous, waiting)))
+
+    kept = np.flatnonzero(parts[:size] != NONE)
+    ids = parts[kept].astype("<u4").tobytes()
+    cuts = [0, *(4 * kept.searchsorted(ends)).tolist()]
+    return [ids[start:stop] for start, stop in zip(cuts, cuts[1:])]
 
 
 class Encoder:
     """Encodes texts, keeping the ids of the words it has met, up to ``most_words`` of them."""
 
-    def __init__(self, ranks: dict[bytes, int], most_words: int = 600_000):
+    def __init__(self, ranks: dict[bytes, int], most_words: int = 400_000):
         self.ranks, self.most_words = ranks, most_words
+        self.merges = Merges(ranks)
         self.pattern = regex.compile(PATTERN)
-        self.words: dict[str, bytes] = {}
         self.cuts: dict[str, bytes] = {}
 
     def learn(self, cuts: set[str]) -> None:
-        """Encode the pieces of text that are new, all their new words together."""
-        if len(self.cuts) + len(self.words) > self.most_words:
-            self.words, self.cuts = {}, {}
-        split = {cut: self.pattern.findall(cut) for cut in cuts if cut not in self.cuts}
-        new = list({word for words in split.values() for word in words if word not in self.words})
-        for word, ids in zip(new, replay_merges([word.encode() for word in new], self.ranks)):
-            self.words[word] = ids.tobytes()
+        """Encode pieces of text that are new, all their words together."""
+        split = {cut: self.pattern.findall(cut) for cut in cuts}
+        words = {word: word.encode() for word in set().union(*split.values())}
+        ids = {word: self.ranks[code].to_bytes(4, "little") for word, code in words.items() if code in self.ranks}
+        rare = [word for word in words if word not in ids]
+        ids.update(zip(rare, replay_merges([words[word] for word in rare], self.merges)))
         for cut, words in split.items():
-            self.cuts[cut] = b"".join(map(self.words.__getitem__, words))
+            self.cuts[cut] = ids[words[0]] if len(words) == 1 else b"".join(map(ids.__getitem__, words))
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Little-endian unsigned 32-bit ids of each text.
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        cut_texts = []
+        The texts are cut twice, so that their new words are merged together but their pieces need not
+        all be held at once.
+        """
+        new: set[str] = set()
+        if len(self.cuts) > self.most_words:
+            self.cuts = {}
         for text in texts:
-            cuts = CUT.split(text) if UNEVEN_SPACE.search(text) else text.split(" ")
-            cut_texts.append([cuts[0], *[" " + cut for cut in cuts[1:]]])
-        self.learn(set().union(*cut_texts))
-        return [b"".join(map(self.cuts.__getitem__, cuts)) for cuts in cut_texts]
+            new.update(cut for cut in set(cut_text(text)) if cut not in self.cuts)
+        self.learn(new)
+        for text in texts:
+            yield b"".join(map(self.cuts.__getitem__, cut_text(text)))
+
+
+def cut_text(text: str) -> list[str]:
+    """Cut before each space that starts a match, whatever stands before it."""
+    cuts = CUT.split(text) if UNEVEN_SPACE.search(text) else text.split(" ")
+    return [cuts[0], *[" " + cut for cut in cuts[1:]]]
 
 
-def slices(texts: list[str], most_chars: int = 1_000_000) -> Iterator[list[str]]:
-    """Consecutive texts with about ``most_chars`` characters together, one text at least."""
-    start = chars = 0
-    for place, text in enumerate(texts):
-        if chars and chars + len(text) > most_chars:
-            yield texts[start:place]
-            start, chars = place, 0
-        chars += len(text)
-    if start < len(texts):
-        yield texts[start:]
+def slices(batch: pa.Array, most_bytes: int = 8_000_000) -> Iterator[list[str]]:
+    """Consecutive texts of about ``most_bytes`` together, one at least; null counts as empty."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch), 0).to_numpy(), dtype=np.int64)
+    start = 0
+    while start < len(batch):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(ends.searchsorted(done + most_bytes, "right")))
+        yield [text or "" for text in batch.slice(start, stop - start).to_pylist()]
+        start = stop
 
 
 @lru_cache(maxsize=1)
@@ -155,7 +207,7 @@ def token_bytes(rank_path: str) -> dict[int, bytes]:
     return {rank: token for token, rank in read_ranks(rank_path).items()}
 
 
-def bpe_encode(text: Column, rank_path: str, rows_at_once: int = 1000) -> Column:
+def bpe_encode(text: Column, rank_path: str) -> Column:
     """Token ids of a whole text as little-endian unsigned 32-bit numbers; null counts as empty.
 
     Nothing in a text is read as a special token.  ``rank_path`` is read on the executors.
@@ -165,9 +217,8 @@ def bpe_encode(text: Column, rank_path: str, rows_at_once: int = 1000) -> Column
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = worker_encoder(rank_path)
         for batch in batches:
-            for start in range(0, len(batch), rows_at_once):
-                texts = [text or "" for text in batch.slice(start, rows_at_once).to_pylist()]
-                yield pa.array([ids for part in slices(texts) for ids in encoder.encode(part)], pa.binary())
+            for texts in slices(batch):
+                yield pa.array(encoder.encode(texts), pa.binary())
 
     return encode(text)
 

@@ -41,6 +41,15 @@ def test_replayed_merges_equal_the_library(byte_codec, texts):
     assert got == [library.encode_ordinary(text) for text in texts + ODD]
 
 
+def test_long_words_merge_in_the_order_of_the_library(byte_codec):
+    own, library = byte_codec
+    rng = np.random.default_rng(5)
+    texts = ["".join(rng.choice(list(letters), size)) for letters in ("ab", "aehinorst", "漢字é", "=-*")
+             for size in (3, 40, 700, 3000) for _ in range(5)]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in own.encode(texts)]
+    assert got == [library.encode_ordinary(text) for text in texts]
+
+
 @settings(max_examples=150, deadline=None)
 @given(texts=st.lists(TEXT, min_size=1, max_size=5))
 def test_word_ids_equal_the_library(word_codec, texts):
