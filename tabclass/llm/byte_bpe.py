@@ -184,7 +184,7 @@ def cut_text(text: str) -> list[str]:
     return [cuts[0], *[" " + cut for cut in cuts[1:]]]
 
 
-def slices(batch: pa.Array, most_bytes: int = 8_000_000) -> Iterator[list[str]]:
+def slices(batch: pa.Array, most_bytes: int = 3_000_000) -> Iterator[list[str]]:
     """Consecutive texts of about ``most_bytes`` together, one at least; null counts as empty."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch), 0).to_numpy(), dtype=np.int64)
     start = 0
