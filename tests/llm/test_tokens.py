@@ -5,13 +5,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tabclass.llm.byte_bpe import PATTERN, Encoder, bpe_decode, bpe_encode, rank_file, read_ranks
+from tabclass.llm.byte_bpe import PATTERN, Encoder, bpe_decode, bpe_encode, rank_file, read_ranks, slices
 from tabclass.llm.packing import WordEncoder, best_two_fit, pack_documents, tokenizer_file
 from tabclass.llm.ring_shards import fill_ring, ring_nodes, ring_shards, shard_documents
 
@@ -53,13 +54,19 @@ def test_long_words_merge_in_the_order_of_the_library(byte_codec):
 @settings(max_examples=150, deadline=None)
 @given(texts=st.lists(TEXT, min_size=1, max_size=5))
 def test_word_ids_equal_the_library(word_codec, texts):
-    import pyarrow as pa
-
     own, library = word_codec
     got = [np.frombuffer(ids, "<u4").tolist() for ids in own.encode(pa.array(texts + ODD)).to_pylist()]
     assert got == [library.encode(text, add_special_tokens=False).ids for text in texts + ODD]
 
 
+def test_slices_hold_every_text_in_order():
+    texts = ["", None, "é" * 9, "a", "b", None, "c" * 30, ""]
+    parts = list(slices(pa.array(texts).slice(1), most_bytes=10))
+    assert [text for part in parts for text in part] == [text or "" for text in texts[1:]]
+    assert all(len(part) == 1 or sum(len(text.encode()) for text in part) <= 10 for part in parts)
+    assert list(slices(pa.array([], pa.string()))) == []
+
+
 def test_round_trip_of_a_column(spark):
     table = spark.createDataFrame([(i, t) for i, t in enumerate([*ODD, None])], "doc_id long, text string")
     back = table.select("text", bpe_decode(bpe_encode(table.text, rank_file()), rank_file()).alias("back"))
