@@ -1,16 +1,16 @@
 """Collocations: phrases whose words stand together more often than their frequencies suggest.
 
-Frequent phrases are found by partitioning.  A phrase that occurs ``support`` times in the corpus must
-occur in some shard at least in proportion to that shard's size.  So every shard is mined completely at
-its lowered support, the phrases found in any of them become candidates, and a second pass counts all
-candidates exactly in the whole corpus.
+A phrase can only be frequent if all shorter phrases in it are.  So phrases are counted by length: first
+words, then the pairs of frequent words, then the triples of frequent pairs, and so on.  Each task adds
+up its own occurrences and passes on hashes and counts; the words of a phrase are only looked up in the
+texts once it is known to be frequent.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections import Counter
+from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabclass.llm.hash_bits import BITS, collect_bits, has_bit
+from tabclass.llm.hash_bits import collect_bits, has_bit
 from tabclass.llm.storage import written
 from tabclass.llm.words import find_words, hash_spans, mix, text_batches
 
@@ -32,39 +32,31 @@ BREAKS[[9, 32]] = True
 # Turns separators into blanks and A-Z into a-z.
 PLAIN = bytes(32 if BREAKS[byte] else byte + 32 if 65 <= byte <= 90 else byte for byte in range(256))
 
+# Counts are added up in 1024 groups of hashes, by their first 10 bits.
+GROUP_SHIFT = np.uint64(54)
 
-class Shard(NamedTuple):
-    """The words of many texts: hashes, language and words left in the piece, and the texts themselves."""
-
-    codes: np.ndarray
-    lang: np.ndarray
-    left: np.ndarray
-    support: np.ndarray  # the lowered support of each language
-    texts: list[tuple[np.ndarray, bytes]]  # where the words of a chunk of texts begin, and its bytes
-    firsts: list[int]  # each chunk's first word
-
-    def phrase(self, place: int, size: int) -> str:
-        chunk = bisect_right(self.firsts, place) - 1
-        (begins, data), place = self.texts[chunk], place - self.firsts[chunk]
-        end = begins[place + size] if place + size < len(begins) else len(data)
-        words = data[begins[place] : end].translate(PLAIN).split(b" ")
-        return b" ".join(word for word in words if word).decode("utf-8", "replace")
+# Share of the texts in which frequent phrases are looked up first.
+FIRST_SHARE = 0.05
 
 
 class Chunk(NamedTuple):
-    """Words of a few texts, as in ``Shard``, and the bytes of text in each language."""
+    """The words of a few texts."""
 
-    codes: np.ndarray
-    lang: np.ndarray
-    left: np.ndarray
+    codes: np.ndarray  # hashes, which differ between languages
+    left: np.ndarray  # words left in the piece, this one included
     begins: np.ndarray
     data: bytes
-    lang_bytes: np.ndarray
+    text: np.ndarray  # which text a word is of
+    langs: pa.Array  # the language of each text
+
+    def phrase(self, place: int, size: int) -> str:
+        end = self.begins[place + size] if place + size < len(self.begins) else len(self.data)
+        words = self.data[self.begins[place] : end].translate(PLAIN).split(b" ")
+        return b" ".join(word for word in words if word).decode("utf-8", "replace")
 
 
-def read_chunks(batches: Iterator[pa.RecordBatch], langs: dict[str, int]) -> Iterator[Chunk]:
+def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
     for batch in batches:
-        row_lang = np.array([langs[x] for x in batch["lang"].to_pylist()], np.int32)
         salt, row = batch["lang_code"].to_numpy().view(np.uint64), 0
         for data, bounds in text_batches(batch["text"]):
             own = slice(row, row + len(bounds) - 1)
@@ -76,96 +68,125 @@ def read_chunks(batches: Iterator[pa.RecordBatch], langs: dict[str, int]) -> Ite
             last = np.flatnonzero(np.diff(piece, append=-1))
             left = np.repeat(last, np.diff(last, prepend=-1)) - np.arange(len(begins)) + 1
             yield Chunk(
-                mix(hash_spans(data, begins, ends) + salt[own][text]), row_lang[own][text],
-                np.minimum(left, 127).astype(np.int8), begins.astype(np.int32), data.tobytes(),
-                np.bincount(row_lang[own], np.diff(bounds), len(langs)).astype(np.int64),
+                mix(hash_spans(data, begins, ends) + salt[own][text]), left, begins, data.tobytes(), text,
+                batch["lang"].slice(own.start, len(bounds) - 1),
             )
 
 
-def read_shards(
-    batches: Iterator[pa.RecordBatch], support: int, lang_bytes: dict[str, int], least_words: int
-) -> Iterator[Shard]:
-    """Gather a task's texts into shards of ``least_words`` words to twice as many, or one with fewer."""
-    whole = np.maximum(list(lang_bytes.values()), 1)
-
-    def shard(chunks: list[Chunk]) -> Shard:
-        own = sum(chunk.lang_bytes for chunk in chunks)
-        return Shard(
-            *(np.concatenate([chunk[column] for chunk in chunks]) for column in range(3)),
-            np.maximum([-(-support * int(n) // int(of)) for n, of in zip(own, whole)], 1),
-            [(chunk.begins, chunk.data) for chunk in chunks],
-            np.cumsum([0] + [len(chunk.codes) for chunk in chunks[:-1]]).tolist(),
-        )
-
-    held: list[Chunk] = []
-    words = 0
-    for chunk in read_chunks(batches, {lang: number for number, lang in enumerate(lang_bytes)}):
-        held.append(chunk)
-        words += len(chunk.codes)
-        if words >= 2 * least_words:
-            cut = int(np.searchsorted(np.cumsum([len(x.codes) for x in held]), least_words)) + 1
-            ready, held = shard(held[:cut]), held[cut:]
-            words -= len(ready.codes)
-            yield ready
-    if held:
-        ready, held = shard(held), []
-        yield ready
-
-
-class Found(NamedTuple):
-    """Phrases of one length: hashes, occurrences in the shard, and the place of one of them."""
-
-    size: int
-    codes: np.ndarray
-    times: np.ndarray
-    places: np.ndarray
-
-
-def count_phrases(
-    shard: Shard, longest: int, maybe: Callable[[np.ndarray], np.ndarray] | None = None
-) -> Iterator[Found]:
-    """All phrases of 1 to ``longest`` words that reach the shard's support, or all that ``maybe`` lets by.
-
-    A phrase is looked at only where the two phrases of one word less in it have stayed.
+def phrases(chunk: Chunk, filters: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes and first words of the phrases of 1, 2, ... words, up to one more than there are filters.
+
+    A phrase is left out if a shorter one in it doesn't pass the filter of its length.
     """
-    codes = shard.codes.copy()
-    at = np.arange(len(codes), dtype=np.int32)
-    for size in range(1, longest + 1):
-        if maybe is not None:
-            at = at[maybe(codes[at])]
-        if not len(at):
-            return
-        order = at[np.argsort(codes[at])]
-        del at
-        ordered = codes[order]
-        starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
-        times = np.diff(starts, append=len(order))
-        places = order[starts]
-        if maybe is None:
-            frequent = times >= shard.support[shard.lang[places]]
-            order = order[np.repeat(frequent, times)]
-            starts, times, places = starts[frequent], times[frequent], places[frequent]
-        yield Found(size, ordered[starts], times, places)
+    codes = chunk.codes.copy()
+    at = np.arange(len(codes))
+    yield codes, at
+    for size, bits in enumerate(filters, 1):
         stays = np.zeros(len(codes) + 1, bool)
-        stays[order] = True
-        at = np.flatnonzero(stays[:-1] & stays[1:] & (shard.left > size)).astype(np.int32)
-        for part in np.split(at, range(1 << 18, len(at), 1 << 18)):  # in parts, as mixing takes copies
-            codes[part] = mix(codes[part] * np.uint64(0x9E3779B97F4A7C15) + shard.codes[part + size])
+        stays[at[has_bit(bits, codes[at])]] = True
+        at = np.flatnonzero(stays[:-1] & stays[1:] & (chunk.left > size))
+        codes[at] = mix(codes[at] * np.uint64(0x9E3779B97F4A7C15) + chunk.codes[at + size])
+        yield codes[at], at
 
 
-def candidate_bits(texts: DataFrame, support: int, longest: int, lang_bytes: dict[str, int], words: int) -> np.ndarray:
-    """Mine every shard, and set the bit of each phrase that is frequent in one of them."""
+def pack(codes: np.ndarray) -> bytes:
+    """Sorted hashes as their differences, high bytes first: those are mostly 0, which compresses well."""
+    return np.diff(codes, prepend=np.uint64(0)).astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in read_shards(batches, support, lang_bytes, words):
-            for found in count_phrases(shard, longest):
-                bits = np.sort(found.codes % np.uint64(BITS))
-                slots = (bits >> np.uint64(6)).astype(np.int32)
-                first = np.flatnonzero(np.diff(slots, prepend=-1))
-                bits = np.bitwise_or.reduceat(np.uint64(1) << (bits & np.uint64(63)), first) if len(first) else bits
-                yield pa.RecordBatch.from_pydict({"slot": slots[first], "bits": bits.view(np.int64)})
 
-    return collect_bits(texts.mapInArrow(mine, "slot int, bits long"))
+def unpack(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(">u8").ravel()
+    return np.cumsum(steps.astype(np.uint64), dtype=np.uint64)
+
+
+def count_phrases(texts: DataFrame, filters: list[np.ndarray], support: int, shard_words: int) -> DataFrame:
+    """(code, times) of all phrases with one word more than there are filters that occur ``support`` times.
+
+    A task adds up the phrases of about ``shard_words`` words at a time.
+    """
+
+    def shard(held: list[np.ndarray]) -> pa.RecordBatch:
+        codes, times = np.unique(np.concatenate(held), return_counts=True)
+        group = (codes >> GROUP_SHIFT).astype(np.int32)
+        starts = np.flatnonzero(np.diff(group, prepend=-1))
+        parts = [slice(*ends) for ends in zip(starts, [*starts[1:], len(codes)])]
+        return pa.RecordBatch.from_pydict({
+            "group": group[starts],
+            "codes": pa.array([pack(codes[part]) for part in parts], pa.binary()),
+            "times": pa.array([times[part].astype(np.int32).tobytes() for part in parts], pa.binary()),
+        })
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        words = 0
+        for chunk in read_chunks(batches):
+            *_, (codes, _) = phrases(chunk, filters)
+            held.append(codes)
+            words += len(codes)
+            if words >= shard_words:
+                yield shard(held)
+                held, words = [], 0
+        if words:
+            yield shard(held)
+
+    def add(group: pa.Table) -> pa.Table:
+        codes = np.concatenate([unpack(data) for data in group["codes"].to_pylist()])
+        times = np.concatenate([np.frombuffer(data, np.int32) for data in group["times"].to_pylist()])
+        order = np.argsort(codes)
+        codes = codes[order]
+        starts = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1])))
+        sums = np.add.reduceat(times[order], starts, dtype=np.int64)
+        frequent = sums >= support
+        return pa.table({"code": codes[starts][frequent].view(np.int64), "times": sums[frequent]})
+
+    shards = texts.mapInArrow(count, "group int, codes binary, times binary")
+    return shards.groupBy("group").applyInArrow(add, "code long, times long")
+
+
+def code_bits(codes: DataFrame) -> np.ndarray:
+    """The filter of all ``code`` values, with 16 to 32 bits for each but at most 32 MB."""
+    size = min(1 << max((16 * codes.count()).bit_length(), 10), 1 << 28)
+    bit = F.col("code").bitwiseAND(F.lit(size - 1))
+    return collect_bits(codes.select(
+        F.shiftright(bit, 6).cast("int").alias("slot"), F.expr("shiftleft(1L, cast(code & 63 as int))").alias("bits")
+    ), size)
+
+
+def spell(texts: DataFrame, filters: list[np.ndarray], wanted: np.ndarray | None = None) -> DataFrame:
+    """(code, lang, phrase, words): the phrases that pass the filters of their length, and ``wanted`` if given.
+
+    A task spells a phrase once.  Rows without a phrase hold the number of words in a language.
+    """
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        totals: Counter[str] = Counter()
+        for chunk in read_chunks(batches):
+            langs = chunk.langs.to_pylist()
+            for text, words in enumerate(np.bincount(chunk.text, minlength=len(langs)).tolist()):
+                totals[langs[text]] += words
+            rows = []
+            for size, (codes, places) in enumerate(phrases(chunk, filters[:-1]), 1):
+                passed = has_bit(filters[size - 1], codes)
+                if wanted is not None:
+                    passed &= has_bit(wanted, codes)
+                codes, first = np.unique(codes[passed], return_index=True)
+                for code, place in zip(codes.view(np.int64).tolist(), places[passed][first].tolist()):
+                    if code not in seen:
+                        seen.add(code)
+                        rows.append((code, langs[chunk.text[place]], chunk.phrase(place, size)))
+            if rows:
+                codes, names, spelled = zip(*rows)
+                yield pa.RecordBatch.from_pydict({
+                    "code": pa.array(codes, pa.int64()), "lang": pa.array(names, pa.string()),
+                    "phrase": pa.array(spelled, pa.string()), "words": pa.nulls(len(rows), pa.int64()),
+                })
+        yield pa.RecordBatch.from_pydict({
+            "code": pa.nulls(len(totals), pa.int64()), "lang": pa.array(totals.keys(), pa.string()),
+            "phrase": pa.nulls(len(totals), pa.string()), "words": pa.array(totals.values(), pa.int64()),
+        })
+
+    return texts.mapInArrow(look_up, "code long, lang string, phrase string, words long")
 
 
 def frequent_phrases(
@@ -178,46 +199,29 @@ def frequent_phrases(
     ``support`` times are returned, and for each language a row of size 0 with the number of its words.
     Null languages count as ``und``; null and empty texts have no words.
 
-    Where a corpus has more shards than ``support``, the lowered support is 1 and every phrase is
-    counted in the second pass: still exact, but with more to shuffle.
+    Most frequent phrases are found again in a small random share of the texts, so that few tasks spell
+    the same one.  All texts are then searched for the others.
     """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     texts = documents.select(lang.alias("lang"), F.xxhash64(lang).alias("lang_code"), F.col("text").alias("text"))
-    sizes = texts.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("bytes")).collect()
-    lang_bytes = {row["lang"]: row["bytes"] or 0 for row in sizes}
-    langs = np.array(list(lang_bytes), object)
-    bits = candidate_bits(texts, support, longest, lang_bytes, shard_words)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in read_shards(batches, support, lang_bytes, shard_words):
-            totals = np.bincount(shard.lang, minlength=len(langs))
-            yield pa.RecordBatch.from_pydict({
-                "lang": pa.array(langs, pa.string()), "code": np.zeros(len(langs), np.int64),
-                "size": np.zeros(len(langs), np.int32), "times": totals.astype(np.int64),
-                "phrase": pa.nulls(len(langs), pa.string()),
-            })
-            for found in count_phrases(shard, longest, partial(has_bit, bits)):
-                # A frequent phrase reaches the lowered support in one shard at least, which spells it.
-                spelled = found.times >= shard.support[shard.lang[found.places]]
-                for start in range(0, len(found.codes), 1 << 16):
-                    part = slice(start, start + (1 << 16))
-                    places = found.places[part]
-                    phrases = [shard.phrase(place, found.size) if one else None
-                               for place, one in zip(places.tolist(), spelled[part].tolist())]
-                    yield pa.RecordBatch.from_pydict({
-                        "lang": pa.array(langs[shard.lang[places]], pa.string()),
-                        "code": found.codes[part].view(np.int64),
-                        "size": np.full(len(places), found.size, np.int32),
-                        "times": found.times[part].astype(np.int64),
-                        "phrase": pa.array(phrases, pa.string()),
-                    })
-
-    counted = texts.mapInArrow(count, "lang string, code long, size int, times long, phrase string")
-    return (
-        counted.groupBy("lang", "size", "code")
-        .agg(F.sum("times").alias("times"), F.max("phrase").alias("phrase"))
-        .where((F.col("size") == 0) | (F.col("times") >= support))
-        .select("lang", "phrase", "size", "times")
+    filters: list[np.ndarray] = []
+    counts = []
+    for size in range(1, longest + 1):
+        found = written(count_phrases(texts, filters, support, shard_words), "phrase_counts")
+        counts.append(found.select("code", F.lit(size).alias("size"), "times"))
+        filters.append(code_bits(found))
+        if not filters[-1].any():
+            break
+    counted = reduce(DataFrame.union, counts)
+    first = written(spell(texts.sample(FIRST_SHARE, seed=0), filters).where("phrase IS NOT NULL"), "phrases")
+    others = code_bits(counted.join(first, "code", "left_anti").select("code"))
+    rest = written(spell(texts, filters, others), "phrases")
+    spelled = first.union(rest.where("phrase IS NOT NULL")).groupBy("code").agg(
+        F.max("lang").alias("lang"), F.max("phrase").alias("phrase")
+    )
+    totals = rest.where("phrase IS NULL").groupBy("lang").agg(F.sum("words").alias("times"))
+    return counted.join(spelled, "code").select("lang", "phrase", "size", "times").union(
+        totals.select("lang", F.lit(None).cast("string").alias("phrase"), F.lit(0).alias("size"), "times")
     )
 
 

@@ -74,6 +74,18 @@ def test_small_shards_lose_no_phrase(spark, texts):
     assert sorted(tables[0].collect(), key=str) == sorted(tables[1].collect(), key=str)
 
 
+def test_rare_phrases_are_not_passed_on_by_small_shards(spark):
+    """Made-up texts in which one phrase is frequent among words that occur once."""
+    from tabclass.llm import collocations as module
+
+    texts = documents(spark, [f"red fox a{i} b{i} c{i}" for i in range(90)]).selectExpr("'en' AS lang", "1L AS lang_code", "text")
+    words = module.count_phrases(texts, [], 90, 10)
+    filters = [module.code_bits(words)]
+    pairs = module.count_phrases(texts, filters, 1, 10)
+    assert words.count() == 2 and pairs.count() < 5
+    assert pairs.agg({"times": "max"}).first()[0] == 90
+
+
 def expected_overlaps(text, items, window):
     words = TERM.findall((text or "").translate(LOWER))
     hit, names = set(), set()
