@@ -10,38 +10,35 @@ within ``CORNER`` of the margin so that it has a slope everywhere.
 
 Only the original features are cached, as blocks of numbers.  Every pass maps them anew,
 one matrix product per block, and Spark adds up D + 2 numbers of each: its part of the
-gradient and of the loss.  The driver picks the next point from those sums (L-BFGS).  W and b are
-seeded, so the features are repeatable; they are D x d numbers, independent of the row count.
+gradient and of the loss.  The driver picks the next point from those sums (L-BFGS).  With many
+rows, most steps are taken on evenly spaced ones; all rows then take the search from there to its
+end, by the same rule.  W and b are seeded, so the features are repeatable; they are D x d numbers, independent of the row count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Row
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.operators.linear import spread
+from tabclass.operators.linear import feature_blocks
 
 CORNER = 0.1
+# About how many rows the search for a starting point reads.
+START_ROWS = 200_000
+
+Pairs = list[tuple[np.ndarray, np.ndarray]]
 
 
 def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def _blocks(rows: Iterable[Row], most_rows: int = 10_000) -> Iterator[np.ndarray]:
-    """Rows as matrices of at most ``most_rows`` rows."""
-    rows = iter(rows)
-    while block := list(islice(rows, most_rows)):
-        yield np.array(block, dtype=float)
-
-
 @dataclass
 class FourierFeatures:
     weights: np.ndarray  # D x d
@@ -55,8 +52,9 @@ class FourierFeatures:
         return cls(w, b)
 
     def of(self, x: np.ndarray) -> np.ndarray:
-        """The features of every row of ``x``."""
-        return np.sqrt(2.0 / len(self.offsets)) * np.cos(x @ self.weights.T + self.offsets)
+        """The features of every row of ``x``; cosines take most of the time, so single precision serves them."""
+        angles = x.astype(np.float32) @ self.weights.T.astype(np.float32) + self.offsets.astype(np.float32)
+        return np.sqrt(2.0 / len(self.offsets)) * np.cos(angles).astype(float)
 
 
 @dataclass
@@ -91,11 +89,15 @@ def rounded_hinge(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def minimise(
-    evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], w: np.ndarray, max_iter: int, tol: float, memory: int = 10
-) -> np.ndarray:
-    """L-BFGS with step halving, until a step lowers the value by less than ``tol`` of it."""
+    evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], w: np.ndarray, max_iter: int, tol: float,
+    pairs: Pairs | None = None, memory: int = 10,
+) -> tuple[np.ndarray, Pairs]:
+    """L-BFGS with step halving, until a step lowers the value by less than ``tol`` of it.
+
+    Also returns the last steps with the turns of the gradient, from which a like search can set out.
+    """
     value, gradient = evaluate(w)
-    pairs: list[tuple[np.ndarray, np.ndarray]] = []
+    pairs = pairs or []
     for _ in range(max_iter):
         direction, shares = -gradient, []
         for moved, turned in reversed(pairs):
@@ -110,18 +112,18 @@ def minimise(
         while True:
             trial = w + size * direction
             new_value, new_gradient = evaluate(trial)
-            if new_value <= value + 1e-4 * size * (gradient @ direction) or size < 1e-6:
+            if new_value <= value + 1e-4 * size * (gradient @ direction) or size * np.abs(direction).max() < 1e-9:
                 break
             size /= 2.0
         if new_value >= value:
-            return w
+            break
         if (trial - w) @ (new_gradient - gradient) > 0:
             pairs = [*pairs, (trial - w, new_gradient - gradient)][-memory:]
         settled = value - new_value <= tol * abs(value)
         w, value, gradient = trial, new_value, new_gradient
         if settled:
             break
-    return w
+    return w, pairs
 
 
 def fit_rbf_svm(
@@ -138,27 +140,37 @@ def fit_rbf_svm(
     """Train on rows of ``df``; ``gamma`` defaults to 1 / (number of features)."""
     features = list(features)
     fourier = FourierFeatures.draw(len(features), n_components, 1.0 / len(features) if gamma is None else gamma, seed)
-    rows = df.select(*[_c(f).cast("double") for f in features], _c(label).cast("double"))
-    blocks = spread(rows).rdd.mapPartitions(_blocks).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = feature_blocks(df, [_c(name) for name in [*features, label]]).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def mean_loss(blocks: RDD[np.ndarray]) -> Callable[[np.ndarray], tuple[float, np.ndarray]]:
+        """Mean loss of the rows with the penalty, and its gradient; the last weight is the intercept."""
 
-    def evaluate(w: np.ndarray) -> tuple[float, np.ndarray]:
-        """Mean loss with the penalty, and its gradient; the last weight is the intercept."""
+        def evaluate(w: np.ndarray) -> tuple[float, np.ndarray]:
+            def part(rows: np.ndarray) -> np.ndarray:
+                z, side = fourier.of(rows[:, :-1]), 2.0 * rows[:, -1] - 1.0
+                loss, slope = rounded_hinge(side * (z @ w[:-1] + w[-1]))
+                pull = -side * slope
+                return np.concatenate([pull @ z, [pull.sum(), loss.sum(), len(rows)]])
 
-        def part(block: np.ndarray) -> np.ndarray:
-            z, side = fourier.of(block[:, :-1]), 2.0 * block[:, -1] - 1.0
-            loss, slope = rounded_hinge(side * (z @ w[:-1] + w[-1]))
-            pull = -side * slope
-            return np.concatenate([pull @ z, [pull.sum(), loss.sum()]])
+            total = blocks.map(part).treeReduce(np.add)
+            penalised = np.append(w[:-1], 0.0) / (C * n)
+            return total[-2] / total[-1] + 0.5 * (penalised @ w), total[:-2] / total[-1] + penalised
 
-        total = blocks.map(part).treeReduce(np.add)
-        penalised = np.append(w[:-1], 0.0) / (C * n)
-        return total[-1] / n + 0.5 * (penalised @ w), total[:-1] / n + penalised
+        return evaluate
 
     try:
         n = blocks.map(len).sum()
         if n == 0:
             raise ValueError("no training rows")
-        w = minimise(evaluate, np.zeros(n_components + 1), max_iter, tol)
+        w, pairs = np.zeros(n_components + 1), []
+        if n >= 2 * START_ROWS:
+            step = n // START_ROWS
+            few = blocks.map(lambda rows: rows[::step].copy()).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                w, pairs = minimise(mean_loss(few), w, max_iter, tol)
+            finally:
+                few.unpersist()
+        w, _ = minimise(mean_loss(blocks), w, max_iter, tol, pairs)
     finally:
         blocks.unpersist()
     return RbfSvm(fourier, w[:-1], float(w[-1]), features)

@@ -8,7 +8,7 @@ scoring stays inside whole-stage code generation.
 two distributed solvers, which the caller chooses between:
 
 * ``newton`` (the default; the driver and every task hold d x d numbers): each iteration is one pass
-  over the cached rows in which every Arrow batch adds its gradient and Hessian
+  over the cached rows in which every block of rows adds its gradient and Hessian
   with two NumPy matrix products; the d x d sums are reduced by Spark and the
   step is solved on the driver.  L2 takes damped Newton steps; L1 takes
   proximal Newton steps whose subproblem is solved by coordinate descent (as in
@@ -25,11 +25,12 @@ two distributed solvers, which the caller chooses between:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -157,6 +158,20 @@ def features_matrix(batch: pa.RecordBatch, column: str) -> np.ndarray:
     return flat.reshape(n, len(flat) // n if n else 0).astype(float, copy=False)
 
 
+def feature_blocks(df: DataFrame, columns: Sequence[Column]) -> RDD[np.ndarray]:
+    """The columns as matrices of some thousand rows, which later passes get whole from the cache."""
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                numbers = features_matrix(batch, "_x").tobytes()
+                yield pa.RecordBatch.from_pydict({"rows": pa.array([batch.num_rows], pa.int32()), "numbers": [numbers]})
+
+    rows = spread(df.select(F.array(*[column.cast("double") for column in columns]).alias("_x")))
+    packed = rows.mapInArrow(whole, "rows INT, numbers BINARY").rdd
+    return packed.map(lambda row: np.frombuffer(row["numbers"]).reshape(row["rows"], -1))
+
+
 @dataclass
 class FitSpec:
     """One logistic model to fit: its features, penalty and the rows it trains on.
@@ -193,68 +208,39 @@ def sum_blocks(blocks: DataFrame, into: dict[int, np.ndarray], n_partitions: int
 
 
 def _moment_pass(
-    data: DataFrame,
+    blocks: RDD[np.ndarray],
     points: dict[int, np.ndarray],
     index: dict[int, np.ndarray],
     masks: dict[int, int],
-    n_partitions: int,
 ) -> dict[int, tuple[float, np.ndarray, np.ndarray, int]]:
     """For every model k: log-loss sum, gradient, Hessian at ``points[k]`` and row count.
 
-    One pass serves all models.  Each partition adds up its Arrow batches with
-    matrix products -- model k uses the feature positions ``index[k]`` of the
-    shared ``_x`` array and the rows whose mask ``masks[k]`` is set -- and ships
-    one upper-triangular block per model.  Spark sums the blocks entry by entry;
-    when all blocks together are small (``DIRECT_REDUCE_LIMIT`` numbers) they are
-    summed straight from one Arrow transfer instead.
+    One pass serves all models.  A block's first column is 1 and its last the label; model k
+    uses the columns ``index[k]`` and the rows whose mask, in column ``masks[k]``, is set.
+    Spark adds up one upper triangle per model.
     """
-    layout = {}
-    for k, w in points.items():
-        d1 = len(w)
-        layout[k] = (d1, np.triu_indices(d1))
-
-    def part(batches):
-        acc = {k: [np.zeros((d1, d1)), np.zeros(d1), 0.0, 0] for k, (d1, _) in layout.items()}
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            feats = features_matrix(batch, "_x")
-            y_all = batch.column(batch.schema.get_field_index("_y")).to_numpy(zero_copy_only=False)
-            mask_all = features_matrix(batch, "_m") if masks else None
-            for k, w in points.items():
-                sel = slice(None) if masks.get(k) is None else mask_all[:, masks[k]] > 0.5
-                x = feats[sel][:, index[k]]
-                x = np.hstack([np.ones((x.shape[0], 1)), x])
-                y = y_all[sel]
-                z = x @ w
-                p = np.exp(-np.logaddexp(0.0, -z))
-                a = acc[k]
-                a[0] += (x.T * (p * (1.0 - p))) @ x
-                a[1] += x.T @ (p - y)
-                a[2] += float(np.sum(np.logaddexp(0.0, z) - y * z))
-                a[3] += x.shape[0]
-        ks, idx, vals = [], [], []
-        for k, (h, g, loss, n) in acc.items():
-            iu = layout[k][1]
-            v = np.concatenate([h[iu], g, [loss, float(n)]])
-            ks.append(np.full(len(v), k, dtype=np.int32))
-            idx.append(np.arange(len(v), dtype=np.int32))
-            vals.append(v)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(ks)), pa.array(np.concatenate(idx)), pa.array(np.concatenate(vals))],
-            names=["k", "i", "v"],
-        )
-
-    flat = {k: np.zeros(len(layout[k][1][0]) + layout[k][0] + 2) for k in points}
-    sum_blocks(data.mapInArrow(part, "k INT, i INT, v DOUBLE"), flat, n_partitions)
+    sizes = [len(w) * (len(w) + 1) // 2 + len(w) + 2 for w in points.values()]
+
+    def part(block: np.ndarray) -> np.ndarray:
+        sums = []
+        for k, w in points.items():
+            rows = block if k not in masks else block[block[:, masks[k]] > 0.5]
+            x, y = rows[:, index[k]], rows[:, -1]
+            z = x @ w
+            p = np.exp(-np.logaddexp(0.0, -z))
+            h = (x.T * (p * (1.0 - p))) @ x
+            loss = float(np.sum(np.logaddexp(0.0, z) - y * z))
+            sums += [h[np.triu_indices(len(w))], x.T @ (p - y), [loss, float(len(y))]]
+        return np.concatenate(sums)
+
+    total = blocks.map(part).treeAggregate(np.zeros(sum(sizes)), np.add, np.add)
     out = {}
-    for k, v in flat.items():
-        d1, iu = layout[k]
-        n_h = len(iu[0])
-        h = np.zeros((d1, d1))
-        h[iu] = v[:n_h]
+    for (k, w), v in zip(points.items(), np.split(total, np.cumsum(sizes)[:-1])):
+        n_h = len(v) - len(w) - 2
+        h = np.zeros((len(w), len(w)))
+        h[np.triu_indices(len(w))] = v[:n_h]
         h = h + np.triu(h, 1).T
-        out[k] = (float(v[n_h + d1]), v[n_h : n_h + d1], h, int(v[-1]))
+        out[k] = (float(v[-2]), v[n_h:-2], h, int(v[-1]))
     return out
 
 
@@ -304,16 +290,10 @@ def fit_logistic_many(
             if f not in union:
                 union.append(f)
     mask_cols = sorted({sp.rows for sp in specs if sp.rows is not None})
-    masks = {k: mask_cols.index(sp.rows) for k, sp in enumerate(specs) if sp.rows is not None}
-    index = {k: np.array([union.index(f) for f in sp.features], dtype=int) for k, sp in enumerate(specs)}
-    cols = [
-        F.array(*[_c(f).cast("double") for f in union]).alias("_x"),
-        _c(label).cast("double").alias("_y"),
-    ]
-    if mask_cols:
-        cols.append(F.array(*[_c(m).cast("double") for m in mask_cols]).alias("_m"))
-    data = spread(df.select(*cols)).persist()
-    n_partitions = data.rdd.getNumPartitions()
+    masks = {k: 1 + len(union) + mask_cols.index(sp.rows) for k, sp in enumerate(specs) if sp.rows is not None}
+    index = {k: np.array([0, *[1 + union.index(f) for f in sp.features]]) for k, sp in enumerate(specs)}
+    data = feature_blocks(df, [F.lit(1.0), *[_c(name) for name in [*union, *mask_cols, label]]])
+    data.persist(StorageLevel.MEMORY_AND_DISK)
 
     lam = {}
     for k, sp in enumerate(specs):
@@ -328,7 +308,7 @@ def fit_logistic_many(
 
     try:
         state = {k: {"w": np.zeros(len(sp.features) + 1)} for k, sp in enumerate(specs)}
-        first = _moment_pass(data, {k: st["w"] for k, st in state.items()}, index, masks, n_partitions)
+        first = _moment_pass(data, {k: st["w"] for k, st in state.items()}, index, masks)
         for k, st in state.items():
             loss, g, h, n = first[k]
             if n == 0:
@@ -350,7 +330,7 @@ def fit_logistic_many(
             pending = list(active)
             while pending:
                 trials = {k: state[k]["w"] + state[k]["t"] * state[k]["step"] for k in pending}
-                res = _moment_pass(data, trials, index, masks, n_partitions)
+                res = _moment_pass(data, trials, index, masks)
                 passes += 1
                 retry = []
                 for k in pending:

@@ -114,6 +114,18 @@ def test_rbf_svm_reaches_the_least_hinge_loss(spark):
     assert (predicted.y == predicted.predicted).mean() > 0.95
 
 
+def test_rbf_svm_learns_from_many_rows(spark, monkeypatch):
+    """Made-up points around a ring: the fit must not give up when the penalty is tiny beside the loss."""
+    from tabclass.operators import kernel_svm
+
+    monkeypatch.setattr(kernel_svm, "START_ROWS", 20_000, raising=False)
+    points = spark.range(3_000_000, numPartitions=8).select(F.randn(1).alias("a"), F.randn(2).alias("b"))
+    rows = points.withColumn("y", (F.hypot("a", "b") > 1.1).cast("int")).localCheckpoint()
+    svm = fit_rbf_svm(rows, ["a", "b"], "y", n_components=16)
+    predicted = svm.predict(rows.limit(20_000), ["y"])
+    assert predicted.where("y = predicted").count() > 0.9 * 20_000
+
+
 def test_classifier_comparison_shares_test_rows(spark, sf001):
     rows = {r.model: r for r in I.income_classifier_comparison(spark, sf001).collect()}
     assert set(rows) == {"discriminant", "logistic", "rbf_svm"}
