@@ -18,8 +18,8 @@ from tabclass.llm.hash_bits import BITS, collect_bits, has_bit
 from tabclass.llm.storage import written
 from tabclass.llm.words import hash_words, mix, shingles, text_batches
 
-# Cells that count n-grams by hash, and the parts in which they are summed.
-CELLS, PARTS = 1 << 24, 64
+# Cells that count n-grams by hash, the parts in which they are summed, and how many texts they can count.
+CELLS, PARTS, MOST_TEXTS = 1 << 24, 64, (1 << 16) - 1
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -51,31 +51,44 @@ def count_cells(texts: DataFrame, size: int) -> Frequencies:
     the line between rare and frequent rises, which costs time and never links.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(CELLS, np.uint32)
-        for batch in batches:
-            for found in shingle_sets(batch["text"], size):
-                cells[found % np.uint64(CELLS)] += 1  # one text's n-grams are distinct
+    def packed(cells: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Which cells are filled, one bit each, and the counts of those."""
         pack = zstandard.ZstdCompressor(level=1).compress
         for part, piece in enumerate(cells.reshape(PARTS, -1)):
+            filled = piece > 0
             yield pa.RecordBatch.from_pydict({
-                "part": pa.array([part], pa.int32()), "total": [int(piece.sum())], "cells": [pack(piece.tobytes())],
+                "part": pa.array([part], pa.int32()),
+                "filled": [pack(np.packbits(filled).tobytes())], "counts": [pack(piece[filled].tobytes())],
             })
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, counted = np.zeros(CELLS, np.uint16), 0
+        for batch in batches:
+            for found in shingle_sets(batch["text"], size):
+                if counted == MOST_TEXTS:
+                    yield from packed(cells)
+                    cells[:], counted = 0, 0
+                cells[found % np.uint64(CELLS)] += 1  # once for each text
+                counted += 1
+        yield from packed(cells)
+
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            for part, packed in zip(batch["part"].to_pylist(), batch["cells"].to_pylist()):
-                piece = np.frombuffer(unpack(packed), np.uint32)
-                sums[part] = sums[part] + piece if part in sums else piece.astype(np.int64)
+            for part, filled, counts in zip(*(batch[name].to_pylist() for name in ("part", "filled", "counts"))):
+                cells = sums.setdefault(part, np.zeros(CELLS // PARTS, np.int64))
+                cells[np.unpackbits(np.frombuffer(unpack(filled), np.uint8)).view(bool)] += np.frombuffer(
+                    unpack(counts), np.uint16
+                )
         for part, cells in sums.items():
             yield pa.RecordBatch.from_pydict({
                 "part": pa.array([part], pa.int32()), "total": [int(cells.sum())], "cells": [classed(cells).tobytes()],
             })
 
     schema = "part int, total long, cells binary"
-    rows = sorted(texts.mapInArrow(count, schema).repartition(PARTS, "part").mapInArrow(add, schema).collect())
+    counts = texts.mapInArrow(count, "part int, filled binary, counts binary")
+    rows = sorted(counts.repartition(PARTS, "part").mapInArrow(add, schema).collect())
     classes = np.frombuffer(b"".join(row["cells"] for row in rows), np.uint8) if rows else np.zeros(CELLS, np.uint8)
     usual = sum(row["total"] for row in rows) / CELLS
     return Frequencies(classes, int(classed(np.array(usual + 6 * usual**0.5 + 16))))
@@ -157,27 +170,51 @@ def possible(percent: int) -> Column:
     return spared("a", "b") | spared("b", "a")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+def room(n: Column, other: Column, percent: int) -> Column:
+    """Most n-grams that a set of ``n`` lacks in a similar one of ``other``."""
+    return n - F.ceil(percent * (n + other) / F.lit(100 + percent))
+
+
+def alike(one: str, other: str, percent: int, numbers: int = 16) -> Column:
+    """Whether the parities of two sets, in so many numbers, differ in no more places than similar sets can."""
+    differ = sum(F.bit_count(F.col(f"{one}.odd")[i].bitwiseXOR(F.col(f"{other}.odd")[i])) for i in range(numbers))
+    sizes = F.col(f"{one}.n"), F.col(f"{other}.n")
+    return differ <= room(*sizes, percent) + room(*reversed(sizes), percent)
+
+
+def slot_and_bit(code: Column) -> tuple[Column, Column]:
+    """Where a 64-bit hash stands in a filter of ``BITS`` bits: the number and the bit in it."""
+    place = F.pmod(code, F.lit(BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    return F.shiftright(place, 6).cast("int"), bit
+
+
+def named_in(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows whose doc_id is in some pair (a, b), and few others; at most 2 ** 20 numbers are broadcast."""
+    slot, bit = slot_and_bit(F.xxhash64("doc_id"))
+    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
+    named = ids.select(slot.alias("slot"), bit.alias("bit")).groupBy("slot").agg(F.bit_or("bit").alias("bits"))
+    found = rows.join(F.broadcast(named), slot == F.col("slot")).where(F.col("bits").bitwiseAND(bit) != 0)
+    return found.select(*rows.columns)
+
+
+def verified(pairs: DataFrame, signed: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of document ids that are similar, by their whole sets.
 
-    ``pairs`` also has how many signatures both share.  Only texts whose hashed id is that of some pair
-    are read into sets: at most 2 ** 20 hashes are broadcast.
+    ``pairs`` also has how many signatures both share.  Only texts of pairs that are possible by those and
+    by their parities are read into sets, which are larger than the texts.
     """
-    info = sets.select("doc_id", "n", "single", "paired")
+    pairs = written(pairs, "jaccard-pairs")
+    info = named_in(signed.select("doc_id", "n", "single", "paired", "odd"), pairs)
+    info = info.select("doc_id", F.struct("doc_id", "n", "single", "paired", "odd").alias("info"))
     pairs = (
-        pairs.join(info.select(F.col("doc_id").alias("a"), F.struct("n", "single", "paired").alias("of_a")), "a")
-        .join(info.select(F.col("doc_id").alias("b"), F.struct("n", "single", "paired").alias("of_b")), "b")
-        .select(F.struct(F.col("a").alias("id"), "of_a.*").alias("a"),
-                F.struct(F.col("b").alias("id"), "of_b.*").alias("b"), "same_single", "same_paired")
-        .where(possible(percent))
-        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+        pairs.join(info.select(F.col("doc_id").alias("a"), F.col("info").alias("of_a")), "a")
+        .join(info.select(F.col("doc_id").alias("b"), F.col("info").alias("of_b")), "b")
+        .select(F.col("of_a").alias("a"), F.col("of_b").alias("b"), "same_single", "same_paired")
+        .where(possible(percent) & alike("a", "b", percent))
+        .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
     )
-    pairs = written(pairs, "jaccard-pairs")
-
-    def slot(name: str) -> Column:
-        return F.pmod(F.xxhash64(name), F.lit(1 << 20))
-
-    wanted = pairs.select(slot("a").alias("slot")).union(pairs.select(slot("b"))).distinct()
+    pairs = written(pairs, "jaccard-possible")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,9 +226,7 @@ def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: int,
                 )
 
     whole = written(
-        documents.select("doc_id", "text")
-        .join(F.broadcast(wanted), slot("doc_id") == F.col("slot"), "left_semi")
-        .mapInArrow(read, "doc_id long, found array<long>"),
+        named_in(documents.select("doc_id", "text"), pairs).mapInArrow(read, "doc_id long, found array<long>"),
         "jaccard-sets",
     )
     both = F.size(F.array_intersect("of_a", "of_b"))
@@ -224,50 +259,49 @@ def similar_groups(documents: DataFrame, size: int = 4, percent: int = 85) -> Da
         signed.select("doc_id", "n", "digest").join(names, "digest", "left"), "jaccard-members"
     )
     first = members.where("doc_id = set_id").select("doc_id").distinct()
-    sets = filled.join(first, "doc_id", "left_semi")
 
-    repeated = written(
-        sets.select(F.explode("signs").alias("sign")).groupBy("sign").count().where("count > 1").select("sign"),
-        "jaccard-repeated",
+    # Most signatures stand alone.  A filter of fixed size drops them before any text's are moved.
+    repeated = filled.select(F.explode("signs").alias("sign")).groupBy("sign").count().where("count > 1")
+    slot, bit = slot_and_bit(F.col("sign"))
+    bits = collect_bits(repeated.select(slot.alias("slot"), bit.alias("bits")))
+
+    def maybe_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch["signs"].flatten().to_numpy()
+            kept = has_bit(bits, values.view(np.uint64))
+            ends = np.concatenate(([0], np.cumsum(pc.list_value_length(batch["signs"]))))
+            ends = np.concatenate(([0], np.cumsum(kept)))[ends]
+            signs = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[kept]))
+            few = pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "signs": signs})
+            yield few.filter(pa.array(np.diff(ends) > 0))
+
+    few = filled.select("doc_id", "signs").mapInArrow(maybe_repeated, "doc_id long, signs array<long>")
+    signs = written(
+        few.join(first, "doc_id", "left_semi").select("doc_id", F.explode("signs").alias("sign")), "jaccard-signs"
     )
-    # Most signatures stand alone.  A filter of fixed size drops them before the join.
-    bit = F.pmod("sign", F.lit(BITS))
-    bits = collect_bits(repeated.select(
-        F.shiftright(bit, 6).cast("int").alias("slot"),
-        F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int")).alias("bits"),
-    ))
-
-    @F.arrow_udf("array<long>")
-    def maybe_repeated(signs: pa.Array) -> pa.Array:
-        values, ends = signs.flatten().to_numpy().view(np.uint64), np.cumsum(pc.list_value_length(signs))
-        kept = has_bit(bits, values)
-        ends = np.concatenate(([0], np.cumsum(kept)))[np.concatenate(([0], ends))]
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[kept].view(np.int64)))
-
-    signs = sets.select("doc_id", F.explode(maybe_repeated("signs")).alias("sign"))
-    met = written(signs.join(repeated, "sign").select("sign", "doc_id"), "jaccard-met")
+    # Most signatures have two or three sets: it is cheaper to bring them together once than to combine them first.
+    signs = signs.repartition("sign")
+    several = signs.groupBy("sign").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
+    met = written(signs.join(several, "sign").select("sign", "doc_id"), "jaccard-met")
     paired = F.sum(F.col("sign").bitwiseAND(1)).alias("same_paired")
     single = F.sum(1 - F.col("sign").bitwiseAND(1)).alias("same_single")
 
-    def room(n: Column, other: Column) -> Column:  # most n-grams that a set lacks in a similar one
-        return n - F.ceil(percent * (n + other) / F.lit(100 + percent))
-
     def fit(one: str, other: str) -> Column:
         """Whether the sets' sizes and the n-grams that either has alone leave room for a link.
 
         Of two sets, the one whose prefix ends first misses what it has alone in the whole other set;
         the other one's may stand behind that end.  Either may be first, so room on one side is enough.
         """
-        of_one = room(F.col(f"{one}n"), F.col(f"{other}n"))
-        of_other = room(F.col(f"{other}n"), F.col(f"{one}n"))
+        of_one = room(F.col(f"{one}n"), F.col(f"{other}n"), percent)
+        of_other = room(F.col(f"{other}n"), F.col(f"{one}n"), percent)
         spared = (F.col(f"{one}alone") <= of_one) | (F.col(f"{other}alone") <= of_other)
         return (of_one >= 0) & (of_other >= 0) & spared
 
     # Rare n-grams of a set's prefix that are in no other set's prefix.
-    alone = sets.join(met.groupBy("doc_id").agg(single), "doc_id").select(
+    alone = filled.join(met.groupBy("doc_id").agg(single), "doc_id").select(
         "doc_id", "n", (F.col("single") - F.col("same_single")).alias("alone")
     )
-    shared = met.join(alone, "doc_id")
+    shared = met.join(alone, "doc_id").repartition("sign")
     usual = shared.groupBy("sign").agg(F.min(F.struct("alone", "doc_id", "n")).alias("usual"))
     shared = written(shared.join(usual, "sign"), "jaccard-shared")
     to_usual = (
@@ -275,7 +309,7 @@ def similar_groups(documents: DataFrame, size: int = 4, percent: int = 85) -> Da
         .groupBy(F.col("usual.doc_id").alias("a"), F.col("doc_id").alias("b"))
         .agg(single, paired)
     )
-    near = connected_components(verified(to_usual, sets, texts, size, percent))
+    near = connected_components(verified(to_usual, filled, texts, size, percent))
     near = near.select(F.col("node").alias("doc_id"), "component")
 
     placed = shared.drop("usual").join(near, "doc_id", "left").withColumn(
@@ -283,21 +317,19 @@ def similar_groups(documents: DataFrame, size: int = 4, percent: int = 85) -> Da
     )
     apart = placed.groupBy("sign").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     placed = placed.join(apart.where("low != high"), "sign").drop("low", "high")
-    placed = written(placed.join(sets.select("doc_id", "odd"), "doc_id"), "jaccard-apart")
-    differ = sum(
-        F.bit_count(F.col("x.odd")[i].bitwiseXOR(F.col("y.odd")[i])) for i in range(16)
-    )
+    # Half the parities, each of two places together, leave few pairs to the whole ones.
+    half = F.array(*[F.col("odd")[i].bitwiseXOR(F.col("odd")[i + 8]) for i in range(8)])
+    placed = written(placed.join(filled.select("doc_id", half.alias("odd")), "doc_id"), "jaccard-apart")
     between = (
         placed.alias("x")
         .join(placed.alias("y"), (F.col("x.sign") == F.col("y.sign"))
               & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component"))
-              & fit("x.", "y.")
-              & (differ <= room(F.col("x.n"), F.col("y.n")) + room(F.col("y.n"), F.col("x.n"))))
+              & fit("x.", "y.") & alike("x", "y", percent, numbers=8))
         .select("x.sign", F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
         .groupBy("a", "b")
         .agg(single, paired)
     )
-    more = verified(between, sets, texts, size, percent)
+    more = verified(between, filled, texts, size, percent)
     component = near.select(F.col("doc_id").alias("a"), F.col("component").alias("of_a"))
     more = more.join(component, "a", "left").join(
         component.select(F.col("a").alias("b"), F.col("of_a").alias("of_b")), "b", "left"
