@@ -2,11 +2,9 @@
 
 Two passes over the training rows, both distributed:
 
-1. class counts and feature sums, added up per Arrow batch and summed by Spark;
-2. the within-class scatter sum((x - m_k)(x - m_k)'), computed per partition with
-   one NumPy matrix product per Arrow batch (``mapInPandas``) on rows already
-   centred by their class mean; each partition ships one d x d block and the
-   blocks are summed entry by entry (:func:`tabclass.operators.linear.sum_blocks`).
+1. class counts and feature sums;
+2. the within-class scatter sum((x - m_k)(x - m_k)'), one NumPy matrix product per
+   block of rows, centred by their class means.
 
 Only d x d numbers reach the driver, where the pooled covariance
 S = scatter / (n - K) is pseudo-inverted by eigen-decomposition, eigenvalues
@@ -21,11 +19,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabclass.operators.linear import features_matrix, spread, sum_blocks
+from tabclass.operators.linear import Block, block_matrix, feature_blocks
 
 
 def _c(name: str) -> Column:
@@ -67,45 +65,21 @@ class Discriminant:
         return spark.createDataFrame(rows, "class_code INT, term STRING, coefficient DOUBLE")
 
 
-def _class_means(data: DataFrame, d: int) -> tuple[list[int], np.ndarray, np.ndarray]:
-    """Per-class row counts and feature means in one pass over Arrow batches."""
-
-    def part(batches):
-        acc: dict[int, list] = {}
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            x = features_matrix(batch, "_x")
-            y = batch.column(batch.schema.get_field_index("_y")).to_numpy(zero_copy_only=False)
-            for k in np.unique(y):
-                rows = x[y == k]
-                a = acc.setdefault(int(k), [0, np.zeros(d)])
-                a[0] += rows.shape[0]
-                a[1] += rows.sum(axis=0)
-        ks, idx, vals = [], [], []
-        for k, (n, total) in acc.items():
-            v = np.concatenate([[float(n)], total])
-            ks.append(np.full(len(v), k, dtype=np.int32))
-            idx.append(np.arange(len(v), dtype=np.int32))
-            vals.append(v)
-        if ks:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(ks)), pa.array(np.concatenate(idx)), pa.array(np.concatenate(vals))],
-                names=["k", "i", "v"],
-            )
-
-    rows = (
-        data.mapInArrow(part, "k INT, i INT, v DOUBLE")
-        .groupBy("k", "i")
-        .agg(F.sum("v").alias("v"))
-        .collect()
-    )
-    sums: dict[int, np.ndarray] = {}
-    for r in rows:
-        sums.setdefault(r["k"], np.zeros(d + 1))[r["i"]] = r["v"]
+def _class_means(blocks: RDD[Block]) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """Per-class row counts and feature means in one pass; a block's last column is the class."""
+
+    def part(block: Block) -> dict[int, np.ndarray]:
+        x = block_matrix(block)
+        rows = {int(k): x[x[:, -1] == k] for k in np.unique(x[:, -1])}
+        return {k: np.append(own[:, :-1].sum(axis=0), len(own)) for k, own in rows.items()}
+
+    def add(one: dict[int, np.ndarray], other: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+        return one | {k: one[k] + sums if k in one else sums for k, sums in other.items()}
+
+    sums = blocks.map(part).treeAggregate({}, add, add)
     classes = sorted(sums)
-    counts = np.array([sums[k][0] for k in classes])
-    means = np.array([sums[k][1:] / sums[k][0] for k in classes])
+    counts = np.array([sums[k][-1] for k in classes])
+    means = np.array([sums[k][:-1] / sums[k][-1] for k in classes])
     return classes, counts, means
 
 
@@ -118,44 +92,21 @@ def fit_discriminant(
     """
     features = list(features)
     d = len(features)
-    data = spread(
-        df.select(
-            _c(label).cast("int").alias("_y"),
-            F.array(*[_c(f).cast("double") for f in features]).alias("_x"),
-        )
-    ).persist()
+    blocks = feature_blocks(df, [_c(name) for name in [*features, label]]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        classes, counts, means = _class_means(data, d)
+        classes, counts, means = _class_means(blocks)
         class_codes = np.array(classes)
 
-        def scatter(batches):
-            acc = np.zeros((d, d))
-            for batch in batches:
-                if batch.num_rows == 0:
-                    continue
-                x = features_matrix(batch, "_x")
-                y = batch.column(batch.schema.get_field_index("_y")).to_numpy(zero_copy_only=False)
-                xc = x - means[np.searchsorted(class_codes, y)]
-                acc += xc.T @ xc
-            iu = np.triu_indices(d)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.zeros(len(iu[0]), dtype=np.int32)),
-                    pa.array((iu[0] * d + iu[1]).astype(np.int32)),
-                    pa.array(acc[iu]),
-                ],
-                names=["k", "i", "v"],
-            )
-
-        flat = {0: np.zeros(d * d)}
-        sum_blocks(
-            data.mapInArrow(scatter, "k INT, i INT, v DOUBLE"), flat, data.rdd.getNumPartitions()
-        )
+        def scatter(block: Block) -> np.ndarray:
+            x = block_matrix(block)
+            centred = x[:, :-1] - means[np.searchsorted(class_codes, x[:, -1])]
+            return centred.T @ centred
+
+        within = blocks.map(scatter).treeAggregate(np.zeros((d, d)), np.add, np.add)
     finally:
-        data.unpersist()
-    upper = flat[0].reshape(d, d)
+        blocks.unpersist()
     n = counts.sum()
-    cov = (upper + np.triu(upper, 1).T) / (n - len(classes))
+    cov = within / (n - len(classes))
     vals, vecs = np.linalg.eigh(cov)
     keep = vals >= rcond * vals.max() if vals.max() > 0 else np.zeros_like(vals, dtype=bool)
     inv = (vecs[:, keep] / vals[keep]) @ vecs[:, keep].T

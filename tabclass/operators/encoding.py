@@ -111,6 +111,20 @@ class Dummies:
     def transform(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         return df.select(*[_c(k) for k in keep], *self.indicators(self.names(keep)))
 
+    def scaler(self, df: DataFrame, numeric: Sequence[str], names: Sequence[str]) -> "Standardizer":
+        """Scaling of numeric columns and of the indicators, called ``names``, by the rows of ``df``.
+
+        An indicator's moments follow from its level's share of the rows, so none is made for them.
+        """
+        scaler, n = Standardizer.fit(df, numeric), df.count()
+        counts = level_counts(df, list(self.levels)).where(F.col("level").isNotNull()).collect()
+        counted = {(r.column_name, _parse(r.level, df.schema[r.column_name].dataType)): r.n_rows for r in counts}
+        for (column, level), name in zip([(c, v) for c, vs in self.levels.items() for v in vs], names):
+            rows = counted.get((column, level), 0)
+            scaler.means[name] = rows / n if n else 0.0
+            scaler.scales[name] = math.sqrt(rows * (n - rows)) / n if 0 < rows < n else 1.0
+        return scaler
+
 
 def dummies_auto(df: DataFrame) -> DataFrame:
     """Every text column becomes indicators; other columns come first, unchanged."""

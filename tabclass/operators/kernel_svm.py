@@ -26,7 +26,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.operators.linear import feature_blocks
+from tabclass.operators.linear import Block, block_matrix, feature_blocks, pack_block
 
 CORNER = 0.1
 # About how many rows the search for a starting point reads.
@@ -142,11 +142,12 @@ def fit_rbf_svm(
     fourier = FourierFeatures.draw(len(features), n_components, 1.0 / len(features) if gamma is None else gamma, seed)
     blocks = feature_blocks(df, [_c(name) for name in [*features, label]]).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def mean_loss(blocks: RDD[np.ndarray]) -> Callable[[np.ndarray], tuple[float, np.ndarray]]:
+    def mean_loss(blocks: RDD[Block]) -> Callable[[np.ndarray], tuple[float, np.ndarray]]:
         """Mean loss of the rows with the penalty, and its gradient; the last weight is the intercept."""
 
         def evaluate(w: np.ndarray) -> tuple[float, np.ndarray]:
-            def part(rows: np.ndarray) -> np.ndarray:
+            def part(block: Block) -> np.ndarray:
+                rows = block_matrix(block)
                 z, side = fourier.of(rows[:, :-1]), 2.0 * rows[:, -1] - 1.0
                 loss, slope = rounded_hinge(side * (z @ w[:-1] + w[-1]))
                 pull = -side * slope
@@ -159,13 +160,13 @@ def fit_rbf_svm(
         return evaluate
 
     try:
-        n = blocks.map(len).sum()
+        n = blocks.map(lambda block: block[0]).sum()
         if n == 0:
             raise ValueError("no training rows")
         w, pairs = np.zeros(n_components + 1), []
         if n >= 2 * START_ROWS:
             step = n // START_ROWS
-            few = blocks.map(lambda rows: rows[::step].copy()).persist(StorageLevel.MEMORY_AND_DISK)
+            few = blocks.map(lambda block: pack_block(block_matrix(block)[::step])).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 w, pairs = minimise(mean_loss(few), w, max_iter, tol)
             finally:

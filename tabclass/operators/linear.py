@@ -25,6 +25,7 @@ two distributed solvers, which the caller chooses between:
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -158,18 +159,37 @@ def features_matrix(batch: pa.RecordBatch, column: str) -> np.ndarray:
     return flat.reshape(n, len(flat) // n if n else 0).astype(float, copy=False)
 
 
-def feature_blocks(df: DataFrame, columns: Sequence[Column]) -> RDD[np.ndarray]:
-    """The columns as matrices of some thousand rows, which later passes get whole from the cache."""
+# Rows, which columns have two values, the lower and the higher ones, a bit a row for each, and the other columns.
+Block = tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+
+def pack_block(x: np.ndarray) -> Block:
+    """A matrix of some thousand rows, in which a column of only two values takes one bit a row."""
+    low, high = x.min(axis=0), x.max(axis=0)
+    upper = x == high
+    two = (upper | (x == low)).all(axis=0)
+    return len(x), two, low[two], high[two], np.packbits(upper[:, two], axis=0), x[:, ~two]
+
+
+def block_matrix(block: Block) -> np.ndarray:
+    rows, two, low, high, bits, others = block
+    x = np.empty((rows, len(two)))
+    x[:, two] = np.where(np.unpackbits(bits, axis=0, count=rows).view(bool), high, low)
+    x[:, ~two] = others
+    return x
+
+
+def feature_blocks(df: DataFrame, columns: Sequence[Column]) -> RDD[Block]:
+    """The columns in blocks to cache: indicators of levels take a bit a row there, and numbers eight bytes."""
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                numbers = features_matrix(batch, "_x").tobytes()
-                yield pa.RecordBatch.from_pydict({"rows": pa.array([batch.num_rows], pa.int32()), "numbers": [numbers]})
+                packed = pickle.dumps(pack_block(features_matrix(batch, "_x")))
+                yield pa.RecordBatch.from_pydict({"block": [packed]})
 
     rows = spread(df.select(F.array(*[column.cast("double") for column in columns]).alias("_x")))
-    packed = rows.mapInArrow(whole, "rows INT, numbers BINARY").rdd
-    return packed.map(lambda row: np.frombuffer(row["numbers"]).reshape(row["rows"], -1))
+    return rows.mapInArrow(whole, "block BINARY").rdd.map(lambda row: pickle.loads(row["block"]))
 
 
 @dataclass
@@ -208,7 +228,7 @@ def sum_blocks(blocks: DataFrame, into: dict[int, np.ndarray], n_partitions: int
 
 
 def _moment_pass(
-    blocks: RDD[np.ndarray],
+    blocks: RDD[Block],
     points: dict[int, np.ndarray],
     index: dict[int, np.ndarray],
     masks: dict[int, int],
@@ -221,8 +241,8 @@ def _moment_pass(
     """
     sizes = [len(w) * (len(w) + 1) // 2 + len(w) + 2 for w in points.values()]
 
-    def part(block: np.ndarray) -> np.ndarray:
-        sums = []
+    def part(packed: Block) -> np.ndarray:
+        block, sums = block_matrix(packed), []
         for k, w in points.items():
             rows = block if k not in masks else block[block[:, masks[k]] > 0.5]
             x, y = rows[:, index[k]], rows[:, -1]

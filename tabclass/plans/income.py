@@ -254,7 +254,7 @@ def feature_set(spark: SparkSession, data_dir: str, standardize: bool = True) ->
     )
     names = NUMERIC + levels
     if standardize:
-        scaler = Standardizer.fit(wide.where(~F.col("is_test")), names)
+        scaler = dummies.scaler(train, NUMERIC, levels)
         wide = scaler.transform(wide, keep=[KEY, LABEL, "is_test"])
     return FeatureSet(wide, names, NUMERIC + labels)
 
@@ -301,32 +301,30 @@ def income_rbf_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def income_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test accuracy of discriminant, scaled logistic and kernel SVM on the same rows."""
+    """Test accuracy of discriminant, scaled logistic and kernel SVM on the same rows.
+
+    Each fit caches its own compact blocks, so the wide table of features is made for it, not kept.
+    """
     fs = feature_set(spark, data_dir)
-    frame = fs.frame.persist()
-    try:
-        train = frame.where(~F.col("is_test"))
-        test = frame.where(F.col("is_test"))
-        lda = fit_discriminant(train, fs.names, LABEL)
-        logit = fit_logistic(train, fs.names, LABEL, C=1.0, penalty="l2")
-        svm = fit_rbf_svm(train, fs.names, LABEL, C=1.0)
-        label = F.col(LABEL).alias("label")
-        preds = [
-            test.select(F.lit("discriminant").alias("model"), label, lda.predict().alias("predicted")),
-            test.select(
-                F.lit("logistic").alias("model"),
-                label,
-                F.when(logit.score() > 0.5, 1).otherwise(0).alias("predicted"),
-            ),
-            svm.predict(test.withColumnRenamed(LABEL, "label"), keep=["label"]).select(
-                F.lit("rbf_svm").alias("model"), "label", "predicted"
-            ),
-        ]
-        both = preds[0].unionByName(preds[1]).unionByName(preds[2])
-        result = M.accuracy_of_labels(both, ["model"]).select("model", "n_test", "accuracy")
-        return M.materialize(result)
-    finally:
-        frame.unpersist()
+    train = fs.frame.where(~F.col("is_test"))
+    test = fs.frame.where(F.col("is_test"))
+    lda = fit_discriminant(train, fs.names, LABEL)
+    logit = fit_logistic(train, fs.names, LABEL, C=1.0, penalty="l2")
+    svm = fit_rbf_svm(train, fs.names, LABEL, C=1.0)
+    label = F.col(LABEL).alias("label")
+    preds = [
+        test.select(F.lit("discriminant").alias("model"), label, lda.predict().alias("predicted")),
+        test.select(
+            F.lit("logistic").alias("model"),
+            label,
+            F.when(logit.score() > 0.5, 1).otherwise(0).alias("predicted"),
+        ),
+        svm.predict(test.withColumnRenamed(LABEL, "label"), keep=["label"]).select(
+            F.lit("rbf_svm").alias("model"), "label", "predicted"
+        ),
+    ]
+    both = preds[0].unionByName(preds[1]).unionByName(preds[2])
+    return M.materialize(M.accuracy_of_labels(both, ["model"]).select("model", "n_test", "accuracy"))
 
 
 def income_holdout_entry(spark: SparkSession, data_dir: str) -> DataFrame:

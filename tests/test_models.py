@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import pickle
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabclass.operators.descent import batch_descent
 from tabclass.operators.kernel_svm import FourierFeatures, fit_rbf_svm
+from tabclass.operators.linear import block_matrix, pack_block
 from tabclass.plans import athlete as A
 from tabclass.plans import digits as D
 from tabclass.plans import flower as FL
@@ -77,6 +79,15 @@ def test_discriminant_prediction_follows_scores(spark, sf001):
     assert acc > 0.7
 
 
+def test_cached_indicators_take_a_bit_a_row():
+    rng = np.random.default_rng(2)
+    levels = (rng.random((5003, 60)) < 0.2) * 1.7 - 0.3
+    x = np.column_stack([np.ones(5003), levels, rng.normal(size=(5003, 3)), rng.integers(0, 3, 5003)])
+    block = pack_block(x)
+    assert (block_matrix(block) == x).all() and len(pickle.dumps(block)) < x.nbytes / 8
+    assert (block_matrix(pack_block(x[:1])) == x[:1]).all()
+
+
 def test_rbf_svm_beats_the_majority_class(spark, sf001):
     pred = I.income_rbf_svm(spark, sf001).toPandas()
     majority = max(pred.label.mean(), 1 - pred.label.mean())
