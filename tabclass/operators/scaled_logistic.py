@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.functions import sigmoid
-from tabclass.operators.encoding import Dummies, Standardizer
+from tabclass.operators.encoding import Dummies
 from tabclass.operators.linear import fit_logistic
 
 SCHEMA = "column_name STRING, level STRING, mean DOUBLE, scale DOUBLE, coefficient DOUBLE"
@@ -46,7 +46,7 @@ class ScaledLogistic:
         wide = train.select(
             label, *[F.col(c).cast("double").alias(c) for c in numeric], *dummies.indicators(names)
         )
-        scaler = Standardizer.fit(wide, [*numeric, *names])
+        scaler = dummies.scaler(train, numeric, names)
         model = fit_logistic(scaler.transform(wide, keep=[label]), [*numeric, *names], label, C=C, penalty="l2")
         features = [*[(column, None) for column in numeric], *levels]
         return cls([Term(None, None, 0.0, 1.0, model.intercept)] + [

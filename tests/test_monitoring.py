@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabclass.operators.encoding import Dummies, Standardizer
 from tabclass.operators.scaled_logistic import ScaledLogistic
 from tabclass.operators.selection import FOLD, accuracy_by_depth, fit_tree, grid_summary, read_nodes
 from tabclass.plans import digits as D
@@ -102,3 +103,13 @@ def test_regularisation_curves_have_the_areas_compared(spark, sf0001):
         curve = curve.sort_values("threshold", ascending=False)
         assert tuple(curve[["fpr", "tpr"]].iloc[0]) == (0, 0) and tuple(curve[["fpr", "tpr"]].iloc[-1]) == (1, 1)
         assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(areas[key], rel=1e-3)
+
+
+def test_scaling_of_indicators_follows_from_level_counts(spark):
+    rows = spark.createDataFrame(
+        [(float(i * i), "ab"[i % 2] if i % 5 else None, "same") for i in range(40)], "x double, kind string, all string"
+    )
+    dummies = Dummies.fit(rows, ["kind", "all"])
+    wide = rows.select("x", *dummies.indicators(["k0", "k1", "k2"]))
+    wanted, got = Standardizer.fit(wide, ["x", "k0", "k1", "k2"]), dummies.scaler(rows, ["x"], ["k0", "k1", "k2"])
+    assert got.means == pytest.approx(wanted.means) and got.scales == pytest.approx(wanted.scales)
