@@ -36,12 +36,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-# A fixed random number for each byte, the same for A-Z as for a-z.
-BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+# A fixed random number for each byte, and the same with one for A-Z and a-z.
+CASED_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+BYTE_CODES = CASED_CODES.copy()
 BYTE_CODES[65:91] = BYTE_CODES[97:123]
 
 
-def hash_spans(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_spans(
+    data: np.ndarray, begins: np.ndarray, ends: np.ndarray, byte_codes: np.ndarray = BYTE_CODES
+) -> np.ndarray:
     """Hashes of the bytes from ``begins`` to before ``ends``; spans are in order and don't overlap.
 
     Each byte's code is multiplied by an odd random number of its place in the span, and the products
@@ -56,7 +59,7 @@ def hash_spans(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.nda
     np.minimum(places, longest, out=places)  # bytes between the spans
     factors = mix(np.arange(1, longest + 2, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)) | np.uint64(1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_CODES[data] * factors[places], out=sums[1:])
+    np.cumsum(byte_codes[data] * factors[places], out=sums[1:])
     return mix(sums[ends] - sums[begins])
 
 
@@ -107,3 +110,37 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         there = place + step < words.first[row + 1]
         out = mix(out + np.uint64(step + 1)) + np.where(there, padded[place + step], np.uint64(0))
     return mix(out), starts
+
+
+class TokenIds:
+    """Token ids of words by the words' hashes, in flat arrays: a small part of what a dict would take."""
+
+    def __init__(self) -> None:
+        self.codes, self.begins, self.sizes = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int32)
+        self.ids = np.zeros(1, np.uint32)
+
+    def __len__(self) -> int:
+        return len(self.codes)
+
+    def lacks(self, codes: np.ndarray) -> np.ndarray:
+        """Which of the hashes are not known."""
+        if not len(self):
+            return np.ones(len(codes), bool)
+        return self.codes[np.minimum(self.codes.searchsorted(codes), len(self) - 1)] != codes
+
+    def add(self, codes: np.ndarray, found: list[bytes]) -> None:
+        """Enter new ascending hashes with the little-endian 32-bit ids of each."""
+        sizes = np.fromiter(map(len, found), np.int32, len(found)) // 4
+        begins = np.cumsum(sizes, dtype=np.int64) - sizes + len(self.ids)
+        place = self.codes.searchsorted(codes)
+        self.codes = np.insert(self.codes, place, codes)
+        self.begins, self.sizes = np.insert(self.begins, place, begins), np.insert(self.sizes, place, sizes)
+        self.ids = np.concatenate((self.ids, np.frombuffer(b"".join(found), "<u4")))
+
+    def line_up(self, codes: np.ndarray, each: np.ndarray, room: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, stops) of the words ``codes[each]``, one after the other, with ``room`` for more ids after each."""
+        place = self.codes.searchsorted(codes)
+        own = self.sizes[place][each] + room
+        stops = np.concatenate(([0], np.cumsum(own, dtype=np.int64)))
+        places = np.repeat(self.begins[place][each] - stops[:-1], own) + np.arange(stops[-1])
+        return self.ids.take(places, mode="clip"), stops
