@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabclass.llm.storage import written
-from tabclass.llm.words import NOT_ALNUM, find_words, hash_spans, text_batches
+from tabclass.llm.words import NOT_ALNUM, TokenIds, find_words, hash_spans, text_batches
 
 
 # Words whose characters all become lower-case letters one by one: Latin without the dotted capital I.
@@ -44,30 +44,32 @@ class WordEncoder:
         self.marks = np.zeros(256, np.uint32)
         for mark in b".,":
             self.marks[mark] = self.tokenizer.model.tokenize(chr(mark))[0].id
-        self.known: dict[int, bytes] = {}
+        self.known = TokenIds()
         self.most_words = most_words
 
     def ids(self, word: str) -> bytes:
         return array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes()
 
-    def learn(self, words: dict[int, str]) -> None:
-        """Encode words by their hashes."""
-        known, letters, plain, rest = self.known, self.letters, PLAIN.fullmatch, []
-        for code, word in words.items():
+    def learn(self, codes: np.ndarray, words: list[str]) -> None:
+        """Encode words, given with their hashes in ascending order."""
+        letters, plain = self.letters, PLAIN.fullmatch
+        found, rest = [b""] * len(words), []
+        for place, word in enumerate(words):
             if word.isascii() and word.isalpha():
-                known[code] = self.ids(word.lower())
+                found[place] = self.ids(word.lower())
             elif plain(word):
-                known[code] = self.ids(word.lower().translate(letters))
+                found[place] = self.ids(word.lower().translate(letters))
             else:
-                rest.append(code)
-        others = self.tokenizer.encode_batch_fast([words[code] for code in rest], add_special_tokens=False)
-        for code, found in zip(rest, others):
-            known[code] = array("I", found.ids).tobytes()
+                rest.append(place)
+        others = self.tokenizer.encode_batch_fast([words[place] for place in rest], add_special_tokens=False)
+        for place, other in zip(rest, others):
+            found[place] = array("I", other.ids).tobytes()
+        self.known.add(codes, found)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Little-endian unsigned 32-bit ids of each text."""
         out = [pa.array([], pa.large_binary())]
-        for data, bounds in text_batches(texts, 2 << 20):
+        for data, bounds in text_batches(texts, 1 << 19):
             begins, ends = find_words(data, bounds)
             # A mark after a plain letter or a digit stands alone.  In UTF-8, Latin-1's letters are 0xC3
             # and a second byte; two of those are signs.
@@ -76,22 +78,16 @@ class WordEncoder:
             marked = (size > 1) & (self.marks[data[ends - 1]] > 0) & (~NOT_ALNUM[before] & (before < 0x80) | latin)
             ends -= marked
             codes, place, each = np.unique(hash_spans(data, begins, ends), return_index=True, return_inverse=True)
-            codes, raw = codes.tolist(), data.tobytes()
             if len(self.known) > self.most_words:
-                self.known = {}
-            spans = zip(codes, begins[place].tolist(), ends[place].tolist())
-            self.learn({code: raw[a:b].decode() for code, a, b in spans if code not in self.known})
-            found = [self.known[code] for code in codes]
-            sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-            ids = np.frombuffer(b"".join(found) + bytes(4), np.uint32)
-            # Each word's ids, one word after the other: its first place in ids, and on from there.
-            own = sizes[each] + marked
-            stops = np.concatenate(([0], np.cumsum(own)))
-            all_ids = ids[np.repeat((np.cumsum(sizes) - sizes)[each] - stops[:-1], own) + np.arange(stops[-1])]
-            all_ids[stops[1:][marked] - 1] = self.marks[data[ends[marked]]]
+                self.known = TokenIds()
+            new, raw = self.known.lacks(codes), data.tobytes()
+            spans = zip(begins[place[new]].tolist(), ends[place[new]].tolist())
+            self.learn(codes[new], [raw[a:b].decode() for a, b in spans])
+            ids, stops = self.known.line_up(codes, each, marked)
+            ids[stops[1:][marked] - 1] = self.marks[data[ends[marked]]]
             offsets = stops[np.searchsorted(begins, bounds)] * 4
             out.append(pa.Array.from_buffers(
-                pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(all_ids)]
+                pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
             ))
         return pa.concat_arrays(out).cast(pa.binary())
 

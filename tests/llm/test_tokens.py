@@ -1,6 +1,7 @@
 """Tokenizing against the public libraries, and packing and sharding against their laws."""
 
 import os
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -12,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tabclass.llm.byte_bpe import PATTERN, Encoder, bpe_decode, bpe_encode, rank_file, read_ranks, slices
+from tabclass.llm.byte_bpe import PATTERN, Encoder, bpe_decode, bpe_encode, rank_file, read_ranks, round_trip, slices
 from tabclass.llm.packing import WordEncoder, best_two_fit, pack_documents, tokenizer_file
 from tabclass.llm.ring_shards import fill_ring, ring_nodes, ring_shards, shard_documents
 
@@ -59,6 +60,32 @@ def test_word_ids_equal_the_library(word_codec, texts):
     assert got == [library.encode(text, add_special_tokens=False).ids for text in texts + ODD]
 
 
+def kept_bytes(encode, count=30_000):
+    """Memory that an encoder keeps for each of many new words."""
+    words = [f"{'bcdfghjk'[i % 8]}{i:x}" for i in range(count)]
+    tracemalloc.start()
+    encode(" ".join(words))
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    return kept / count
+
+
+def test_word_encoder_keeps_words_in_little_memory():
+    encoder = WordEncoder(tokenizer_file())
+    assert kept_bytes(lambda text: encoder.encode(pa.array([text]))) < 60
+
+
+def test_byte_encoder_keeps_words_in_little_memory():
+    encoder = Encoder(read_ranks(rank_file()))
+    assert kept_bytes(lambda text: list(encoder.encode([text]))) < 60
+
+
+def test_round_trip_takes_one_python_worker_a_task(spark):
+    table = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    plan = round_trip(table, rank_file())._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_slices_hold_every_text_in_order():
     texts = ["", None, "é" * 9, "a", "b", None, "c" * 30, ""]
     parts = list(slices(pa.array(texts).slice(1), most_bytes=10))
