@@ -198,22 +198,25 @@ def named_in(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     return found.select(*rows.columns)
 
 
-def verified(pairs: DataFrame, signed: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of document ids that are similar, by their whole sets.
-
-    ``pairs`` also has how many signatures both share.  Only texts of pairs that are possible by those and
-    by their parities are read into sets, which are larger than the texts.
-    """
+def plausible(pairs: DataFrame, signed: DataFrame, condition: Column) -> DataFrame:
+    """The pairs (a, b) of document ids whose rows in ``signed``, then named a and b, meet a condition."""
     pairs = written(pairs, "jaccard-pairs")
     info = named_in(signed.select("doc_id", "n", "single", "paired", "odd"), pairs)
     info = info.select("doc_id", F.struct("doc_id", "n", "single", "paired", "odd").alias("info"))
-    pairs = (
+    return (
         pairs.join(info.select(F.col("doc_id").alias("a"), F.col("info").alias("of_a")), "a")
         .join(info.select(F.col("doc_id").alias("b"), F.col("info").alias("of_b")), "b")
-        .select(F.col("of_a").alias("a"), F.col("of_b").alias("b"), "same_single", "same_paired")
-        .where(possible(percent) & alike("a", "b", percent))
+        .select(F.col("of_a").alias("a"), F.col("of_b").alias("b"), *[c for c in pairs.columns if c not in ("a", "b")])
+        .where(condition)
         .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
     )
+
+
+def verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of document ids that are similar, by their whole sets.
+
+    Only texts of ``pairs`` are read into sets, which are larger than the texts.
+    """
     pairs = written(pairs, "jaccard-possible")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,6 +241,22 @@ def verified(pairs: DataFrame, signed: DataFrame, documents: DataFrame, size: in
     )
 
 
+def meetings(placed: DataFrame, condition: Column) -> DataFrame:
+    """The pairs (a, b) of sets x and y that share a signature and meet a condition.
+
+    ``placed`` has a row for each signature ``sign`` of a set, with the set's smallest ones in ``least``.
+    Near copies share many signatures but need to meet in one only: the least of all, where both lists
+    have it.  Pairs whose lists have nothing in common are given for each signature they share.
+    """
+    least = F.array_min(F.array_intersect("x.least", "y.least"))
+    same = (F.col("x.sign") == F.col("y.sign")) & (F.col("x.doc_id") < F.col("y.doc_id"))
+    return (
+        placed.alias("x")
+        .join(placed.alias("y"), same & condition & F.coalesce(least == F.col("x.sign"), F.lit(True)))
+        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+    )
+
+
 def similar_groups(documents: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of ``documents`` (doc_id, text).
 
@@ -309,7 +328,8 @@ def similar_groups(documents: DataFrame, size: int = 4, percent: int = 85) -> Da
         .groupBy(F.col("usual.doc_id").alias("a"), F.col("doc_id").alias("b"))
         .agg(single, paired)
     )
-    near = connected_components(verified(to_usual, filled, texts, size, percent))
+    to_usual = plausible(to_usual, filled, possible(percent) & alike("a", "b", percent))
+    near = connected_components(verified(to_usual, texts, size, percent))
     near = near.select(F.col("node").alias("doc_id"), "component")
 
     placed = shared.drop("usual").join(near, "doc_id", "left").withColumn(
@@ -319,17 +339,16 @@ def similar_groups(documents: DataFrame, size: int = 4, percent: int = 85) -> Da
     placed = placed.join(apart.where("low != high"), "sign").drop("low", "high")
     # Half the parities, each of two places together, leave few pairs to the whole ones.
     half = F.array(*[F.col("odd")[i].bitwiseXOR(F.col("odd")[i + 8]) for i in range(8)])
-    placed = written(placed.join(filled.select("doc_id", half.alias("odd")), "doc_id"), "jaccard-apart")
-    between = (
-        placed.alias("x")
-        .join(placed.alias("y"), (F.col("x.sign") == F.col("y.sign"))
-              & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component"))
-              & fit("x.", "y.") & alike("x", "y", percent, numbers=8))
-        .select("x.sign", F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-        .groupBy("a", "b")
-        .agg(single, paired)
+    placed = (
+        placed.groupBy("doc_id", "component", "n", "alone").agg(F.array_sort(F.collect_list("sign")).alias("signs"))
+        .join(filled.select("doc_id", half.alias("odd")), "doc_id")
+        .select(F.explode("signs").alias("sign"), "doc_id", "component", "n", "alone", "odd",
+                F.slice("signs", 1, 8).alias("least"))
     )
-    more = verified(between, filled, texts, size, percent)
+    placed = written(placed, "jaccard-apart")
+    between = meetings(placed, (F.col("x.component") != F.col("y.component")) & fit("x.", "y.")
+                       & alike("x", "y", percent, numbers=8)).distinct()
+    more = verified(plausible(between, filled, alike("a", "b", percent)), texts, size, percent)
     component = near.select(F.col("doc_id").alias("a"), F.col("component").alias("of_a"))
     more = more.join(component, "a", "left").join(
         component.select(F.col("a").alias("b"), F.col("of_a").alias("of_b")), "b", "left"

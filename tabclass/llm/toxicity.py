@@ -77,43 +77,49 @@ def fit(
     little to 0.  Without labels of both kinds the model knows no words
     and scores every text low.
     """
-    found, starts, first, rows = [], [], [np.zeros(1, np.int64)], []
-    words_done = texts_done = sentences_done = 0
+    toxic = labels.astype(bool)
+    seen: dict[bool, list[np.ndarray]] = {True: [], False: []}  # each text's features, by its label
+    first, texts_done, sentences_done = [np.zeros(1, np.int64)], 0, 0
     for data, bounds in text_batches(texts):
         words = hash_words(data, bounds, NOT_ALNUM)
+        found = features(words)
+        for start, stop, kind in zip(words.first[:-1], words.first[1:], toxic[texts_done:].tolist()):
+            seen[kind].append(np.unique(found[start:stop]))
         begun, own = sentences(words)
-        found.append(features(words))
-        starts.append(begun + words_done)
         first.append(own[1:] + sentences_done)
-        rows.append(np.repeat(np.arange(len(bounds) - 1), np.diff(words.first)) + texts_done)
-        words_done += len(words.hashes)
         sentences_done += len(begun)
         texts_done += len(bounds) - 1
-    if len(np.unique(labels)) < 2 or not words_done:
+    if len(np.unique(labels)) < 2 or not sentences_done:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -8.0)
-    first, starts = np.concatenate(first), np.concatenate(starts)
-    # The sample's words are many: places are looked up part by part, in half the bytes of a hash.
-    known = np.unique(np.concatenate(found))
-    place = np.concatenate([np.searchsorted(known, part).astype(np.int32) for part in found])
-    found.clear()
-    of_text, of_feature = np.divmod(np.unique(np.concatenate(rows)[:, None] * len(known) + place), len(known))
-    toxic = labels.astype(bool)
-    marked = np.bincount(of_feature[toxic[of_text]], minlength=len(known))
-    unmarked = np.bincount(of_feature, minlength=len(known)) - marked
+    first = np.concatenate(first)
+    known, marked = np.unique(np.concatenate(seen.pop(True)), return_counts=True)
+    others, times = np.unique(np.concatenate(seen.pop(False)), return_counts=True)
+    place = np.searchsorted(others, known)
+    unmarked = np.where(np.append(others, np.uint64(0))[place] == known, np.append(times, 0)[place], 0)
     common = (marked + unmarked >= least_texts) & (marked / toxic.sum() > least_lift * unmarked / (~toxic).sum())
-    known, place = known[common], np.where(common, np.cumsum(common) - 1, common.sum())[place]
+    known = known[common]
 
-    # Rows of this matrix are sentences; it holds how often each has each feature.
-    sentence = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, words_done)))
-    word, stem = np.nonzero(place < len(known))
-    cells, times = np.unique(sentence[word] * (len(known) + 1) + place[word, stem], return_counts=True)
+    # Rows of this matrix are sentences; it holds how often each has each feature.  The texts are hashed
+    # again for it, as the features of all their words would take many times the texts' memory.
+    cells, starts = [np.empty(0, np.int64)], 0
+    for data, bounds in text_batches(texts):
+        words = hash_words(data, bounds, NOT_ALNUM)
+        begun, _ = sentences(words)
+        sentence = np.repeat(np.arange(len(begun)), np.diff(np.append(begun, len(words.hashes)))) + starts
+        found = features(words)
+        place = np.searchsorted(known, found)
+        word, stem = np.nonzero(np.append(known, np.uint64(0))[place] == found)
+        # A hash of 0 past the end of ``known`` is none of its features.
+        cells.append((sentence[word] * (len(known) + 1) + place[word, stem])[place[word, stem] < len(known)])
+        starts += len(begun)
+    cells, times = np.unique(np.concatenate(cells), return_counts=True)
     row, column = np.divmod(cells, len(known) + 1)
     text = np.repeat(np.arange(len(labels)), np.diff(first))
-    bare = np.bincount(row, minlength=len(starts)) == 0
+    bare = np.bincount(row, minlength=starts) == 0
     weights, bias = np.zeros(len(known)), -4.0
     mean, square = np.zeros(len(known) + 1), np.zeros(len(known) + 1)
     for step in range(1, steps + 1):
-        scores = np.clip(bias + np.bincount(row, weights[column] * times, len(starts)), -30, 30)
+        scores = np.clip(bias + np.bincount(row, weights[column] * times, starts), -30, 30)
         scores[bare] = NOTHING
         clean = log_clean(scores, first)
         # Slope of the log loss: p for clean texts, -p (1 - P) / P for toxic ones.
